@@ -26,7 +26,7 @@ def report_date_text(c: Column) -> Column:
 
 
 def _fields(c: Column) -> list[Column]:
-    return [F.regexp_extract(c, HIRE_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
+    return [F.regexp_extract(c, HIRE_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
 
 
 def hire_time(c: Column) -> Column:

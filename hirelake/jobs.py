@@ -13,9 +13,12 @@ Tables: ``hire_rows`` (source hires, all text), ``dept_source`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelake.operators import cleaning
-from hirelake.plans import reports
+from hirelake.functions import schema
+from hirelake.operators import cleaning, upsert
+from hirelake.plans import audits, reports
+from hirelake.sources import landed_files
 from hirelake.session import configure
 from hirelake.sources.extracts import read_extract
 
@@ -135,3 +138,142 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """NULL, blank, blank-only and NaN counts per column of the hire tables."""
     hires, fact = _tables(spark, folder, "hire_rows", "wh_hires")
     return cleaning.missing_value_profile({"hire_rows": hires, "wh_hires": fact})
+
+
+# Source-side reports -------------------------------------------------------------
+
+
+def _source_for_reports(spark: SparkSession, folder: str) -> list[DataFrame]:
+    hires, deps, jbs = _tables(spark, folder, "hire_rows", "dept_source", "job_source")
+    return [cleaning.clean_for_load(hires), deps, jbs]
+
+
+def source_hires_by_quarter(
+    spark: SparkSession, folder: str, year: int = reports.DEFAULT_YEAR
+) -> DataFrame:
+    """The quarterly report computed straight from the source extracts."""
+    return reports.hires_by_quarter(*_source_for_reports(spark, folder), year)
+
+
+def source_departments_above_mean(
+    spark: SparkSession, folder: str, year: int = reports.DEFAULT_YEAR
+) -> DataFrame:
+    """The above-mean report computed straight from the source extracts."""
+    return reports.departments_above_mean(*_source_for_reports(spark, folder), year)
+
+
+# Audits ---------------------------------------------------------------------------
+
+
+def duplicate_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Source hire ids occurring more than once, exact repeats told from re-entries."""
+    (hires,) = _tables(spark, folder, "hire_rows")
+    return audits.duplicate_source_rows(hires)
+
+
+def department_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Department names carried by more than one source department id."""
+    (deps,) = _tables(spark, folder, "dept_source")
+    return audits.name_collisions(deps, "department", "DEPARTMENT")
+
+
+def job_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Job titles carried by more than one source job id."""
+    (jbs,) = _tables(spark, folder, "job_source")
+    return audits.name_collisions(jbs, "job", "JOB")
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hire ids whose row counts differ between the source extract and the fact."""
+    hires, fact = _tables(spark, folder, "hire_rows", "wh_hires")
+    return audits.load_reconciliation(hires, fact)
+
+
+def repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Hire ids the fact holds from more than one load batch."""
+    (fact,) = _tables(spark, folder, "wh_hires")
+    return audits.repeated_loads(fact)
+
+
+def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and id range of every load batch in the fact."""
+    (fact,) = _tables(spark, folder, "wh_hires")
+    return audits.batch_summary(fact)
+
+
+def batch_gap_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of batch numbers missing between the lowest and highest batch."""
+    (fact,) = _tables(spark, folder, "wh_hires")
+    return audits.batch_gaps(fact)
+
+
+def upsert_match_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """How upserting the source dimensions would treat every target and source row."""
+    deps, jbs, wh_deps, wh_jbs = _tables(
+        spark, folder, "dept_source", "job_source", "wh_departments", "wh_jobs"
+    )
+    d = upsert.match_plan(wh_deps, deps, "id", "department").select(
+        F.lit("departments").alias("DIMENSION"), "*"
+    )
+    j = upsert.match_plan(wh_jbs, jbs, "id", "job").select(F.lit("jobs").alias("DIMENSION"), "*")
+    return d.unionByName(j)
+
+
+# Schemas and value forms ------------------------------------------------------------
+
+
+def uppercase_column_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse fact with upper-case column names."""
+    (fact,) = _tables(spark, folder, "wh_hires")
+    return schema.uppercase_columns(fact)
+
+
+def normalize_types_for_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed-file rows in the value forms a text-typed sink accepts."""
+    (files,) = _tables(spark, folder, "hire_files")
+    return schema.normalize_for_text_sink(files)
+
+
+def warehouse_schema_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse column names and types for the columns of three hire tables."""
+    names = ("wh_hires", "hire_files", "dept_source")
+    return schema.schema_mapping(spark, dict(zip(names, _tables(spark, folder, *names))))
+
+
+def conform_to_target_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned source hires cast to the fact's column types by name."""
+    hires, fact = _tables(spark, folder, "hire_rows", "wh_hires")
+    return schema.conform_to_schema(cleaning.clean_for_load(hires), fact.schema)
+
+
+# Landed CSV files -------------------------------------------------------------------
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV hire files parsed into rows of five text fields."""
+    (files,) = _tables(spark, folder, "hire_files")
+    return landed_files.csv_rows(files)
+
+
+def csv_row_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of landed hire files that cannot be loaded, with the reason."""
+    (files,) = _tables(spark, folder, "hire_files")
+    return landed_files.quarantined_lines(files)
+
+
+def hire_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: arrival, line counts by kind and hire-time range."""
+    (files,) = _tables(spark, folder, "hire_files")
+    return landed_files.file_inventory(files)
+
+
+def late_hire_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires in landed files that arrived after their hire quarter had ended."""
+    (files,) = _tables(spark, folder, "hire_files")
+    return landed_files.late_rows(files)
+
+
+def resent_hire_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files whose content repeats an earlier file's."""
+    (files,) = _tables(spark, folder, "hire_files")
+    return landed_files.resent_files(files)
