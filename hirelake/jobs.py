@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import schema
-from hirelake.operators import cleaning, upsert
+from hirelake.operators import batching, cleaning, upsert
 from hirelake.plans import audits, reports
 from hirelake.sources import landed_files
-from hirelake.session import configure
+from hirelake.session import checkpoint_dir, configure
 from hirelake.sources.extracts import read_extract
 
 
@@ -277,3 +277,10 @@ def resent_hire_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files whose content repeats an earlier file's."""
     (files,) = _tables(spark, folder, "hire_files")
     return landed_files.resent_files(files)
+
+
+def chunk_numbering(spark: SparkSession, folder: str, chunk_size: int = 500) -> DataFrame:
+    """Cleaned source hires numbered in fixed-size chunks of the load order."""
+    (hires,) = _tables(spark, folder, "hire_rows")
+    checkpoint_dir(spark)
+    return batching.number_in_chunks(cleaning.clean_for_load(hires), chunk_size)

@@ -269,3 +269,35 @@ def filter_hire_year(fact: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The fact rows whose parsed hire time falls in ``year``, columns unchanged."""
     t = hire_time(report_date_text(F.col("datetime")))
     return fact.where(year_prefilter(F.col("datetime"), year)).where(F.year(t) == F.lit(year))
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cells of two quarterly reports that differ, one row per (DEPARTMENT, JOB, QUARTER).
+
+    A pair missing from one report counts 0 there. Both reports hold one row
+    per name pair, so the full outer join is one-to-one.
+    """
+    b = before.select(
+        F.col("DEPARTMENT").alias("_bd"), F.col("JOB").alias("_bj"), *[F.col(f"Q{q}").alias(f"_b{q}") for q in (1, 2, 3, 4)]
+    )
+    a = after.select(
+        F.col("DEPARTMENT").alias("_ad"), F.col("JOB").alias("_aj"), *[F.col(f"Q{q}").alias(f"_a{q}") for q in (1, 2, 3, 4)]
+    )
+    both = b.join(a, (F.col("_bd") == F.col("_ad")) & (F.col("_bj") == F.col("_aj")), "full_outer")
+    cells = both.select(
+        F.coalesce("_bd", "_ad").alias("DEPARTMENT"),
+        F.coalesce("_bj", "_aj").alias("JOB"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(q).alias("QUARTER"),
+                        F.coalesce(F.col(f"_b{q}"), F.lit(0)).cast("long").alias("OLD_HIRES"),
+                        F.coalesce(F.col(f"_a{q}"), F.lit(0)).cast("long").alias("NEW_HIRES"),
+                    )
+                    for q in (1, 2, 3, 4)
+                ]
+            )
+        ).alias("_cell"),
+    )
+    return cells.select("DEPARTMENT", "JOB", "_cell.*").where(F.col("OLD_HIRES") != F.col("NEW_HIRES"))

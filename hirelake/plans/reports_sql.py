@@ -211,3 +211,24 @@ FROM hire_rows
 def with_year(sql: str, year: int) -> str:
     """``sql`` with its ``:year`` placeholder set."""
     return sql.replace(":year", str(int(year)))
+
+
+# The source extracts restated as a warehouse: hires cleaned for loading,
+# source dimensions in place of the warehouse ones.
+_SOURCE_AS_WAREHOUSE = """
+WITH wh_hires AS (
+  SELECT id, name,
+         CASE WHEN datetime IS NULL OR datetime = '' THEN '1910-01-01T00:00:00Z' ELSE datetime END AS datetime,
+         CASE WHEN department_id = '' THEN 0 ELSE CAST(department_id AS DOUBLE) END AS department_id,
+         CASE WHEN job_id = '' THEN 0 ELSE CAST(job_id AS DOUBLE) END AS job_id,
+         CAST(NULL AS BIGINT) AS batch_id
+  FROM hire_rows
+),
+wh_departments AS (SELECT * FROM dept_source),
+wh_jobs AS (SELECT * FROM job_source)
+"""
+
+SOURCE_HIRES_BY_QUARTER = (
+    _SOURCE_AS_WAREHOUSE + "SELECT * FROM (" + HIRES_BY_QUARTER + ") r ORDER BY DEPARTMENT, JOB"
+)
+SOURCE_DEPARTMENTS_ABOVE_MEAN = _SOURCE_AS_WAREHOUSE + "SELECT * FROM (" + DEPARTMENTS_ABOVE_MEAN + ") r"

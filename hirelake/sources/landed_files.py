@@ -64,7 +64,7 @@ def classify_lines(files: DataFrame) -> DataFrame:
     )
     fields = F.when(F.col("kind") == "data", split_fields(F.col("text")))
     lines = lines.withColumn("fields", fields)
-    dep, job = F.col("fields")[3], F.col("fields")[4]
+    dep, job = F.get(F.col("fields"), 3), F.get(F.col("fields"), 4)
     reason = (
         F.when(F.col("kind") != "data", F.lit(None).cast("string"))
         .when(F.size("fields") != len(HEADER), F.lit("field_count"))
@@ -75,7 +75,7 @@ def classify_lines(files: DataFrame) -> DataFrame:
 
 
 def _field(i: int, empty_as_null: bool = True) -> Column:
-    f = F.col("fields")[i]
+    f = F.get(F.col("fields"), i)
     return F.when(f == F.lit(""), F.lit(None).cast("string")).otherwise(f) if empty_as_null else f
 
 

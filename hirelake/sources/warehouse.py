@@ -60,6 +60,9 @@ class Warehouse:
         """The whole table; ``TableNotFound`` when there is no such table."""
         if not self.exists(table):
             raise TableNotFound(f"no table {self.name(table)}")
+        # Another session (a streaming micro-batch, a concurrent load) may have
+        # written since this session last listed the table's files.
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def create_empty(self, table: str, like: DataFrame) -> None:
