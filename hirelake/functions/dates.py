@@ -25,30 +25,27 @@ def report_date_text(c: Column) -> Column:
     return F.coalesce(c, F.lit(REPORT_DATE_SENTINEL))
 
 
-def _fields(c: Column) -> list[Column]:
-    return [F.regexp_extract(c, HIRE_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
+# Parser patterns for text that already matched HIRE_TIME_PATTERN. Single-letter
+# fields accept one or two digits; impossible dates and times give NULL.
+_WALL_CLOCK = "yyyy-M-d'T'H:m:s'Z'"
+_UTC_INSTANT = "yyyy-M-d'T'H:m:sX"
 
 
 def hire_time(c: Column) -> Column:
     """Parse hire-time text to a wall-clock ``timestamp_ntz``; NULL when it is not valid.
 
     Valid text matches HIRE_TIME_PATTERN exactly (no surrounding blanks, no
-    fraction, no offset) and names a real calendar date and time of day.
+    fraction, no offset) and names a real calendar date and time of day. The
+    text is parsed and turned back into wall-clock time in the same session
+    time zone (UTC under ``hirelake.session.configure``), so no shift applies.
     """
-    year, month, day, hour, minute, second = _fields(c)
-    return F.when(
-        c.rlike(HIRE_TIME_PATTERN) & (second < 60),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
+    parsed = F.try_to_timestamp(c, F.lit(_WALL_CLOCK))
+    return F.when(c.rlike(HIRE_TIME_PATTERN), parsed.cast("timestamp_ntz"))
 
 
 def hire_instant(c: Column) -> Column:
     """Like ``hire_time`` but as a ``timestamp`` instant, reading the text as UTC."""
-    year, month, day, hour, minute, second = _fields(c)
-    return F.when(
-        c.rlike(HIRE_TIME_PATTERN) & (second < 60),
-        F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")),
-    )
+    return F.when(c.rlike(HIRE_TIME_PATTERN), F.try_to_timestamp(c, F.lit(_UTC_INSTANT)))
 
 
 def year_prefilter(raw: Column, year: int, missing_as: str | None = REPORT_DATE_SENTINEL) -> Column:
