@@ -50,8 +50,8 @@ def clean_for_load(hires: DataFrame) -> DataFrame:
     )
 
 
-def count_bad_keys(hires: DataFrame) -> DataFrame:
-    """One row with the number of key values in ``hires`` that are not numbers.
+def count_rows_and_bad_keys(hires: DataFrame) -> DataFrame:
+    """One row: ``__rows`` and, per text key column, how many values are not numbers.
 
     Lets a load fail before anything is written instead of mid-write.
     """
@@ -60,17 +60,18 @@ def count_bad_keys(hires: DataFrame) -> DataFrame:
         for c in FACT_KEY_COLUMNS
         if isinstance(hires.schema[c].dataType, T.StringType)
     ]
-    if not checks:
-        return hires.sparkSession.range(1).select(F.lit(0).alias("department_id"))
-    return hires.agg(*checks)
+    return hires.agg(F.count(F.lit(1)).alias("__rows"), *checks)
 
 
-def assert_keys_are_numbers(hires: DataFrame) -> None:
-    """Raise ``ValueError`` if any key text in ``hires`` is not a number."""
-    row = count_bad_keys(hires).first()
-    bad = {k: v for k, v in row.asDict().items() if v}
+def assert_keys_are_numbers(hires: DataFrame) -> int:
+    """Raise ``ValueError`` if any key text in ``hires`` is not a number; else return
+    the number of rows (both from one pass)."""
+    row = count_rows_and_bad_keys(hires).first().asDict()
+    rows = row.pop("__rows")
+    bad = {k: v for k, v in row.items() if v}
     if bad:
         raise ValueError(f"key text that is not a number, per column: {bad}")
+    return rows
 
 
 def clean_for_report(fact: DataFrame) -> DataFrame:

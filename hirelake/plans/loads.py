@@ -55,18 +55,19 @@ def snapshot(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def prepare_hires(source_hires: DataFrame) -> DataFrame:
+def prepare_hires(source_hires: DataFrame) -> tuple[DataFrame, int]:
     """Snapshot the source hires, fail on key text that is no number, and clean them.
 
-    The check runs before anything is written.
+    Returns the cleaned rows and their number. The check and the count are one
+    pass over the snapshot, run before anything is written.
     """
     snap = snapshot(source_hires)
-    cleaning.assert_keys_are_numbers(snap)
-    return cleaning.clean_for_load(snap)
+    rows = cleaning.assert_keys_are_numbers(snap)
+    return cleaning.clean_for_load(snap), rows
 
 
 def _claims_folder(warehouse: Warehouse, table: str) -> str:
-    return f"{warehouse.location().rstrip('/')}/_batch_claims/{table}"
+    return f"{warehouse.control_dir().rstrip('/')}/_batch_claims/{table}"
 
 
 def _claims(warehouse: Warehouse, table: str) -> BatchClaims:
@@ -111,8 +112,7 @@ def chunked_load(
     """
     if not isinstance(chunk_size, int) or isinstance(chunk_size, bool) or chunk_size <= 0:
         raise ValueError(f"chunk_size must be a positive integer, got {chunk_size!r}")
-    cleaned = prepare_hires(source_hires)
-    rows = cleaned.count()
+    cleaned, rows = prepare_hires(source_hires)
     start = reserve_batches(warehouse, table, rows, chunk_size, uuid.uuid4().hex)
     append_fact(warehouse, numbered_hires(cleaned, start, chunk_size), table)
     last = start + -(-rows // chunk_size)
@@ -121,7 +121,7 @@ def chunked_load(
 
 def append_with_batch_id(warehouse: Warehouse, source_hires: DataFrame, table: str = FACT) -> DataFrame:
     """Append all cleaned source hires as one batch, numbered one above the fact's highest."""
-    cleaned = prepare_hires(source_hires)
+    cleaned, _ = prepare_hires(source_hires)
     start = reserve_batches(warehouse, table, 1, 1, uuid.uuid4().hex)
     tagged = cleaned.withColumn("batch_id", F.lit(start + 1).cast("long"))
     append_fact(warehouse, tagged, table)
@@ -286,8 +286,7 @@ def resumable_load(
     if manifest:
         start, batches = manifest[0].start, manifest[0].batches
     else:
-        cleaned = prepare_hires(source_hires)
-        rows = cleaned.count()
+        cleaned, rows = prepare_hires(source_hires)
         start = reserve_batches(warehouse, table, rows, chunk_size, load_id)
         batches = -(-rows // chunk_size)
         staged = numbered_hires(cleaned, start, chunk_size).withColumn(

@@ -30,10 +30,17 @@ class TableNotFound(LookupError):
 class Warehouse:
     """Tables in ``catalog.namespace``; ``catalog`` None means the session catalog."""
 
-    def __init__(self, spark: SparkSession, namespace: str, catalog: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        catalog: str | None = None,
+        control_dir: str | None = None,
+    ):
         self.spark = spark
         self.namespace = namespace
         self.catalog = catalog
+        self._control_dir = control_dir
 
     @classmethod
     def create(
@@ -65,10 +72,17 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def _create(self, df: DataFrame, table: str) -> None:
+        """Create ``table`` from ``df``'s schema and rows in one job."""
+        if self.catalog:
+            df.writeTo(self.name(table)).create()
+        else:
+            df.write.saveAsTable(self.name(table))
+
     def create_empty(self, table: str, like: DataFrame) -> None:
         """Create ``table`` with ``like``'s schema and no rows, if it does not exist."""
         if not self.exists(table):
-            like.limit(0).write.mode("ignore").saveAsTable(self.name(table))
+            self._create(like.limit(0), table)
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append ``df`` by column name, creating the table from its schema when missing.
@@ -84,7 +98,12 @@ class Warehouse:
                     f"columns of {self.name(table)} are {sorted(want)}, got {sorted(have)}"
                 )
             df = df.select(*target.columns)
-        df.write.mode("append").saveAsTable(self.name(table))
+            if self.catalog:
+                df.writeTo(self.name(table)).append()
+            else:
+                df.write.mode("append").saveAsTable(self.name(table))
+        else:
+            self._create(df, table)
 
     def drop(self, table: str) -> bool:
         """Drop ``table`` if it exists; returns whether it existed."""
@@ -100,12 +119,25 @@ class Warehouse:
         failed write leaves the old table whole and readable.
         """
         staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
-        df.write.saveAsTable(self.name(staging))
+        self._create(df, staging)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
+        new_name = self.name(table) if not self.catalog else f"{quote(self.namespace)}.{quote(table)}"
+        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {new_name}")
 
     def location(self) -> str:
         """The storage location of the namespace (session catalog only)."""
         rows = self.spark.sql(f"DESCRIBE NAMESPACE {quote(self.namespace)}").collect()
         info = {r[0]: r[1] for r in rows}
         return info.get("Location", "")
+
+    def control_dir(self) -> str:
+        """A shared folder for load bookkeeping (batch-number claims, append locks).
+
+        Defaults to the namespace's location in the session catalog; a warehouse
+        in another catalog (a database) names one when it is built.
+        """
+        if self._control_dir:
+            return self._control_dir
+        if self.catalog:
+            raise ValueError("a warehouse outside the session catalog needs control_dir")
+        return self.location()

@@ -235,3 +235,27 @@ def test_append_auto_create_uses_warehouse_names_and_types(spark, warehouse):
         ("N", "bigint"), ("X", "double"), ("FLAG", "boolean")
     ]
     assert out.count() == 2
+
+
+@pytest.fixture()
+def database_warehouse(spark, scratch_dir):
+    """A warehouse in an in-memory Derby database reached through Spark's JDBC catalog."""
+    name = f"db{uuid.uuid4().hex[:8]}"
+    spark.conf.set(
+        f"spark.sql.catalog.{name}", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+    )
+    spark.conf.set(f"spark.sql.catalog.{name}.url", f"jdbc:derby:memory:{name};create=true")
+    spark.conf.set(f"spark.sql.catalog.{name}.driver", "org.apache.derby.jdbc.EmbeddedDriver")
+    return Warehouse(spark, "APP", catalog=name, control_dir=os.path.join(scratch_dir, "control"))
+
+
+def test_load_and_upsert_in_a_database(spark, database_warehouse, source):
+    wh = database_warehouse
+    loaded = loads.chunked_load(wh, source, chunk_size=5)
+    assert sorted({r.batch_id for r in loaded.collect()}) == [1, 2, 3]
+    schema = "id bigint, department string"
+    # Databases such as Derby fold unquoted names to upper case on rename, so the
+    # upserted table is named in upper case, as warehouse tables are.
+    wh.append(spark.createDataFrame([(1, "a"), (2, "b")], schema), "DEPARTMENTS")
+    out = loads.upsert_dimension(wh, spark.createDataFrame([(2, "B"), (3, "c")], schema), "DEPARTMENTS")
+    assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, "B"), (3, "c")]
