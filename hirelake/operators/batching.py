@@ -45,6 +45,92 @@ def _sort_columns(df: DataFrame) -> tuple[DataFrame, list[Column]]:
     return keyed, order
 
 
+def _check_chunk_size(chunk_size) -> None:
+    if not isinstance(chunk_size, int) or isinstance(chunk_size, bool) or chunk_size <= 0:
+        raise ValueError(f"chunk_size must be a positive integer, got {chunk_size!r}")
+
+
+class ChunkPlan:
+    """Rows staged for gap-free numbering: steps 1 and 2 above, done once.
+
+    Staging reads ``rows`` exactly once, so it doubles as the consistent
+    snapshot of a live source. After it, ``rows`` (the total) and ``flagged``
+    (rows whose ``flag`` column is true, such as rows that failed validation)
+    are known from one small aggregate per slice, before anything is written;
+    ``numbered(start)`` then yields the numbered rows.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        chunk_size: int,
+        slices: int | None = None,
+        flag: str | None = None,
+    ):
+        _check_chunk_size(chunk_size)
+        spark = rows.sparkSession
+        self.chunk_size = chunk_size
+        self.flag = flag
+        self.columns = [c for c in rows.columns if c != flag]
+        self.slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+        keyed, self.order = _sort_columns(distinct)
+        self.ranged = (
+            keyed.repartitionByRange(self.slices, *self.order)
+            .sortWithinPartitions(*self.order)
+            .withColumn("_slice", F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
+        flagged = F.sum(F.when(F.col(flag), F.col("_n")).otherwise(0)) if flag else F.lit(0)
+        # One row per slice: a table bounded by the number of slices.
+        sizes = (
+            self.ranged.groupBy("_slice")
+            .agg(F.sum("_n").alias("rows"), flagged.alias("flagged"))
+            .orderBy("_slice")
+            .collect()
+        )
+        self.rows = int(sum(r.rows for r in sizes))
+        self.flagged = int(sum(r.flagged for r in sizes))
+        offset, self._offsets = 0, []
+        for r in sizes:
+            self._offsets.append((r._slice, offset))
+            offset += r.rows
+
+    @property
+    def chunks(self) -> int:
+        """How many chunks the rows fill."""
+        return -(-self.rows // self.chunk_size)
+
+    def numbered(self, start: int = 0, column: str = "CHUNK") -> DataFrame:
+        """The staged rows with ``column`` = ``start + 1 + i // chunk_size`` (steps 3 and 4)."""
+        spark = self.ranged.sparkSession
+        offsets = spark.createDataFrame(self._offsets, "_slice int, _offset long")
+        within = Window.partitionBy("_slice").orderBy(*self.order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        positioned = self.ranged.join(F.broadcast(offsets), "_slice").withColumn(
+            "_end", F.col("_offset") + F.sum("_n").over(within)
+        )
+        first = F.col("_end") - F.col("_n")
+        last = F.col("_end") - 1
+        c = F.lit(self.chunk_size).cast("long")
+        per_chunk = positioned.select(
+            *self.columns,
+            first.alias("_first"),
+            F.col("_end"),
+            F.explode(F.sequence(F.floor(first / c), F.floor(last / c))).alias("_chunk"),
+        )
+        lo = F.greatest(F.col("_first"), F.col("_chunk") * c)
+        hi = F.least(F.col("_end"), (F.col("_chunk") + 1) * c)
+        per_chunk = per_chunk.select(*self.columns, "_chunk", (hi - lo).cast("int").alias("_copies"))
+        spread = per_chunk.repartition(self.slices, "_chunk")
+        return spread.select(
+            *self.columns,
+            (F.lit(start + 1).cast("long") + F.col("_chunk")).alias(column),
+            F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy"),
+        ).drop("_copy")
+
+
 def number_in_chunks(
     rows: DataFrame,
     chunk_size: int,
@@ -54,63 +140,12 @@ def number_in_chunks(
 ) -> DataFrame:
     """``rows`` with ``column`` = ``start + 1 + i // chunk_size`` for the row at position i.
 
-    Rows are ordered as in ``_sort_columns``; rows equal in
-    every column are interchangeable, so their relative order does not matter.
-    The result does not depend on how ``rows`` is partitioned. ``slices`` sets
-    the number of range slices (default: the session's shuffle partitions).
+    Rows are ordered as in ``_sort_columns``; rows equal in every column are
+    interchangeable, so their relative order does not matter. The result does
+    not depend on how ``rows`` is partitioned. ``slices`` sets the number of
+    range slices (default: the session's shuffle partitions).
     """
-    if not isinstance(chunk_size, int) or isinstance(chunk_size, bool) or chunk_size <= 0:
-        raise ValueError(f"chunk_size must be a positive integer, got {chunk_size!r}")
-    spark = rows.sparkSession
-    columns = rows.columns
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    keyed, order = _sort_columns(distinct)
-    ranged = (
-        keyed.repartitionByRange(slices, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-
-    sizes = ranged.groupBy("_slice").agg(F.sum("_n").alias("_slice_rows"))
-    # One row per slice: a bounded table, ordered in a single small window.
-    offsets = sizes.select(
-        "_slice",
-        (
-            F.coalesce(
-                F.sum("_slice_rows").over(
-                    Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            )
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    positioned = ranged.join(F.broadcast(offsets), "_slice").withColumn(
-        "_end", F.col("_offset") + F.sum("_n").over(within)
-    )
-    first = F.col("_end") - F.col("_n")
-    last = F.col("_end") - 1
-    c = F.lit(chunk_size).cast("long")
-    per_chunk = positioned.select(
-        *columns,
-        first.alias("_first"),
-        F.col("_end"),
-        F.explode(F.sequence(F.floor(first / c), F.floor(last / c))).alias("_chunk"),
-    )
-    lo = F.greatest(F.col("_first"), F.col("_chunk") * c)
-    hi = F.least(F.col("_end"), (F.col("_chunk") + 1) * c)
-    per_chunk = per_chunk.select(*columns, "_chunk", (hi - lo).cast("int").alias("_copies"))
-    spread = per_chunk.repartition(slices, "_chunk")
-    return spread.select(
-        *columns,
-        (F.lit(start + 1).cast("long") + F.col("_chunk")).alias(column),
-        F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy"),
-    ).drop("_copy")
+    return ChunkPlan(rows, chunk_size, slices).numbered(start, column)
 
 
 def max_batch_id(warehouse: Warehouse, table: str, column: str = "batch_id") -> int:

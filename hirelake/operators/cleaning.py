@@ -50,6 +50,35 @@ def clean_for_load(hires: DataFrame) -> DataFrame:
     )
 
 
+def clean_for_load_flagged(hires: DataFrame, flag: str = "_bad_key") -> DataFrame:
+    """``clean_for_load`` that marks key text which is no number instead of failing.
+
+    The key is NULL in a marked row and ``flag`` is true; callers count the
+    marked rows and stop before writing anything.
+    """
+    checks = [
+        bad_key_text(F.col(c))
+        for c in FACT_KEY_COLUMNS
+        if isinstance(hires.schema[c].dataType, T.StringType)
+    ]
+    bad = reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
+
+    def number(name: str) -> F.Column:
+        if isinstance(hires.schema[name].dataType, T.StringType):
+            c = F.col(name)
+            return F.when(c == F.lit(""), F.lit(0.0)).otherwise(c.try_cast("double"))
+        return F.col(name).cast("double")
+
+    return hires.select(
+        F.col("id").cast("string").alias("id"),
+        F.col("name").cast("string").alias("name"),
+        load_date_text(F.col("datetime").cast("string")).alias("datetime"),
+        number("department_id").alias("department_id"),
+        number("job_id").alias("job_id"),
+        F.coalesce(bad, F.lit(False)).alias(flag),
+    )
+
+
 def count_rows_and_bad_keys(hires: DataFrame) -> DataFrame:
     """One row: ``__rows`` and, per text key column, how many values are not numbers.
 

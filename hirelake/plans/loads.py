@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from hirelake.functions.schema import to_warehouse_types
 from hirelake.operators import cleaning
-from hirelake.operators.batching import max_batch_id, number_in_chunks
+from hirelake.operators.batching import ChunkPlan, max_batch_id
 from hirelake.operators.claims import BatchClaims, exclusive
 from hirelake.operators.upsert import upsert_rows
 from hirelake.plans import reports
@@ -92,9 +92,16 @@ def reserve_batches(warehouse: Warehouse, table: str, rows: int, chunk_size: int
     return _claims(warehouse, table).claim(needed, floor, load_id)
 
 
-def numbered_hires(cleaned: DataFrame, start: int, chunk_size: int) -> DataFrame:
-    """Cleaned hires with ``batch_id = start + 1 + i // chunk_size`` in numbering order."""
-    return number_in_chunks(cleaned, chunk_size, start=start, column="batch_id")
+def stage_hires(source_hires: DataFrame, chunk_size: int) -> ChunkPlan:
+    """Clean the source hires and stage them for numbering, reading the source once.
+
+    Fails with ``ValueError`` before anything is written when key text is no
+    number. The staged rows are the load's snapshot of the source.
+    """
+    plan = ChunkPlan(cleaning.clean_for_load_flagged(source_hires), chunk_size, flag="_bad_key")
+    if plan.flagged:
+        raise ValueError(f"{plan.flagged} source rows have key text that is not a number")
+    return plan
 
 
 def chunked_load(
@@ -110,12 +117,10 @@ def chunked_load(
     never uses the same numbers. A missing fact table is created, even when
     the source is empty. Returns the appended rows as read back from the fact.
     """
-    if not isinstance(chunk_size, int) or isinstance(chunk_size, bool) or chunk_size <= 0:
-        raise ValueError(f"chunk_size must be a positive integer, got {chunk_size!r}")
-    cleaned, rows = prepare_hires(source_hires)
-    start = reserve_batches(warehouse, table, rows, chunk_size, uuid.uuid4().hex)
-    append_fact(warehouse, numbered_hires(cleaned, start, chunk_size), table)
-    last = start + -(-rows // chunk_size)
+    plan = stage_hires(source_hires, chunk_size)
+    start = reserve_batches(warehouse, table, plan.rows, chunk_size, uuid.uuid4().hex)
+    append_fact(warehouse, plan.numbered(start, "batch_id"), table)
+    last = start + plan.chunks
     return warehouse.read(table).where(F.col("batch_id").between(start + 1, last))
 
 
@@ -286,10 +291,10 @@ def resumable_load(
     if manifest:
         start, batches = manifest[0].start, manifest[0].batches
     else:
-        cleaned, rows = prepare_hires(source_hires)
-        start = reserve_batches(warehouse, table, rows, chunk_size, load_id)
-        batches = -(-rows // chunk_size)
-        staged = numbered_hires(cleaned, start, chunk_size).withColumn(
+        plan = stage_hires(source_hires, chunk_size)
+        start = reserve_batches(warehouse, table, plan.rows, chunk_size, load_id)
+        batches = plan.chunks
+        staged = plan.numbered(start, "batch_id").withColumn(
             "_unit", F.floor((F.col("batch_id") - start - 1) / batches_per_unit).cast("long")
         )
         staged.write.partitionBy("_unit").saveAsTable(warehouse.name(_staged_name(load_id)))
