@@ -69,6 +69,11 @@ def departments_above_mean_every_year(spark: SparkSession, folder: str) -> DataF
     return reports.departments_above_mean_every_year(*_warehouse(spark, folder))
 
 
+def department_hires_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires per department and year, with the previous year's hires and the change."""
+    return reports.department_hires_trend(*_warehouse(spark, folder))
+
+
 def enriched_hires(spark: SparkSession, folder: str) -> DataFrame:
     """Every warehouse hire joined to its department and job rows."""
     return reports.enriched_hires(*_warehouse(spark, folder))
@@ -273,6 +278,12 @@ def late_hire_rows(spark: SparkSession, folder: str) -> DataFrame:
     return landed_files.late_rows(files)
 
 
+def late_hires_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hire quarter, how many hires in landed files arrived after it ended."""
+    (files,) = _tables(spark, folder, "hire_files")
+    return landed_files.late_hires_by_quarter(files)
+
+
 def resent_hire_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files whose content repeats an earlier file's."""
     (files,) = _tables(spark, folder, "hire_files")

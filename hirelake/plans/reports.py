@@ -98,11 +98,7 @@ def hires_by_quarter_every_year(
     pairs = dated_pairs(fact, departments, jobs).where(
         F.col("DEPARTMENT").isNotNull() & F.col("JOB").isNotNull()
     )
-    return (
-        pairs.groupBy("YEAR", "DEPARTMENT", "JOB")
-        .agg(*_quarter_counts())
-        .orderBy("YEAR", "DEPARTMENT", "JOB")
-    )
+    return pairs.groupBy("YEAR", "DEPARTMENT", "JOB").agg(*_quarter_counts())
 
 
 def _named_departments(departments: DataFrame) -> DataFrame:
@@ -301,3 +297,22 @@ def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         ).alias("_cell"),
     )
     return cells.select("DEPARTMENT", "JOB", "_cell.*").where(F.col("OLD_HIRES") != F.col("NEW_HIRES"))
+
+
+def department_hires_trend(fact: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Hires per department name and year, with the previous calendar year's hires.
+
+    Counts the pairs of ``department_totals`` (non-NULL department name, any
+    job name) for every year with hires. ``PREVIOUS_HIRES`` is the department's
+    count in the year before (0 when it hired nobody then) and ``CHANGE`` the
+    difference. The window runs per department over at most one row per year.
+    """
+    pairs = dated_pairs(fact, departments, jobs).where(F.col("DEPARTMENT").isNotNull())
+    per_year = pairs.groupBy("DEPARTMENT", "YEAR").agg(F.count(F.lit(1)).alias("HIRES"))
+    by_department = Window.partitionBy("DEPARTMENT").orderBy("YEAR")
+    prev_year = F.lag("YEAR").over(by_department)
+    prev_hires = F.lag("HIRES").over(by_department)
+    previous = F.when(prev_year == F.col("YEAR") - 1, prev_hires).otherwise(F.lit(0)).cast("long")
+    return per_year.select(
+        "DEPARTMENT", "YEAR", "HIRES", previous.alias("PREVIOUS_HIRES")
+    ).withColumn("CHANGE", F.col("HIRES") - F.col("PREVIOUS_HIRES"))

@@ -54,7 +54,6 @@ SELECT CAST(year(ts) AS INTEGER) AS YEAR, DEPARTMENT, JOB,
 FROM pairs
 WHERE ts IS NOT NULL AND DEPARTMENT IS NOT NULL AND JOB IS NOT NULL
 GROUP BY 1, 2, 3
-ORDER BY 1, 2, 3
 """
 )
 
@@ -232,3 +231,17 @@ SOURCE_HIRES_BY_QUARTER = (
     _SOURCE_AS_WAREHOUSE + "SELECT * FROM (" + HIRES_BY_QUARTER + ") r ORDER BY DEPARTMENT, JOB"
 )
 SOURCE_DEPARTMENTS_ABOVE_MEAN = _SOURCE_AS_WAREHOUSE + "SELECT * FROM (" + DEPARTMENTS_ABOVE_MEAN + ") r"
+
+DEPARTMENT_HIRES_TREND = (
+    "WITH "
+    + _KEYED_FACT
+    + """,
+per_year AS (
+  SELECT DEPARTMENT, CAST(year(ts) AS INTEGER) AS YEAR, count(*) AS HIRES
+  FROM pairs WHERE ts IS NOT NULL AND DEPARTMENT IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.DEPARTMENT, a.YEAR, a.HIRES, COALESCE(b.HIRES, 0) AS PREVIOUS_HIRES,
+       a.HIRES - COALESCE(b.HIRES, 0) AS CHANGE
+FROM per_year a LEFT JOIN per_year b ON b.DEPARTMENT = a.DEPARTMENT AND b.YEAR = a.YEAR - 1
+"""
+)

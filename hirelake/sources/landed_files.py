@@ -162,6 +162,23 @@ def late_rows(files: DataFrame) -> DataFrame:
     )
 
 
+def late_hires_by_quarter(files: DataFrame) -> DataFrame:
+    """Per hire year and quarter: loadable hires that landed after the quarter ended.
+
+    ``LATE_ROWS`` counts them, ``LATE_FILES`` counts their files and
+    ``MAX_DAYS_LATE`` is the largest ``DAYS_LATE`` among them: how much a
+    published quarter changed after it was first reported.
+    """
+    late = late_rows(files)
+    return late.groupBy(
+        F.year("HIRED_AT").alias("YEAR"), F.quarter("HIRED_AT").alias("QUARTER")
+    ).agg(
+        F.count(F.lit(1)).alias("LATE_ROWS"),
+        F.count_distinct("file_name").alias("LATE_FILES"),
+        F.max("DAYS_LATE").alias("MAX_DAYS_LATE"),
+    )
+
+
 def resent_files(files: DataFrame) -> DataFrame:
     """Files whose content repeats that of a file which landed earlier under another name.
 

@@ -104,6 +104,12 @@ FROM q WHERE landed >= qend
 """
 )
 
+LATE_HIRES_BY_QUARTER = (
+    "SELECT CAST(year(HIRED_AT) AS INTEGER) AS YEAR, CAST(quarter(HIRED_AT) AS INTEGER) AS QUARTER, "
+    "count(*) AS LATE_ROWS, count(DISTINCT file_name) AS LATE_FILES, max(DAYS_LATE) AS MAX_DAYS_LATE "
+    "FROM (" + LATE_HIRE_ROWS + ") l GROUP BY 1, 2"
+)
+
 RESENT_HIRE_FILES = """
 WITH c AS (
   SELECT file_name, max(landed_at) AS landed_at, list(line ORDER BY line_no) AS content, count(*) AS LINES
@@ -134,6 +140,7 @@ LANDED_FILE_ORACLES = {
     "csv_row_validation": CSV_ROW_VALIDATION,
     "hire_file_inventory": HIRE_FILE_INVENTORY,
     "late_hire_rows": LATE_HIRE_ROWS,
+    "late_hires_by_quarter": LATE_HIRES_BY_QUARTER,
     "resent_hire_files": RESENT_HIRE_FILES,
     "streaming_hires_by_quarter": STREAMING_HIRES_BY_QUARTER,
 }

@@ -94,6 +94,7 @@ LANDED_QUERIES = [
     "csv_row_validation",
     "hire_file_inventory",
     "late_hire_rows",
+    "late_hires_by_quarter",
     "resent_hire_files",
 ]
 AUDIT_QUERIES = [

@@ -88,10 +88,17 @@ def test_orphans_and_unparsed(small):
 
 def test_every_year_matches_single_year(small):
     every = reports.hires_by_quarter_every_year(*small)
-    one = every.where("YEAR = 2021").drop("YEAR").collect()
+    one = every.where("YEAR = 2021").drop("YEAR").orderBy("DEPARTMENT", "JOB").collect()
     assert one == reports.hires_by_quarter(*small, 2021).collect()
 
 
+def test_department_hires_trend(small):
+    rows = {(r.DEPARTMENT, r.YEAR): (r.HIRES, r.PREVIOUS_HIRES, r.CHANGE) for r in reports.department_hires_trend(*small).collect()}
+    assert rows[("Legal", 2021)] == (2, 0, 2)
+    assert rows[("Legal", 2022)] == (1, 2, -1)
+    assert rows[("Sales", 1920)] == (1, 0, 1)
+
+
 ORACLES = {
     "hires_by_quarter": S.with_year(S.HIRES_BY_QUARTER, 2021),
     "departments_above_mean": S.with_year(S.DEPARTMENTS_ABOVE_MEAN, 2021),
@@ -100,6 +107,7 @@ ORACLES = {
     "hires_by_quarter_every_year": S.HIRES_BY_QUARTER_EVERY_YEAR,
     "departments_above_mean_every_year": S.DEPARTMENTS_ABOVE_MEAN_EVERY_YEAR,
     "enriched_hires": S.ENRICHED_HIRES,
+    "department_hires_trend": S.DEPARTMENT_HIRES_TREND,
     "orphan_hires": S.ORPHAN_HIRES,
     "unparsed_hire_dates": S.UNPARSED_HIRE_DATES,
     "quarter_flags": S.QUARTER_FLAGS,
@@ -116,5 +124,5 @@ ORACLES = {
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_duckdb(spark, request, name, folder):
     path = request.getfixturevalue(folder)
-    ordered = name.startswith("hires_by_quarter")
+    ordered = name == "hires_by_quarter"
     assert_same_rows(getattr(jobs, name)(spark, path), ORACLES[name], path, ordered=ordered)
