@@ -263,7 +263,7 @@ def resumable_load(
     source_hires: DataFrame,
     load_id: str,
     chunk_size: int = CHUNK_SIZE,
-    batches_per_unit: int = 1000,
+    batches_per_unit: int = 20_000,
     max_units: int | None = None,
     table: str = FACT,
 ) -> DataFrame:
@@ -271,7 +271,9 @@ def resumable_load(
 
     On its first run the load numbers the cleaned rows once, from the fact's
     highest batch at that moment, and stages them in the warehouse partitioned
-    into units of ``batches_per_unit`` whole batches; the manifest records the
+    into units of ``batches_per_unit`` whole batches (the default, 10 million
+    rows of 500-row batches, keeps the number of units and stage partitions
+    modest at any scale); the manifest records the
     starting number. Each unit is then appended to the fact in one job (all
     rows or none) and recorded as committed. A restart reads the manifest, so
     numbering never restarts from the fact's new maximum, and skips committed
