@@ -114,9 +114,11 @@ AUDIT_QUERIES = [
 
 
 @pytest.mark.parametrize("name", LANDED_QUERIES + AUDIT_QUERIES)
-def test_matches_duckdb(spark, sf001, name):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_duckdb(spark, request, folder, name):
+    path = request.getfixturevalue(folder)
     sql = LANDED_FILE_ORACLES.get(name) or AUDIT_ORACLES[name]
-    assert_same_rows(getattr(jobs, name)(spark, sf001), sql, sf001)
+    assert_same_rows(getattr(jobs, name)(spark, path), sql, path)
 
 
 def test_stream_ingest_survives_a_stop_mid_batch(spark, files, scratch_dir):
