@@ -14,7 +14,7 @@ stands for one quote.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import hire_instant, load_date_text
@@ -29,6 +29,28 @@ _FIELD = r',("(?:[^"]|"")*(?:"|\z)|[^,]*)'
 _QUOTED = r'^"((?:[^"]|"")*)"?\z'
 
 
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files in a landing folder as line rows (file_name, landed_at, line_no, line).
+
+    Each file is read whole and split on ``\n``, so line numbers are exact
+    without ordering rows across tasks; a final line break does not make an
+    extra line. ``landed_at`` is the file's modification time. Hire files are
+    small; a file is never split across tasks.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value"),
+    )
+    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
+        F.col("value")
+    )
+    lines = files.select("file_name", "landed_at", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+    return lines.select(
+        "file_name", "landed_at", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    )
+
+
 def line_text(line: Column, line_no: Column) -> Column:
     """The line without a trailing carriage return and, on line 1, a byte-order mark."""
     text = F.regexp_replace(line, "\r\\z", "")

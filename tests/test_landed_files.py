@@ -147,3 +147,21 @@ def test_stream_ingest_survives_a_stop_mid_batch(spark, files, scratch_dir):
     fact = wh.read(hire_files.STREAM_FACT)
     assert fact.count() == landed_files.loadable_rows(files).count() == 4
     assert wh.read(hire_files.QUARANTINE).count() == 5
+
+
+def test_read_landed_files_from_disk(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing-csv")
+    os.makedirs(folder)
+    # Made-up hire file with CRLF line ends, a quoted comma and a final line break.
+    with open(os.path.join(folder, "hires_1.csv"), "w", newline="") as f:
+        f.write(HEADER + "\r\n" + '1,"Doe, Jane",2021-01-05T08:00:00Z,1,2\r\n' + "\r\n" + "2,Bo,2021-02-01T00:00:00Z,3,4\r\n")
+    lines = landed_files.read_landed_files(spark, folder)
+    rows = sorted((r.line_no, r.line) for r in lines.collect())
+    assert rows == [
+        (1, HEADER + "\r"),
+        (2, '1,"Doe, Jane",2021-01-05T08:00:00Z,1,2\r'),
+        (3, "\r"),
+        (4, "2,Bo,2021-02-01T00:00:00Z,3,4\r"),
+    ]
+    parsed = sorted((r.line_no, r.name) for r in landed_files.csv_rows(lines).collect())
+    assert parsed == [(2, "Doe, Jane"), (4, "Bo")]
