@@ -37,7 +37,12 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     extra line. ``landed_at`` is the file's modification time. Hire files are
     small; a file is never split across tasks.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    return split_whole_files(spark.read.text(path, wholetext=True))
+
+
+def split_whole_files(files: DataFrame) -> DataFrame:
+    """Whole-file text rows (batch or streaming) as line rows of the landed-file form."""
+    files = files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value"),

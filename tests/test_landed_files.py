@@ -165,3 +165,19 @@ def test_read_landed_files_from_disk(spark, scratch_dir):
     ]
     parsed = sorted((r.line_no, r.name) for r in landed_files.csv_rows(lines).collect())
     assert parsed == [(2, "Doe, Jane"), (4, "Bo")]
+
+
+def test_stream_ingest_of_csv_files(spark, scratch_dir):
+    namespace = f"c_{uuid.uuid4().hex[:10]}"
+    wh = Warehouse.create(spark, namespace, location=os.path.join(scratch_dir, namespace))
+    landing = os.path.join(scratch_dir, "landing-stream-csv")
+    os.makedirs(landing)
+    # Made-up hire file: two loadable lines and one with a bad department key.
+    with open(os.path.join(landing, "hires_1.csv"), "w", newline="") as f:
+        f.write(HEADER + "\n1,Ann,2021-01-05T08:00:00Z,1,2\n2,Bo,,x,4\n3,Cy,2021-02-01T00:00:00Z,,4\n")
+    query = hire_files.ingest(spark, landing, wh, os.path.join(scratch_dir, "ck-csv"), file_format="csv")
+    query.processAllAvailable()
+    query.stop()
+    fact = sorted((r.line_no, r.id, r.department_id) for r in wh.read(hire_files.STREAM_FACT).collect())
+    assert fact == [(2, "1", 1.0), (4, "3", 0.0)]
+    assert [(r.line_no, r.reason) for r in wh.read(hire_files.QUARANTINE).collect()] == [(3, "department_key")]
