@@ -14,7 +14,7 @@ stands for one quote.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import hire_instant, load_date_text
@@ -32,12 +32,31 @@ _QUOTED = r'^"((?:[^"]|"")*)"?\z'
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV files in a landing folder as line rows (file_name, landed_at, line_no, line).
 
-    Each file is read whole and split on ``\n``, so line numbers are exact
-    without ordering rows across tasks; a final line break does not make an
-    extra line. ``landed_at`` is the file's modification time. Hire files are
-    small; a file is never split across tasks.
+    Files are read as text split on ``\n`` only (a ``\r`` before it stays in
+    the line, as in the raw file), in the usual splittable blocks, so a large
+    file is read by many tasks. Exact line numbers come from each block's
+    place in its file: rows keep their order within a block, every block's
+    line count is aggregated into a table of one row per block, and a running
+    sum over each file's blocks gives the line number where a block starts.
+    ``landed_at`` is the file's modification time.
     """
-    return split_whole_files(spark.read.text(path, wholetext=True))
+    text = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    blocks = text.groupBy("file_name", "_block").agg(
+        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
+    )
+    in_file = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)))
+    lines = text.join(blocks, ["file_name", "_block"])
+    line_no = F.col("_before") + (F.col("_row") - F.col("_first_row")) + 1
+    return lines.select("file_name", "landed_at", line_no.cast("long").alias("line_no"), "line")
 
 
 def split_whole_files(files: DataFrame) -> DataFrame:

@@ -181,3 +181,23 @@ def test_stream_ingest_of_csv_files(spark, scratch_dir):
     fact = sorted((r.line_no, r.id, r.department_id) for r in wh.read(hire_files.STREAM_FACT).collect())
     assert fact == [(2, "1", 1.0), (4, "3", 0.0)]
     assert [(r.line_no, r.reason) for r in wh.read(hire_files.QUARANTINE).collect()] == [(3, "department_key")]
+
+
+def test_read_landed_files_numbers_lines_across_blocks(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing-big")
+    os.makedirs(folder)
+    # Made-up hire lines, enough to span many read blocks of 2 KB.
+    lines = [HEADER] + [f"{i},Name {i},2021-01-05T08:00:00Z,{i % 7},{i % 11}" for i in range(1, 3001)]
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        read = landed_files.read_landed_files(spark, folder)
+        assert read.rdd.getNumPartitions() > 10
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted((n, i + 1, line) for n in ("a.csv", "b.csv") for i, line in enumerate(lines))
+    assert got == want
