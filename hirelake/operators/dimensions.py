@@ -24,10 +24,12 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 def dimension(table: DataFrame, name_col: str, key_alias: str, name_alias: str) -> DataFrame:
     """The (id, name) pairs of a dimension table that can match a key.
 
-    NULL ids never match, so they are removed at the scan.
+    NULL ids never match, so they are removed at the scan. Ids are read as
+    integers whatever their stored type, so a dimension whose ids arrive as
+    text still joins.
     """
     return table.where(F.col("id").isNotNull()).select(
-        F.col("id").alias(key_alias), F.col(name_col).alias(name_alias)
+        F.col("id").try_cast("long").alias(key_alias), F.col(name_col).alias(name_alias)
     )
 
 

@@ -192,15 +192,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def publish_reports(warehouse: Warehouse, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+def publish_reports(
+    warehouse: Warehouse, year: int = reports.DEFAULT_YEAR, fail_on_unparsed: bool = False
+) -> DataFrame:
     """Rebuild both reports for ``year`` from the warehouse and replace their tables.
 
-    Joined rows whose date text does not parse are counted and logged; they
-    are left out of the reports. Returns the quarterly report as read back.
+    Joined rows whose date text does not parse are counted and logged and left
+    out of the reports; with ``fail_on_unparsed`` they stop the run before any
+    report is replaced. Returns the quarterly report as read back.
     """
     fact, deps, jbs = warehouse_tables(warehouse)
     unparsed = reports.unparsed_hire_dates(fact, deps, jbs).count()
     if unparsed:
+        if fail_on_unparsed:
+            raise ValueError(f"{unparsed} joined hire rows have a date that does not parse")
         log.warning("%d joined hire rows have a date that does not parse", unparsed)
     warehouse.replace(reports.hires_by_quarter(fact, deps, jbs, year), REPORT_BY_QUARTER)
     warehouse.replace(reports.departments_above_mean(fact, deps, jbs, year), REPORT_ABOVE_MEAN)

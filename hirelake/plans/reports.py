@@ -207,11 +207,11 @@ def _key_presence(fact: DataFrame, departments: DataFrame, jobs: DataFrame) -> D
         department_key(F.col("department_id")).alias("DEPARTMENT_KEY"),
         job_key(F.col("job_id")).alias("JOB_KEY"),
     )
-    dep_ids = departments.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("_dep_id"), F.lit(True).alias("_dep_hit")
+    dep_ids = dimension(departments, "id", "_dep_id", "_unused").select(
+        "_dep_id", F.lit(True).alias("_dep_hit")
     ).distinct()
-    job_ids = jobs.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("_job_id"), F.lit(True).alias("_job_hit")
+    job_ids = dimension(jobs, "id", "_job_id", "_unused").select(
+        "_job_id", F.lit(True).alias("_job_hit")
     ).distinct()
     with_dep = join_dimension(keyed, dep_ids, F.col("DEPARTMENT_KEY") == F.col("_dep_id"), "left")
     both = join_dimension(with_dep, job_ids, F.col("JOB_KEY") == F.col("_job_id"), "left")

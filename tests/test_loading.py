@@ -259,3 +259,18 @@ def test_load_and_upsert_in_a_database(spark, database_warehouse, source):
     wh.append(spark.createDataFrame([(1, "a"), (2, "b")], schema), "DEPARTMENTS")
     out = loads.upsert_dimension(wh, spark.createDataFrame([(2, "B"), (3, "c")], schema), "DEPARTMENTS")
     assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_publish_can_stop_on_unparsed_dates(spark, warehouse):
+    fact = spark.createDataFrame(
+        [("1", "A", "2021-02-30T00:00:00Z", 1.0, 1.0, 1), ("2", "B", "2021-01-01T00:00:00Z", 1.0, 1.0, 1)],
+        loads.FACT_SCHEMA,
+    )
+    warehouse.append(fact, "wh_hires")
+    warehouse.append(spark.createDataFrame([(1, "Sales")], "id bigint, department string"), "wh_departments")
+    warehouse.append(spark.createDataFrame([("1", "Clerk")], "id string, job string"), "wh_jobs")
+    with pytest.raises(ValueError):
+        loads.publish_reports(warehouse, 2021, fail_on_unparsed=True)
+    assert not warehouse.exists("SECTION2A")
+    rows = [tuple(r) for r in loads.publish_reports(warehouse, 2021).collect()]
+    assert rows == [("Sales", "Clerk", 1, 0, 0, 0)]
