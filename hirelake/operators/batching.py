@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import checkpoint_dir
 from hirelake.sources.warehouse import Warehouse
 
 
@@ -69,6 +70,7 @@ class ChunkPlan:
     ):
         _check_chunk_size(chunk_size)
         spark = rows.sparkSession
+        checkpoint_dir(spark)
         self.chunk_size = chunk_size
         self.flag = flag
         self.columns = [c for c in rows.columns if c != flag]

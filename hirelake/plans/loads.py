@@ -26,6 +26,7 @@ from hirelake.operators.batching import ChunkPlan, max_batch_id
 from hirelake.operators.claims import BatchClaims, exclusive
 from hirelake.operators.upsert import upsert_rows
 from hirelake.plans import reports
+from hirelake.session import checkpoint_dir
 from hirelake.sources import landed_files
 from hirelake.sources.warehouse import Warehouse
 
@@ -52,6 +53,7 @@ FACT_SCHEMA = T.StructType(
 
 def snapshot(df: DataFrame) -> DataFrame:
     """A consistent copy of ``df`` in the checkpoint folder, read by every later pass."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -189,6 +191,7 @@ def warehouse_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFr
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed now and kept in the checkpoint folder, immune to later writes."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
