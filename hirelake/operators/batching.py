@@ -31,10 +31,18 @@ from hirelake.sources.warehouse import Warehouse
 TIE_BREAKERS = ("name", "datetime", "department_id", "job_id")
 
 
-def _sort_columns(df: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The numbering order: ``id`` read as an integer (NULL, or not an integer,
-    last), then name, datetime, department_id, job_id ascending with NULL first
-    (text by code point); any other columns only break the remaining ties."""
+def _sort_columns(df: DataFrame, order_by: list[str] | None = None) -> tuple[DataFrame, list[Column]]:
+    """The numbering order.
+
+    By default the hire order: ``id`` read as an integer (NULL, or not an
+    integer, last), then name, datetime, department_id, job_id ascending with
+    NULL first (text by code point); any other columns only break the
+    remaining ties. ``order_by`` names other columns to order by instead,
+    ascending with NULL first.
+    """
+    if order_by is not None:
+        rest = [c for c in df.columns if c not in order_by and c != "_n"]
+        return df, [F.col(c).asc_nulls_first() for c in list(order_by) + rest]
     id_int = F.col("id").try_cast("long")
     keyed = df.withColumn("_k_null", id_int.isNull()).withColumn("_k_id", id_int)
     rest = [c for c in df.columns if c not in TIE_BREAKERS and c != "_n"]
@@ -54,8 +62,9 @@ def _check_chunk_size(chunk_size) -> None:
 class ChunkPlan:
     """Rows staged for gap-free numbering: steps 1 and 2 above, done once.
 
-    Staging reads ``rows`` exactly once, so it doubles as the consistent
-    snapshot of a live source. After it, ``rows`` (the total) and ``flagged``
+    Rows follow the hire order of ``_sort_columns`` unless ``order_by`` names
+    the columns to order by. Staging reads ``rows`` exactly once, so it doubles
+    as the consistent snapshot of a live source. After it, ``rows`` (the total) and ``flagged``
     (rows whose ``flag`` column is true, such as rows that failed validation)
     are known from one small aggregate per slice, before anything is written;
     ``numbered(start)`` then yields the numbered rows.
@@ -67,6 +76,7 @@ class ChunkPlan:
         chunk_size: int,
         slices: int | None = None,
         flag: str | None = None,
+        order_by: list[str] | None = None,
     ):
         _check_chunk_size(chunk_size)
         spark = rows.sparkSession
@@ -76,7 +86,7 @@ class ChunkPlan:
         self.columns = [c for c in rows.columns if c != flag]
         self.slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
         distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-        keyed, self.order = _sort_columns(distinct)
+        keyed, self.order = _sort_columns(distinct, order_by)
         self.ranged = (
             keyed.repartitionByRange(self.slices, *self.order)
             .sortWithinPartitions(*self.order)

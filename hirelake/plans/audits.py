@@ -8,9 +8,11 @@ reaches its final task already reduced to one row per distinct value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.batching import ChunkPlan
+
 CONTENT_COLUMNS = ("name", "datetime", "department_id", "job_id")
 
 
@@ -123,24 +125,17 @@ def batch_summary(fact: DataFrame) -> DataFrame:
 def batch_gaps(fact: DataFrame) -> DataFrame:
     """Maximal runs of batch numbers missing between the lowest and highest batch.
 
-    A batch b ends a run of present numbers when b + 1 is absent, and starts one
-    when b - 1 is absent; both tests are anti joins over the distinct batch
-    numbers. Run ends and starts are then paired in order, so only the runs
-    (one more than the gaps) pass through the ordering window.
+    The distinct batch numbers are ranked in one total order with the
+    distributed numbering of ``operators.batching`` (range slices, no global
+    window), and each is paired with the next one by an equi-join on rank; a
+    pair more than one apart bounds a gap.
     """
     batches = fact.where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
-    nxt = batches.select((F.col("batch_id") - 1).alias("_b"))
-    prv = batches.select((F.col("batch_id") + 1).alias("_b"))
-    run_ends = batches.join(nxt, F.col("batch_id") == F.col("_b"), "left_anti")
-    run_starts = batches.join(prv, F.col("batch_id") == F.col("_b"), "left_anti")
-    order = Window.orderBy("batch_id")
-    ends = run_ends.select(F.col("batch_id").alias("_end"), F.row_number().over(order).alias("_k"))
-    starts = run_starts.select(
-        F.col("batch_id").alias("_start"), (F.row_number().over(order) - 1).alias("_k")
-    )
-    gaps = ends.join(starts, "_k").select(
-        (F.col("_end") + 1).alias("GAP_START"), (F.col("_start") - 1).alias("GAP_END")
-    )
-    return gaps.select(
-        "GAP_START", "GAP_END", (F.col("GAP_END") - F.col("GAP_START") + 1).alias("MISSING")
+    ranked = ChunkPlan(batches, 1, order_by=["batch_id"]).numbered(0, "_rank")
+    following = ranked.select(F.col("batch_id").alias("_next"), (F.col("_rank") - 1).alias("_rank"))
+    pairs = ranked.join(following, "_rank").where(F.col("_next") - F.col("batch_id") > 1)
+    return pairs.select(
+        (F.col("batch_id") + 1).alias("GAP_START"),
+        (F.col("_next") - 1).alias("GAP_END"),
+        (F.col("_next") - F.col("batch_id") - 1).alias("MISSING"),
     )

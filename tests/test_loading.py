@@ -274,3 +274,15 @@ def test_publish_can_stop_on_unparsed_dates(spark, warehouse):
     assert not warehouse.exists("SECTION2A")
     rows = [tuple(r) for r in loads.publish_reports(warehouse, 2021).collect()]
     assert rows == [("Sales", "Clerk", 1, 0, 0, 0)]
+
+
+def test_batch_gaps(spark):
+    fact = spark.createDataFrame(
+        [(str(b), b) for b in (1, 2, 2, 3, 7, 8, 10, 20)] + [("x", None)], "id string, batch_id bigint"
+    )
+    from hirelake.plans import audits
+
+    rows = sorted(tuple(r) for r in audits.batch_gaps(fact).collect())
+    assert rows == [(4, 6, 3), (9, 9, 1), (11, 19, 9)]
+    none = spark.createDataFrame([("1", 5)], "id string, batch_id bigint")
+    assert audits.batch_gaps(none).collect() == []
