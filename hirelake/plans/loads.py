@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,23 @@ REPORT_BY_QUARTER = "SECTION2A"
 REPORT_ABOVE_MEAN = "SECTION2B"
 CHUNK_SIZE = 500
 
+
+@dataclass(frozen=True)
+class TableNames:
+    """Names of the warehouse tables the loads and reports use.
+
+    Databases that fold unquoted names to upper case can pass upper-case names.
+    """
+
+    fact: str = FACT
+    departments: str = DEPARTMENTS
+    jobs: str = JOBS
+    by_quarter: str = REPORT_BY_QUARTER
+    above_mean: str = REPORT_ABOVE_MEAN
+
+
+DEFAULT_TABLES = TableNames()
+
 FACT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -173,20 +191,23 @@ def ingest_source(
     source_departments: DataFrame,
     source_jobs: DataFrame,
     chunk_size: int = CHUNK_SIZE,
+    tables: TableNames = DEFAULT_TABLES,
 ) -> DataFrame:
     """Append the source hires to the fact in numbered batches and upsert both dimensions.
 
     Returns the appended fact rows.
     """
-    appended = chunked_load(warehouse, source_hires, chunk_size)
-    upsert_dimension(warehouse, source_jobs, JOBS)
-    upsert_dimension(warehouse, source_departments, DEPARTMENTS)
+    appended = chunked_load(warehouse, source_hires, chunk_size, tables.fact)
+    upsert_dimension(warehouse, source_jobs, tables.jobs)
+    upsert_dimension(warehouse, source_departments, tables.departments)
     return appended
 
 
-def warehouse_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+def warehouse_tables(
+    warehouse: Warehouse, tables: TableNames = DEFAULT_TABLES
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The fact and both dimensions, as the reports take them."""
-    return warehouse.read(FACT), warehouse.read(DEPARTMENTS), warehouse.read(JOBS)
+    return warehouse.read(tables.fact), warehouse.read(tables.departments), warehouse.read(tables.jobs)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -196,7 +217,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def publish_reports(
-    warehouse: Warehouse, year: int = reports.DEFAULT_YEAR, fail_on_unparsed: bool = False
+    warehouse: Warehouse,
+    year: int = reports.DEFAULT_YEAR,
+    fail_on_unparsed: bool = False,
+    tables: TableNames = DEFAULT_TABLES,
 ) -> DataFrame:
     """Rebuild both reports for ``year`` from the warehouse and replace their tables.
 
@@ -204,15 +228,15 @@ def publish_reports(
     out of the reports; with ``fail_on_unparsed`` they stop the run before any
     report is replaced. Returns the quarterly report as read back.
     """
-    fact, deps, jbs = warehouse_tables(warehouse)
+    fact, deps, jbs = warehouse_tables(warehouse, tables)
     unparsed = reports.unparsed_hire_dates(fact, deps, jbs).count()
     if unparsed:
         if fail_on_unparsed:
             raise ValueError(f"{unparsed} joined hire rows have a date that does not parse")
         log.warning("%d joined hire rows have a date that does not parse", unparsed)
-    warehouse.replace(reports.hires_by_quarter(fact, deps, jbs, year), REPORT_BY_QUARTER)
-    warehouse.replace(reports.departments_above_mean(fact, deps, jbs, year), REPORT_ABOVE_MEAN)
-    return warehouse.read(REPORT_BY_QUARTER)
+    warehouse.replace(reports.hires_by_quarter(fact, deps, jbs, year), tables.by_quarter)
+    warehouse.replace(reports.departments_above_mean(fact, deps, jbs, year), tables.above_mean)
+    return warehouse.read(tables.by_quarter)
 
 
 def full_run(
@@ -222,14 +246,15 @@ def full_run(
     source_jobs: DataFrame,
     year: int = reports.DEFAULT_YEAR,
     chunk_size: int = CHUNK_SIZE,
+    tables: TableNames = DEFAULT_TABLES,
 ) -> DataFrame:
     """Ingest the sources, then publish both reports over the whole fact.
 
     Returns the published above-mean report as read back.
     """
-    ingest_source(warehouse, source_hires, source_departments, source_jobs, chunk_size)
-    publish_reports(warehouse, year)
-    return warehouse.read(REPORT_ABOVE_MEAN)
+    ingest_source(warehouse, source_hires, source_departments, source_jobs, chunk_size, tables)
+    publish_reports(warehouse, year, tables=tables)
+    return warehouse.read(tables.above_mean)
 
 
 def seed_source(warehouse: Warehouse, files: DataFrame, table: str) -> DataFrame:

@@ -286,3 +286,17 @@ def test_batch_gaps(spark):
     assert rows == [(4, 6, 3), (9, 9, 1), (11, 19, 9)]
     none = spark.createDataFrame([("1", 5)], "id string, batch_id bigint")
     assert audits.batch_gaps(none).collect() == []
+
+
+def test_full_run_in_a_database(spark, database_warehouse, source):
+    upper = loads.TableNames("WH_HIRES", "WH_DEPARTMENTS", "WH_JOBS", "SECTION2A", "SECTION2B")
+    deps = spark.createDataFrame([(1, "Sales"), (2, "Legal"), (3, "Support")], "id bigint, department string")
+    jbs = spark.createDataFrame([(1, "Analyst"), (2, "Engineer"), (3, "Analyst")], "id bigint, job string")
+    out = loads.full_run(database_warehouse, source, deps, jbs, 2021, 5, tables=upper)
+    assert [tuple(r) for r in out.collect()] == [(1, "Sales", 3)]
+    quarters = sorted(tuple(r) for r in database_warehouse.read("SECTION2A").collect())
+    assert quarters == [
+        ("Legal", "Engineer", 0, 0, 1, 1),
+        ("Sales", "Analyst", 2, 0, 0, 0),
+        ("Sales", "Engineer", 0, 1, 0, 0),
+    ]
