@@ -2,22 +2,29 @@
 
     python -m hirelake run hires_by_quarter --tables /data/extracts --year 2021 --out /data/out/q
     python -m hirelake full-run --tables /data/extracts --warehouse warehouse --year 2021
+    python -m hirelake full-run --source-url jdbc:postgresql://db/hr --source-driver org.postgresql.Driver \
+        --warehouse warehouse
 
 ``run`` writes the job's result as Parquet to ``--out`` (or prints it); ``full-run``
-ingests ``hire_rows``, ``dept_source`` and ``job_source`` from the folder into the
-warehouse namespace and publishes both reports there.
+ingests the source hires, departments and jobs into the warehouse namespace and
+publishes both reports there. The sources are ``hire_rows``, ``dept_source`` and
+``job_source`` in a folder of Parquet tables, or the tables named by
+``--source-tables`` in a database reached over JDBC (user and password come from
+``--source-user`` and the ``HIRELAKE_SOURCE_PASSWORD`` environment variable).
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
 from pyspark.sql import SparkSession
 
 from hirelake import jobs
 from hirelake.plans import loads
 from hirelake.session import configure
+from hirelake.sources import jdbc
 from hirelake.sources.extracts import read_extract
 from hirelake.sources.warehouse import Warehouse
 
@@ -39,7 +46,15 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--year", type=int, help="report year, for jobs that take one")
     run.add_argument("--out", help="write the result here as Parquet instead of printing it")
     full = sub.add_parser("full-run", help="ingest the sources and publish both reports")
-    full.add_argument("--tables", required=True, help="folder with hire_rows, dept_source, job_source")
+    full.add_argument("--tables", help="folder with hire_rows, dept_source, job_source")
+    full.add_argument("--source-url", help="JDBC URL of the source database instead of a folder")
+    full.add_argument("--source-driver", help="JDBC driver class of the source database")
+    full.add_argument("--source-user", help="user name for the source database")
+    full.add_argument(
+        "--source-tables",
+        default="hired_employees,departments,jobs",
+        help="source hire, department and job tables, comma-separated",
+    )
     full.add_argument("--warehouse", required=True, help="catalog namespace of the warehouse")
     full.add_argument("--location", help="storage location when the namespace is created")
     full.add_argument("--year", type=int, default=2021)
@@ -57,7 +72,17 @@ def main(argv: list[str] | None = None) -> None:
             result.show(50, truncate=False)
     else:
         warehouse = Warehouse.create(spark, args.warehouse, args.location)
-        hires, deps, jbs = (read_extract(spark, args.tables, n) for n in ("hire_rows", "dept_source", "job_source"))
+        if args.source_url:
+            props = {"driver": args.source_driver} if args.source_driver else {}
+            if args.source_user:
+                props["user"] = args.source_user
+                props["password"] = os.environ.get("HIRELAKE_SOURCE_PASSWORD", "")
+            names = args.source_tables.split(",")
+            hires, deps, jbs = (jdbc.read_table(spark, args.source_url, n, props) for n in names)
+        elif args.tables:
+            hires, deps, jbs = (read_extract(spark, args.tables, n) for n in ("hire_rows", "dept_source", "job_source"))
+        else:
+            parser.error("full-run needs --tables or --source-url")
         loads.full_run(warehouse, hires, deps, jbs, args.year, args.chunk_size).show(50, truncate=False)
 
 

@@ -19,3 +19,18 @@ def test_full_run_publishes_both_reports(spark, sf001, scratch_dir):
     main(["full-run", "--tables", sf001, "--warehouse", "cli_test_wh", "--location", os.path.join(scratch_dir, "wh")])
     assert spark.catalog.tableExists("cli_test_wh.SECTION2A")
     assert spark.catalog.tableExists("cli_test_wh.SECTION2B")
+
+
+def test_full_run_from_a_source_database(spark, sf001, scratch_dir):
+    from hirelake.sources import jdbc
+
+    url = "jdbc:derby:memory:cli_source;create=true"
+    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for table, name in (("hire_rows", "HIRED_EMPLOYEES"), ("dept_source", "DEPARTMENTS"), ("job_source", "JOBS")):
+        jdbc.create_or_append(spark.read.parquet(f"{sf001}/{table}.parquet"), url, name, properties=derby)
+    main([
+        "full-run", "--source-url", url, "--source-driver", derby["driver"],
+        "--source-tables", "HIRED_EMPLOYEES,DEPARTMENTS,JOBS",
+        "--warehouse", "cli_db_wh", "--location", os.path.join(scratch_dir, "dbwh"),
+    ])
+    assert spark.table("cli_db_wh.wh_hires").count() == spark.read.parquet(f"{sf001}/hire_rows.parquet").count()
