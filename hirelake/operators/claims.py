@@ -7,8 +7,9 @@ exclusive create. Two loads that computed the same ``s`` collide on the file
 name, and the loser recomputes; a claim is therefore always made against the
 latest visible claim, and granted ranges never overlap.
 
-The markers live in a folder next to the warehouse tables (shared storage on
-a cluster); only a few bytes per load pass through the Spark driver.
+The markers are files in a shared folder (``BatchClaims``) or empty tables in
+the warehouse's own catalog (``CatalogClaims``); only a few bytes per load pass
+through the Spark driver.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ import uuid
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
+
 
 def local_path(uri: str) -> str:
     """A ``file:`` URI or plain path as a path the driver can open."""
@@ -98,3 +101,70 @@ def exclusive(folder: str, name: str, wait_seconds: float = 3600.0):
         yield
     finally:
         os.unlink(path)
+
+
+class CatalogClaims:
+    """The same claims kept as empty marker tables in a warehouse namespace.
+
+    Creating a table whose name exists fails in every catalog, so the marker
+    table named after the first claimed number makes the claim exclusive, and
+    its properties hold the claimed range. This needs no shared file system,
+    only the catalog the warehouse already uses (a Hive metastore or Spark's
+    session catalog).
+    """
+
+    def __init__(self, warehouse, table: str):
+        self.warehouse = warehouse
+        self.prefix = f"_batch_claim_{table}_".lower()
+
+    def highest_claimed(self) -> int:
+        spark, wh = self.warehouse.spark, self.warehouse
+        names = [
+            t.name
+            for t in spark.catalog.listTables(wh.namespace)
+            if t.name.lower().startswith(self.prefix)
+        ]
+        if not names:
+            return 0
+        top = max(names)  # zero-padded numbers: the largest name claims the highest range
+        props = dict(spark.sql(f"SHOW TBLPROPERTIES {wh.name(top)}").collect())
+        return int(props["last"])
+
+    def claim(self, count: int, floor: int, load_id: str, attempts: int = 100) -> int:
+        """Claim ``count`` consecutive numbers above ``floor``; returns the number before the first."""
+        if count <= 0:
+            return max(floor, self.highest_claimed())
+        spark, wh = self.warehouse.spark, self.warehouse
+        for _ in range(attempts):
+            start = max(floor, self.highest_claimed())
+            first, last = start + 1, start + count
+            name = wh.name(f"{self.prefix}{first:020d}")
+            try:
+                spark.sql(
+                    f"CREATE TABLE {name} (load STRING) USING parquet "
+                    f"TBLPROPERTIES ('first' = '{first}', 'last' = '{last}', 'load' = '{load_id}')"
+                )
+                return start
+            except AnalysisException:
+                time.sleep(0.05)
+        raise RuntimeError("could not reserve batch numbers")
+
+
+@contextmanager
+def catalog_exclusive(warehouse, name: str, wait_seconds: float = 3600.0):
+    """``exclusive`` with a marker table in the warehouse namespace as the lock."""
+    spark = warehouse.spark
+    lock = warehouse.name(f"_lock_{name}")
+    deadline = time.monotonic() + wait_seconds
+    while True:
+        try:
+            spark.sql(f"CREATE TABLE {lock} (holder STRING) USING parquet")
+            break
+        except AnalysisException:
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"lock {lock} is held") from None
+            time.sleep(0.1)
+    try:
+        yield
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {lock}")

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from hirelake.functions.schema import to_warehouse_types
 from hirelake.operators import cleaning
 from hirelake.operators.batching import ChunkPlan, max_batch_id
-from hirelake.operators.claims import BatchClaims, exclusive
+from hirelake.operators.claims import BatchClaims, CatalogClaims, catalog_exclusive, exclusive
 from hirelake.operators.upsert import upsert_rows
 from hirelake.plans import reports
 from hirelake.session import checkpoint_dir
@@ -90,13 +90,27 @@ def _claims_folder(warehouse: Warehouse, table: str) -> str:
     return f"{warehouse.control_dir().rstrip('/')}/_batch_claims/{table}"
 
 
-def _claims(warehouse: Warehouse, table: str) -> BatchClaims:
-    return BatchClaims(_claims_folder(warehouse, table))
+def _uses_folder(warehouse: Warehouse) -> bool:
+    return warehouse.catalog is not None or warehouse.has_control_dir()
+
+
+def _claims(warehouse: Warehouse, table: str):
+    """Batch-number claims: files in the control folder when one is set (or the
+    warehouse is not in the session catalog), else marker tables in its catalog."""
+    if _uses_folder(warehouse):
+        return BatchClaims(_claims_folder(warehouse, table))
+    return CatalogClaims(warehouse, table)
+
+
+def _append_lock(warehouse: Warehouse, table: str):
+    if _uses_folder(warehouse):
+        return exclusive(_claims_folder(warehouse, table), "append")
+    return catalog_exclusive(warehouse, f"append_{table}")
 
 
 def append_fact(warehouse: Warehouse, rows: DataFrame, table: str = FACT) -> None:
     """Append ``rows`` to the fact in one job, one appending load at a time."""
-    with exclusive(_claims_folder(warehouse, table), "append"):
+    with _append_lock(warehouse, table):
         warehouse.create_empty(table, _empty_fact(warehouse))
         warehouse.append(rows, table)
 

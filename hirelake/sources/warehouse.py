@@ -130,6 +130,10 @@ class Warehouse:
         info = {r[0]: r[1] for r in rows}
         return info.get("Location", "")
 
+    def has_control_dir(self) -> bool:
+        """Whether a shared folder for load bookkeeping was named."""
+        return bool(self._control_dir)
+
     def control_dir(self) -> str:
         """A shared folder for load bookkeeping (batch-number claims, append locks).
 

@@ -300,3 +300,27 @@ def test_full_run_in_a_database(spark, database_warehouse, source):
         ("Sales", "Analyst", 2, 0, 0, 0),
         ("Sales", "Engineer", 0, 1, 0, 0),
     ]
+
+
+def test_catalog_claims_never_overlap(spark, warehouse):
+    import threading
+
+    from hirelake.operators.claims import CatalogClaims
+
+    claims = CatalogClaims(warehouse, "wh_hires")
+    granted = []
+
+    def claim(i):
+        start = claims.claim(3 + i, 10, f"load{i}")
+        granted.append((start + 1, start + 3 + i))
+
+    threads = [threading.Thread(target=claim, args=(i,)) for i in range(4)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    ranges = sorted(granted)
+    assert len(ranges) == 4 and ranges[0][0] == 11
+    for (a_first, a_last), (b_first, _) in zip(ranges, ranges[1:]):
+        assert b_first == a_last + 1
+    assert claims.highest_claimed() == ranges[-1][1]
