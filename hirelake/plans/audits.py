@@ -55,57 +55,46 @@ def name_collisions(dimension: DataFrame, name_col: str, out_name: str) -> DataF
 def load_reconciliation(hires: DataFrame, fact: DataFrame) -> DataFrame:
     """Ids whose row count in the source differs from their row count in the fact.
 
-    Both sides are counted per id before the join, so the join handles one
-    row per id; NULL ids form one group, matched null-safely.
+    Both tables' ids are stacked with a marker of their side and counted in one
+    grouping, so the job is a single shuffle with map-side partial counts;
+    NULL ids form one group of their own, as grouping keys do.
     """
-    src = hires.groupBy("id").agg(F.count(F.lit(1)).alias("SOURCE_ROWS"))
-    tgt = fact.groupBy(F.col("id").alias("_tid")).agg(F.count(F.lit(1)).alias("TARGET_ROWS"))
-    both = src.join(tgt, src["id"].eqNullSafe(tgt["_tid"]), "full_outer")
-    return (
-        both.select(
-            F.when(F.col("id").isNull() & F.col("SOURCE_ROWS").isNull(), F.col("_tid"))
-            .otherwise(F.col("id"))
-            .alias("id"),
-            F.coalesce("SOURCE_ROWS", F.lit(0)).cast("long").alias("SOURCE_ROWS"),
-            F.coalesce("TARGET_ROWS", F.lit(0)).cast("long").alias("TARGET_ROWS"),
-        )
-        .where(F.col("SOURCE_ROWS") != F.col("TARGET_ROWS"))
+    sides = hires.select("id", F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
+        fact.select("id", F.lit(0).alias("_s"), F.lit(1).alias("_t"))
+    )
+    counts = sides.groupBy("id").agg(
+        F.sum("_s").cast("long").alias("SOURCE_ROWS"), F.sum("_t").cast("long").alias("TARGET_ROWS")
     )
+    return counts.where(F.col("SOURCE_ROWS") != F.col("TARGET_ROWS"))
 
 
 def repeated_loads(fact: DataFrame) -> DataFrame:
     """Ids the fact holds from two or more load batches, and whether their content agrees.
 
+    Rows are first counted per (id, batch, content); the per-id distinct
+    counts of batches and of contents then run as Spark's distinct
+    aggregation, whose first shuffle is keyed by the id together with the
+    distinct value, so an id with a large share of the rows is spread out.
     Content is compared with NULL equal to NULL and NaN equal to NaN, which is
     how grouping keys compare in Spark.
     """
     per_content = fact.where(F.col("id").isNotNull()).groupBy(
         "id", "batch_id", *CONTENT_COLUMNS
     ).agg(F.count(F.lit(1)).alias("_n"))
-    per_batch = per_content.groupBy("id", "batch_id").agg(F.sum("_n").alias("_n"))
-    loads = per_batch.groupBy("id").agg(
-        F.count(F.lit(1)).alias("LOADS"),
+    per_id = per_content.groupBy("id").agg(
+        F.count_distinct("batch_id").alias("LOADS"),
         F.sum("_n").cast("long").alias("ROWS"),
         F.min("batch_id").alias("FIRST_BATCH"),
         F.max("batch_id").alias("LAST_BATCH"),
+        F.count_distinct(F.struct(*CONTENT_COLUMNS)).alias("_variants"),
     )
-    contents = (
-        per_content.groupBy("id", *CONTENT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .groupBy(F.col("id").alias("_cid"))
-        .agg(F.count(F.lit(1)).alias("_variants"))
-    )
-    return (
-        loads.where(F.col("LOADS") >= 2)
-        .join(contents, F.col("id") == F.col("_cid"))
-        .select(
-            "id",
-            "LOADS",
-            "ROWS",
-            "FIRST_BATCH",
-            "LAST_BATCH",
-            (F.col("_variants") == 1).alias("SAME_CONTENT"),
-        )
+    return per_id.where(F.col("LOADS") >= 2).select(
+        "id",
+        "LOADS",
+        "ROWS",
+        "FIRST_BATCH",
+        "LAST_BATCH",
+        (F.col("_variants") == 1).alias("SAME_CONTENT"),
     )
 
 
