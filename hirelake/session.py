@@ -29,12 +29,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     to a machine-local temporary folder, so a lost executor only costs a
     recomputation from durable data.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no SparkContext; the server applies the setting.
+        context = None
+    path = context.getCheckpointDir() if context is not None else None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
+        if path and context is not None:
+            context.setCheckpointDir(path)
+            path = context.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
