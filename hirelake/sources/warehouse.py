@@ -111,18 +111,32 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         return existed
 
+    def _rename(self, old: str, new: str) -> None:
+        target = self.name(new) if not self.catalog else f"{quote(self.namespace)}.{quote(new)}"
+        self.spark.sql(f"ALTER TABLE {self.name(old)} RENAME TO {target}")
+
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace ``table``'s rows and schema with ``df``'s.
 
-        The new rows are written completely to a staging table first; only then
-        is the old table dropped and the staging table renamed into place, so a
-        failed write leaves the old table whole and readable.
+        The new rows are written completely to a staging table first. The old
+        table is then renamed aside, the staging table renamed into place and
+        only then is the old table dropped; if the swap fails, the old table is
+        renamed back. A failed write or swap leaves the old table whole.
         """
-        staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
+        tag = uuid.uuid4().hex[:12].upper()
+        staging, backup = f"{table}__STAGING_{tag}", f"{table}__OLD_{tag}"
         self._create(df, staging)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        new_name = self.name(table) if not self.catalog else f"{quote(self.namespace)}.{quote(table)}"
-        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {new_name}")
+        had_table = self.exists(table)
+        if had_table:
+            self._rename(table, backup)
+        try:
+            self._rename(staging, table)
+        except Exception:
+            if had_table:
+                self._rename(backup, table)
+            raise
+        if had_table:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(backup)}")
 
     def location(self) -> str:
         """The storage location of the namespace (session catalog only)."""
