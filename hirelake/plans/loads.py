@@ -248,8 +248,11 @@ def publish_reports(
         if fail_on_unparsed:
             raise ValueError(f"{unparsed} joined hire rows have a date that does not parse")
         log.warning("%d joined hire rows have a date that does not parse", unparsed)
-    warehouse.replace(reports.hires_by_quarter(fact, deps, jbs, year), tables.by_quarter)
-    warehouse.replace(reports.departments_above_mean(fact, deps, jbs, year), tables.above_mean)
+    # Both reports come from one small table of counts per name pair, computed
+    # once: the fact is scanned once for the year instead of once per report.
+    counts = checkpointed(reports.name_pair_counts(fact, deps, jbs, year))
+    warehouse.replace(reports.quarterly_report(counts), tables.by_quarter)
+    warehouse.replace(reports.above_mean(reports.totals_from_counts(counts, deps)), tables.above_mean)
     return warehouse.read(tables.by_quarter)
 
 

@@ -74,6 +74,24 @@ def _quarter_counts() -> list:
     return [F.count_if(F.col("QUARTER") == q).alias(f"Q{q}") for q in (1, 2, 3, 4)]
 
 
+def name_pair_counts(
+    fact: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Hires of ``year`` per (DEPARTMENT, JOB) name pair and calendar quarter.
+
+    Pairs need a non-NULL department name; a NULL job name forms its own
+    group. Both reports derive from this table, which holds at most one row
+    per name pair, so a job publishing both scans the fact once.
+    """
+    pairs = dated_pairs(fact, departments, jobs, year).where(F.col("DEPARTMENT").isNotNull())
+    return pairs.groupBy("DEPARTMENT", "JOB").agg(*_quarter_counts())
+
+
+def quarterly_report(counts: DataFrame) -> DataFrame:
+    """The quarterly report from ``name_pair_counts``: named jobs only, sorted."""
+    return counts.where(F.col("JOB").isNotNull()).orderBy("DEPARTMENT", "JOB")
+
+
 def hires_by_quarter(
     fact: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
@@ -81,14 +99,7 @@ def hires_by_quarter(
 
     Pairs need non-NULL department and job names. Sorted by DEPARTMENT, JOB.
     """
-    pairs = dated_pairs(fact, departments, jobs, year).where(
-        F.col("DEPARTMENT").isNotNull() & F.col("JOB").isNotNull()
-    )
-    return (
-        pairs.groupBy("DEPARTMENT", "JOB")
-        .agg(*_quarter_counts())
-        .orderBy("DEPARTMENT", "JOB")
-    )
+    return quarterly_report(name_pair_counts(fact, departments, jobs, year))
 
 
 def hires_by_quarter_every_year(
@@ -113,6 +124,13 @@ def _totals_with_ids(totals: DataFrame, departments: DataFrame) -> DataFrame:
     return totals.join(named, totals["DEPARTMENT"] == named["_dep_name"]).drop("_dep_name")
 
 
+def totals_from_counts(counts: DataFrame, departments: DataFrame) -> DataFrame:
+    """Department totals from ``name_pair_counts``, one row per department row of each name."""
+    hires = F.col("Q1") + F.col("Q2") + F.col("Q3") + F.col("Q4")
+    totals = counts.groupBy("DEPARTMENT").agg(F.sum(hires).cast("long").alias("TOTAL_HIRED"))
+    return _totals_with_ids(totals, departments).select("ID", "DEPARTMENT", "TOTAL_HIRED")
+
+
 def department_totals(
     fact: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
@@ -122,9 +140,7 @@ def department_totals(
     A name shared by several department rows (a NULL id included) repeats its
     full total on each.
     """
-    pairs = dated_pairs(fact, departments, jobs, year).where(F.col("DEPARTMENT").isNotNull())
-    totals = pairs.groupBy("DEPARTMENT").agg(F.count(F.lit(1)).alias("TOTAL_HIRED"))
-    return _totals_with_ids(totals, departments).select("ID", "DEPARTMENT", "TOTAL_HIRED")
+    return totals_from_counts(name_pair_counts(fact, departments, jobs, year), departments)
 
 
 def rounded_mean(c) -> F.Column:
@@ -144,19 +160,23 @@ def mean_department_hires(
     )
 
 
-def departments_above_mean(
-    fact: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
-) -> DataFrame:
-    """Department rows whose total is strictly above the rounded mean of all totals.
+def above_mean(totals: DataFrame) -> DataFrame:
+    """The rows of ``totals`` strictly above the rounded mean of their ``TOTAL_HIRED``.
 
     The threshold is an uncorrelated scalar subquery: Spark computes it once
     and hands the single value to the filter.
     """
-    totals = department_totals(fact, departments, jobs, year)
     threshold = totals.select(rounded_mean("TOTAL_HIRED")).scalar()
     return totals.where(F.col("TOTAL_HIRED") > threshold)
 
 
+def departments_above_mean(
+    fact: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Department rows whose total is strictly above the rounded mean of all totals."""
+    return above_mean(department_totals(fact, departments, jobs, year))
+
+
 def departments_above_mean_every_year(
     fact: DataFrame, departments: DataFrame, jobs: DataFrame
 ) -> DataFrame:
