@@ -21,6 +21,19 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def sized_broadcasts(dfs: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
+    """``sized_broadcast`` for several DataFrames, with all bounded counts in one Spark job."""
+    counts = [
+        df.limit(max_rows + 1).groupBy().count().select(F.lit(i).alias("_i"), "count")
+        for i, df in enumerate(dfs)
+    ]
+    union = counts[0]
+    for more in counts[1:]:
+        union = union.unionByName(more)
+    small = {r["_i"]: r["count"] <= max_rows for r in union.collect()}
+    return [F.broadcast(df) if small[i] else df for i, df in enumerate(dfs)]
+
+
 def dimension(table: DataFrame, name_col: str, key_alias: str, name_alias: str) -> DataFrame:
     """The (id, name) pairs of a dimension table that can match a key.
 

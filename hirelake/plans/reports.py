@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import hire_time, report_date_text, year_prefilter
 from hirelake.functions.keys import department_key, job_key
-from hirelake.operators.dimensions import dimension, join_dimension, sized_broadcast
+from hirelake.operators.dimensions import dimension, sized_broadcast, sized_broadcasts
 
 DEFAULT_YEAR = 2021
 
@@ -38,10 +38,14 @@ def joined_hires(fact: DataFrame, departments: DataFrame, jobs: DataFrame, *colu
         department_key(F.col("department_id")).alias("_dep_key"),
         job_key(F.col("job_id")).alias("_job_key"),
     )
-    deps = dimension(departments, "department", "_dep_id", "DEPARTMENT")
-    jbs = dimension(jobs, "job", "_job_id", "JOB")
-    with_dep = join_dimension(keyed, deps, F.col("_dep_key") == F.col("_dep_id"))
-    both = join_dimension(with_dep, jbs, F.col("_job_key") == F.col("_job_id"))
+    deps, jbs = sized_broadcasts(
+        [
+            dimension(departments, "department", "_dep_id", "DEPARTMENT"),
+            dimension(jobs, "job", "_job_id", "JOB"),
+        ]
+    )
+    with_dep = keyed.join(deps, F.col("_dep_key") == F.col("_dep_id"))
+    both = with_dep.join(jbs, F.col("_job_key") == F.col("_job_id"))
     return both.drop("_dep_key", "_job_key", "_dep_id", "_job_id")
 
 
@@ -235,8 +239,9 @@ def _key_presence(fact: DataFrame, departments: DataFrame, jobs: DataFrame) -> D
     job_ids = dimension(jobs, "id", "_job_id", "_unused").select(
         "_job_id", F.lit(True).alias("_job_hit")
     ).distinct()
-    with_dep = join_dimension(keyed, dep_ids, F.col("DEPARTMENT_KEY") == F.col("_dep_id"), "left")
-    both = join_dimension(with_dep, job_ids, F.col("JOB_KEY") == F.col("_job_id"), "left")
+    dep_ids, job_ids = sized_broadcasts([dep_ids, job_ids])
+    with_dep = keyed.join(dep_ids, F.col("DEPARTMENT_KEY") == F.col("_dep_id"), "left")
+    both = with_dep.join(job_ids, F.col("JOB_KEY") == F.col("_job_id"), "left")
     return both.withColumn("_dep_hit", F.coalesce("_dep_hit", F.lit(False))).withColumn(
         "_job_hit", F.coalesce("_job_hit", F.lit(False))
     )
