@@ -1,0 +1 @@
+"""Column expressions: key text, hire-time parsing and sentinels, warehouse names and types."""

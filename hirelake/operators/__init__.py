@@ -1,0 +1 @@
+"""DataFrame building blocks: cleaning, dimension joins, batch numbering, claims, upserts."""

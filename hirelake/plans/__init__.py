@@ -1,0 +1 @@
+"""Reports, audits and load jobs composed from the operators."""
