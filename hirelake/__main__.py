@@ -59,6 +59,11 @@ def main(argv: list[str] | None = None) -> None:
     full.add_argument("--location", help="storage location when the namespace is created")
     full.add_argument("--year", type=int, default=2021)
     full.add_argument("--chunk-size", type=int, default=loads.CHUNK_SIZE)
+    full.add_argument(
+        "--fail-on-unparsed",
+        action="store_true",
+        help="stop before publishing when joined hires have dates that do not parse",
+    )
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"hirelake {args.command}").getOrCreate())
@@ -83,7 +88,9 @@ def main(argv: list[str] | None = None) -> None:
             hires, deps, jbs = (read_extract(spark, args.tables, n) for n in ("hire_rows", "dept_source", "job_source"))
         else:
             parser.error("full-run needs --tables or --source-url")
-        loads.full_run(warehouse, hires, deps, jbs, args.year, args.chunk_size).show(50, truncate=False)
+        loads.ingest_source(warehouse, hires, deps, jbs, args.chunk_size)
+        loads.publish_reports(warehouse, args.year, fail_on_unparsed=args.fail_on_unparsed)
+        warehouse.read(loads.REPORT_ABOVE_MEAN).show(50, truncate=False)
 
 
 if __name__ == "__main__":
