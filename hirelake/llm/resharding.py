@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hirelake.llm.storage import stored
 
@@ -138,7 +139,7 @@ def rewrite(docs: DataFrame, placement: DataFrame, old_folder: str, new_folder:
     moved = placement.where("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
     changed = sorted(r["shard"] for r in moved.collect())
     spark = docs.sparkSession
-    stored_docs = spark.read.schema(docs.schema.add("shard", "int")).parquet(old_folder)
+    stored_docs = spark.read.schema(StructType([*docs.schema, StructField("shard", IntegerType())])).parquet(old_folder)
     sources = stored_docs.where(F.col("shard").isin(changed)).drop("shard")
     target = placement.where(F.col("shard").isin(changed)).select(id_col, "shard", "slot")
     sources.join(target, id_col).repartition("shard", (F.col("slot") / 100_000).cast("long")).sortWithinPartitions(

@@ -29,8 +29,8 @@ def tokens(text: bytes) -> list[bytes]:
 
 
 def features(word: bytes) -> list[bytes]:
-    """The word itself and its first three to six bytes."""
-    return [b"=" + word, *[word[:n] for n in range(3, min(len(word), 6) + 1)]]
+    """The word itself and its first four to eight bytes."""
+    return [b"=" + word, *[word[:n] for n in range(4, min(len(word), 8) + 1)]]
 
 
 class Chains:
@@ -96,17 +96,15 @@ class SpanTagger:
         return [f[~np.isnan(s)] for f, s in zip(found, scores, strict=True)]
 
 
-def label_words(texts: list[list[bytes]], toxic: list[bool], doubt: float = 12.0) -> set[bytes]:
-    """The words and word beginnings (``<`` before them) that speak for a toxic text.
+def label_features(texts: list[list[bytes]], toxic: list[bool], doubt: float = 12.0) -> set[bytes]:
+    """The features that speak for a toxic text.
 
     One counts if it occurs in toxic texts so much more often than chance allows
     that the log-likelihood ratio is over ``doubt``, and in clean ones rarely.
     """
     counts = [Counter(), Counter()]
     for words, label in zip(texts, toxic, strict=True):
-        distinct = set(words)
-        counts[label].update(distinct)
-        counts[label].update({b"<" + w[:5] for w in distinct if len(w) >= 5})
+        counts[label].update({f for w in set(words) for f in features(w)})
     share = sum(toxic) / max(1, len(toxic))
     marked = set()
     for name, k in counts[True].items():
@@ -120,7 +118,7 @@ def label_words(texts: list[list[bytes]], toxic: list[bool], doubt: float = 12.0
 
 def _training_chains(texts: list[list[bytes]], toxic: list[bool], most_words: int) -> tuple[list[bytes], list[bool]]:
     """Words with their labels: all chains with a toxic word, and others of at most ``most_words`` words."""
-    marked = label_words(texts, toxic)
+    marked = label_features(texts, toxic)
     words: list[bytes] = []
     truth: list[bool] = []
     # Clean chains come from all texts alike.
@@ -130,7 +128,7 @@ def _training_chains(texts: list[list[bytes]], toxic: list[bool], most_words: in
         ends = [i for i, w in enumerate(own) if w == _END]
         for end in sorted({*ends, *range(_LONGEST, len(own), _LONGEST), len(own)}):
             chain = [w for w in own[begin:end] if w != _END]
-            labels = [label and (w in marked or b"<" + w[:5] in marked) for w in chain]
+            labels = [label and not marked.isdisjoint(features(w)) for w in chain]
             if chain and (any(labels) or quota > 0):
                 quota -= len(chain) * (not any(labels))
                 words += [*chain, _END]
@@ -157,7 +155,7 @@ def _scale(tagger: SpanTagger, texts: list[bytes], toxic: list[bool], limit: flo
 def fit(texts: list[bytes], toxic: list[bool], rounds: int = 80, rate: float = 0.5, decay: float = 1e-5, most_words: int = 400_000, limit: float = 0.7) -> SpanTagger:
     """Fit a tagger to texts labelled as a whole.
 
-    The words of toxic texts that ``label_words`` names are the toxic ones; all
+    The words of toxic texts that ``label_features`` names are the toxic ones; all
     others are clean. Sentences with toxic words are all used, others up to about
     ``most_words`` words. A text is toxic if a word reaches ``limit``. Without both
     kinds of text, no word is ever toxic.
