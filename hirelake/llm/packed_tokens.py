@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -72,31 +73,62 @@ class WordEncoder:
 
     Words between spaces or line feeds are encoded apart if the tokenizer drops
     white space, so that no token depends on two of them; else whole texts are.
+    Words of Latin letters, with or without punctuation behind them, go straight to
+    the tokenizer's model if that gives the same ids for a sample.
     """
 
-    MOST_WORDS = 200_000
+    MOST_WORDS = 600_000
+    PUNCTUATION = b".,!?;:"
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        self.known: dict[bytes, bytes] = {}
         sample = ["One's", "two,", "ÀÉ", "3.4", "end"]
         self.by_word = self._ids(["  ".join(sample) + " \n "]) == [b"".join(self._ids(sample))]
-        self.known: dict[str, bytes] = {}
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [chr(c) for c in range(97, 0x130) if chr(c).isalpha()]
+        self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in letters}
+        words = ["end", "Straße", "ÀÉ", "ñandú", *letters]
+        self.direct = self._ids([w + ".," for w in words]) == [self._letters(w) + self._ids([".,"])[0] for w in words]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
+    def _letters(self, word: str) -> bytes:
+        plain = word.lower() if word.isascii() else word.lower().translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(plain)]).tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add the ids of new words to ``known``."""
+        known, rest = self.known, []
+        for word in words:
+            stem = word.rstrip(self.PUNCTUATION)
+            letters = stem.decode("utf-8", "replace")
+            if not (self.direct and letters.isalpha() and (letters.isascii() or max(letters) < "\u0130")):
+                rest.append(word)
+                continue
+            ids = known.get(stem)
+            if ids is None:
+                ids = known[stem] = self._letters(letters)
+            if len(stem) < len(word):
+                end = word[len(stem) :]
+                if end not in known:
+                    known[end] = self._ids([end.decode()])[0]
+                known[word] = ids + known[end]
+        known.update(zip(rest, self._ids([w.decode("utf-8", "replace") for w in rest]), strict=True))
+
+    def encode(self, text: bytes) -> bytes:
         if not self.by_word:
-            return self._ids([text])[0]
-        words = text.replace("\n", " ").split(" ")
+            return self._ids([text.decode("utf-8", "replace")])[0]
+        words = text.replace(b"\n", b" ").split(b" ")
         if len(self.known) > self.MOST_WORDS:
             self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        self.known.update(zip(new, self._ids(new), strict=True))
+        self._learn(set(words).difference(self.known))
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -126,7 +158,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
             for batch in batches:
                 parts, ends = [waiting], []
                 for text in batch.column("text").to_pylist():
-                    ids = np.frombuffer(encoder.encode((text or b"").decode("utf-8", "replace")), "<u4")
+                    ids = np.frombuffer(encoder.encode(text or b""), "<u4")
                     parts += [ids, np.array([end_id], "<u4")]
                     tokens += len(ids) + 1
                     ends.append(tokens)
