@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 NUMERIC_TEXT_PATTERN = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 
 
+def key_number(c: Column) -> Column:
+    """The number that key text denotes; NULL for any other text, such as ``NaN`` or ``1d``."""
+    return F.when(c.rlike(NUMERIC_TEXT_PATTERN), c.try_cast("double"))
+
+
 def number_from_key_text(c: Column, what: str = "key") -> Column:
     """Load-time key cleaning for text keys.
 
@@ -23,7 +28,7 @@ def number_from_key_text(c: Column, what: str = "key") -> Column:
     denotes (``'7.0'`` is 7, ``'2.7'`` is 2.7). Text that denotes no number
     makes the query fail with an error naming the value.
     """
-    parsed = c.try_cast("double")
+    parsed = key_number(c)
     return (
         F.when(c.isNull(), F.lit(None).cast("double"))
         .when(c == F.lit(""), F.lit(0.0))
@@ -37,7 +42,7 @@ def number_from_key_text(c: Column, what: str = "key") -> Column:
 
 def bad_key_text(c: Column) -> Column:
     """True for key text that is neither NULL, empty, nor a number."""
-    return c.isNotNull() & (c != F.lit("")) & c.try_cast("double").isNull()
+    return c.isNotNull() & (c != F.lit("")) & key_number(c).isNull()
 
 
 def is_numeric_key_text(c: Column) -> Column:
@@ -58,8 +63,11 @@ def missing_key_to_zero(c: Column) -> Column:
 
 
 def department_key(c: Column) -> Column:
-    """The department join key: missing as 0, truncated toward zero to a bigint."""
-    return missing_key_to_zero(c).cast("long")
+    """The department join key: missing as 0, truncated toward zero to a bigint.
+
+    A key beyond the range of a bigint is NULL and so matches no department.
+    """
+    return missing_key_to_zero(c).try_cast("long")
 
 
 def job_key(c: Column) -> Column:

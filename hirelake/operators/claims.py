@@ -18,6 +18,7 @@ import json
 import os
 import time
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
@@ -32,48 +33,97 @@ def local_path(uri: str) -> str:
     raise ValueError(f"batch claims need a mounted folder, got {uri}")
 
 
-class BatchClaims:
+class _Claims:
+    """What both kinds of markers share."""
+
+    def claim(self, count: int, floor: int | Callable[[], int], load_id: str, attempts: int = 100) -> int:
+        """Claim ``count`` consecutive numbers above ``floor``; returns the number before the first.
+
+        ``floor`` is the fact's highest batch number, or a function that reads it.
+        It is read after the claims, and again once the claim is made: a load that
+        finished in between has released its claim, but its rows are visible. A
+        load that holds a claim already gets the same numbers again, and one with
+        nothing to number claims nothing.
+        """
+        read = floor if callable(floor) else lambda: floor
+        for _ in range(attempts):
+            records = self._records()
+            own = [r for r in records if r["load"] == load_id and r["last"] - r["first"] + 1 == count]
+            if own:
+                return own[0]["first"] - 1
+            start = max([r["last"] for r in records], default=0)
+            start = max(start, read())
+            if count <= 0:
+                return start
+            if self._create(start + 1, start + count, load_id):
+                others = [r["last"] for r in self._records() if r["load"] != load_id and r["first"] <= start + 1]
+                if max([read(), *others]) <= start:
+                    return start
+                self._drop(start + 1)
+            time.sleep(0.05)
+        raise RuntimeError("could not reserve batch numbers")
+
+    def highest_claimed(self) -> int:
+        """The highest batch number any claim covers (0 when there is none)."""
+        return max([r["last"] for r in self._records()], default=0)
+
+    def release(self, load_id: str) -> None:
+        """Drop the claims of a load whose rows are visible or that has failed."""
+        for record in self._records():
+            if record["load"] == load_id:
+                self._drop(record["first"])
+
+
+def _about(error: AnalysisException, condition: str) -> bool:
+    return condition in (error.getCondition() or "")
+
+
+def _create_marker(spark, name: str, more: str = "") -> bool:
+    """Create an empty table; False if it exists already. Other errors are raised."""
+    try:
+        spark.sql(f"CREATE TABLE {name} (holder STRING) USING parquet{more}")
+        return True
+    except AnalysisException as error:
+        if _about(error, "ALREADY_EXISTS"):
+            return False
+        raise
+
+
+class BatchClaims(_Claims):
     """Exclusive claims on batch-number ranges, kept as files in ``folder``."""
 
     def __init__(self, folder: str):
         self.folder = local_path(folder)
         os.makedirs(self.folder, exist_ok=True)
 
-    def highest_claimed(self) -> int:
-        """The highest batch number any claim covers (0 when there is none)."""
-        top = 0
+    def _records(self) -> list[dict]:
+        records = []
         for entry in os.listdir(self.folder):
-            if not entry.endswith(".claim"):
-                continue
-            with open(os.path.join(self.folder, entry)) as f:
-                top = max(top, int(json.load(f)["last"]))
-        return top
-
-    def claim(self, count: int, floor: int, load_id: str, attempts: int = 100) -> int:
-        """Claim ``count`` consecutive numbers above ``floor``; returns the number before the first.
+            if entry.endswith(".claim"):
+                try:
+                    with open(os.path.join(self.folder, entry)) as f:
+                        records.append(json.load(f))
+                except FileNotFoundError:
+                    pass  # released meanwhile
+        return records
+
+    def _create(self, first: int, last: int, load_id: str) -> bool:
+        record = json.dumps({"load": load_id, "first": first, "last": last})
+        tmp = os.path.join(self.folder, f".{uuid.uuid4().hex}.tmp")
+        with open(tmp, "w") as f:
+            f.write(record)
+        try:
+            # link() fails when the name exists: an atomic create-if-absent
+            # that publishes the marker with its content already written.
+            os.link(tmp, os.path.join(self.folder, f"{first:020d}.claim"))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(tmp)
 
-        ``floor`` is the fact's highest batch number, read by the caller. A load
-        with nothing to number claims nothing.
-        """
-        if count <= 0:
-            return max(floor, self.highest_claimed())
-        for _ in range(attempts):
-            start = max(floor, self.highest_claimed())
-            first, last = start + 1, start + count
-            record = json.dumps({"load": load_id, "first": first, "last": last})
-            tmp = os.path.join(self.folder, f".{uuid.uuid4().hex}.tmp")
-            with open(tmp, "w") as f:
-                f.write(record)
-            try:
-                # link() fails when the name exists: an atomic create-if-absent
-                # that publishes the marker with its content already written.
-                os.link(tmp, os.path.join(self.folder, f"{first:020d}.claim"))
-                return start
-            except FileExistsError:
-                time.sleep(0.05)
-            finally:
-                os.unlink(tmp)
-        raise RuntimeError("could not reserve batch numbers")
+    def _drop(self, first: int) -> None:
+        os.unlink(os.path.join(self.folder, f"{first:020d}.claim"))
 
 
 @contextmanager
@@ -103,7 +153,7 @@ def exclusive(folder: str, name: str, wait_seconds: float = 3600.0):
         os.unlink(path)
 
 
-class CatalogClaims:
+class CatalogClaims(_Claims):
     """The same claims kept as empty marker tables in a warehouse namespace.
 
     Creating a table whose name exists fails in every catalog, so the marker
@@ -117,37 +167,29 @@ class CatalogClaims:
         self.warehouse = warehouse
         self.prefix = f"_batch_claim_{table}_".lower()
 
-    def highest_claimed(self) -> int:
-        spark, wh = self.warehouse.spark, self.warehouse
-        names = [
-            t.name
-            for t in spark.catalog.listTables(wh.namespace)
-            if t.name.lower().startswith(self.prefix)
-        ]
-        if not names:
-            return 0
-        top = max(names)  # zero-padded numbers: the largest name claims the highest range
-        props = dict(spark.sql(f"SHOW TBLPROPERTIES {wh.name(top)}").collect())
-        return int(props["last"])
-
-    def claim(self, count: int, floor: int, load_id: str, attempts: int = 100) -> int:
-        """Claim ``count`` consecutive numbers above ``floor``; returns the number before the first."""
-        if count <= 0:
-            return max(floor, self.highest_claimed())
+    def _records(self) -> list[dict]:
         spark, wh = self.warehouse.spark, self.warehouse
-        for _ in range(attempts):
-            start = max(floor, self.highest_claimed())
-            first, last = start + 1, start + count
-            name = wh.name(f"{self.prefix}{first:020d}")
-            try:
-                spark.sql(
-                    f"CREATE TABLE {name} (load STRING) USING parquet "
-                    f"TBLPROPERTIES ('first' = '{first}', 'last' = '{last}', 'load' = '{load_id}')"
-                )
-                return start
-            except AnalysisException:
-                time.sleep(0.05)
-        raise RuntimeError("could not reserve batch numbers")
+        records = []
+        for table in spark.catalog.listTables(wh.namespace):
+            if table.name.lower().startswith(self.prefix):
+                try:
+                    kept = dict(spark.sql(f"SHOW TBLPROPERTIES {wh.name(table.name)}").collect())
+                except AnalysisException as error:
+                    if not _about(error, "NOT_FOUND"):
+                        raise
+                    continue  # released meanwhile
+                records.append({"load": kept["load"], "first": int(kept["first"]), "last": int(kept["last"])})
+        return records
+
+    def _create(self, first: int, last: int, load_id: str) -> bool:
+        return _create_marker(
+            self.warehouse.spark,
+            self.warehouse.name(f"{self.prefix}{first:020d}"),
+            f" TBLPROPERTIES ('first' = '{first}', 'last' = '{last}', 'load' = '{load_id}')",
+        )
+
+    def _drop(self, first: int) -> None:
+        self.warehouse.spark.sql(f"DROP TABLE IF EXISTS {self.warehouse.name(f'{self.prefix}{first:020d}')}")
 
 
 @contextmanager
@@ -157,13 +199,11 @@ def catalog_exclusive(warehouse, name: str, wait_seconds: float = 3600.0):
     lock = warehouse.name(f"_lock_{name}")
     deadline = time.monotonic() + wait_seconds
     while True:
-        try:
-            spark.sql(f"CREATE TABLE {lock} (holder STRING) USING parquet")
+        if _create_marker(spark, lock):
             break
-        except AnalysisException:
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"lock {lock} is held") from None
-            time.sleep(0.1)
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"lock {lock} is held")
+        time.sleep(0.1)
     try:
         yield
     finally:

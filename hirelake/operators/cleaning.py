@@ -18,6 +18,7 @@ from hirelake.functions.keys import (
     bad_key_text,
     department_key,
     job_key,
+    key_number,
     number_from_key_text,
 )
 
@@ -66,7 +67,7 @@ def clean_for_load_flagged(hires: DataFrame, flag: str = "_bad_key") -> DataFram
     def number(name: str) -> F.Column:
         if isinstance(hires.schema[name].dataType, T.StringType):
             c = F.col(name)
-            return F.when(c == F.lit(""), F.lit(0.0)).otherwise(c.try_cast("double"))
+            return F.when(c == F.lit(""), F.lit(0.0)).otherwise(key_number(c))
         return F.col(name).cast("double")
 
     return hires.select(

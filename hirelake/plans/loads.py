@@ -120,10 +120,24 @@ def _empty_fact(warehouse: Warehouse) -> DataFrame:
 
 
 def reserve_batches(warehouse: Warehouse, table: str, rows: int, chunk_size: int, load_id: str) -> int:
-    """Reserve the batch numbers a load of ``rows`` rows needs; returns the number before them."""
+    """Reserve the batch numbers a load of ``rows`` rows needs; returns the number before them.
+
+    The claim holds until ``_claims(...).release(load_id)``, once the rows are
+    visible or the load has failed.
+    """
     needed = -(-rows // chunk_size)
-    floor = max_batch_id(warehouse, table)
-    return _claims(warehouse, table).claim(needed, floor, load_id)
+    return _claims(warehouse, table).claim(needed, lambda: max_batch_id(warehouse, table), load_id)
+
+
+def _append_numbered(warehouse: Warehouse, table: str, count: int, chunk_size: int, numbered) -> tuple[int, int]:
+    """Append ``numbered(start)`` under reserved numbers; returns the first and last of them."""
+    load_id = uuid.uuid4().hex
+    try:
+        start = reserve_batches(warehouse, table, count, chunk_size, load_id)
+        append_fact(warehouse, numbered(start), table)
+    finally:
+        _claims(warehouse, table).release(load_id)
+    return start + 1, start - (-count // chunk_size)
 
 
 def stage_hires(source_hires: DataFrame, chunk_size: int) -> ChunkPlan:
@@ -152,19 +166,19 @@ def chunked_load(
     the source is empty. Returns the appended rows as read back from the fact.
     """
     plan = stage_hires(source_hires, chunk_size)
-    start = reserve_batches(warehouse, table, plan.rows, chunk_size, uuid.uuid4().hex)
-    append_fact(warehouse, plan.numbered(start, "batch_id"), table)
-    last = start + plan.chunks
-    return warehouse.read(table).where(F.col("batch_id").between(start + 1, last))
+    first, last = _append_numbered(
+        warehouse, table, plan.rows, chunk_size, lambda start: plan.numbered(start, "batch_id")
+    )
+    return warehouse.read(table).where(F.col("batch_id").between(first, last))
 
 
 def append_with_batch_id(warehouse: Warehouse, source_hires: DataFrame, table: str = FACT) -> DataFrame:
     """Append all cleaned source hires as one batch, numbered one above the fact's highest."""
     cleaned, _ = prepare_hires(source_hires)
-    start = reserve_batches(warehouse, table, 1, 1, uuid.uuid4().hex)
-    tagged = cleaned.withColumn("batch_id", F.lit(start + 1).cast("long"))
-    append_fact(warehouse, tagged, table)
-    return warehouse.read(table).where(F.col("batch_id") == start + 1)
+    number, _ = _append_numbered(
+        warehouse, table, 1, 1, lambda start: cleaned.withColumn("batch_id", F.lit(start + 1).cast("long"))
+    )
+    return warehouse.read(table).where(F.col("batch_id") == number)
 
 
 def highest_integer_id(fact: DataFrame) -> int | None:
@@ -191,6 +205,7 @@ def upsert_dimension(warehouse: Warehouse, source: DataFrame, table: str, key: s
     row) leaves the target unchanged. A missing target is created from the
     source.
     """
+    warehouse.restore(table)
     if not warehouse.exists(table):
         warehouse.create_empty(table, source)
     target = warehouse.read(table)
@@ -285,6 +300,12 @@ def seed_source(warehouse: Warehouse, files: DataFrame, table: str) -> DataFrame
     return warehouse.read(table)
 
 
+def quarantine_files(warehouse: Warehouse, files: DataFrame, table: str) -> DataFrame:
+    """Add the lines of landed files that cannot be loaded to a quarantine table; return it."""
+    warehouse.append(landed_files.quarantined_lines(files), table)
+    return warehouse.read(table)
+
+
 def append_auto_create(warehouse: Warehouse, df: DataFrame, table: str) -> None:
     """Append ``df`` by column name with upper-case names and warehouse types.
 
@@ -327,9 +348,8 @@ def resumable_load(
     starting number. Each unit is then appended to the fact in one job (all
     rows or none) and recorded as committed. A restart reads the manifest, so
     numbering never restarts from the fact's new maximum, and skips committed
-    units. A unit whose append finished but whose commit record was not
-    written is recognised by its batch numbers in the fact and not appended
-    again. ``max_units`` limits the units appended by this call, after which
+    units. Of the first unit without a commit record, whose append may have
+    finished in part or in full, only the rows that the fact lacks are added. ``max_units`` limits the units appended by this call, after which
     ``LoadStopped`` is raised.
 
     Returns the rows the load added to the fact.
@@ -349,7 +369,8 @@ def resumable_load(
         staged = plan.numbered(start, "batch_id").withColumn(
             "_unit", F.floor((F.col("batch_id") - start - 1) / batches_per_unit).cast("long")
         )
-        staged.write.partitionBy("_unit").saveAsTable(warehouse.name(_staged_name(load_id)))
+        # A stop before the manifest was written may have left a stage behind.
+        staged.write.partitionBy("_unit").mode("overwrite").saveAsTable(warehouse.name(_staged_name(load_id)))
         record = spark.createDataFrame(
             [(load_id, start, batches, batches_per_unit)],
             "load_id string, start long, batches long, batches_per_unit long",
@@ -373,18 +394,18 @@ def resumable_load(
             continue
         lo = start + 1 + unit * per_unit
         hi = min(start + batches, lo + per_unit - 1)
-        fact = warehouse.read(table)
-        in_flight = (
-            not checked_in_flight
-            and fact.where(F.col("batch_id").between(lo, hi)).limit(1).count() > 0
-        )
+        rows = staged.where(F.col("_unit") == unit).drop("_unit")
+        if not checked_in_flight:
+            present = warehouse.read(table).where(F.col("batch_id").between(lo, hi))
+            if present.limit(1).count():
+                rows = snapshot(rows.exceptAll(present.select(*rows.columns)))
         checked_in_flight = True
-        if not in_flight:
-            if max_units is not None and appended >= max_units:
-                raise LoadStopped(f"load {load_id} stopped before unit {unit} of {units}")
-            append_fact(warehouse, staged.where(F.col("_unit") == unit).drop("_unit"), table)
-            appended += 1
+        if max_units is not None and appended >= max_units:
+            raise LoadStopped(f"load {load_id} stopped before unit {unit} of {units}")
+        append_fact(warehouse, rows, table)
+        appended += 1
         warehouse.append(
             spark.createDataFrame([(load_id, unit)], "load_id string, unit long"), LOAD_COMMITS
         )
+    _claims(warehouse, table).release(load_id)
     return warehouse.read(table).where(F.col("batch_id").between(start + 1, start + batches))

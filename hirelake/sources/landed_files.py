@@ -9,7 +9,7 @@ lines never need to meet in one task: a trailing carriage return and, on line
 1, a byte-order mark are removed; a line that is then empty is blank; other
 lines after the header are data lines split on commas, where a field starting
 with a double quote runs to the next lone double quote and ``""`` inside it
-stands for one quote.
+stands for one quote. Text between that quote and the next comma is kept.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from hirelake.functions.keys import is_numeric_key_text, number_from_csv_key
 
 HEADER = ("id", "name", "datetime", "department_id", "job_id")
 
-# One field after a comma: a quoted field (to the closing quote, or the end of
-# the line when it is never closed) or unquoted text up to the next comma.
-_FIELD = r',("(?:[^"]|"")*(?:"|\z)|[^,]*)'
-# The body of a quoted field, with an optional closing quote.
-_QUOTED = r'^"((?:[^"]|"")*)"?\z'
+# One field after a comma: a quoted field (to the closing quote and any text up to
+# the next comma, or to the end of the line when it is never closed) or unquoted
+# text. The possessive loops run without recursion, however long the field is.
+_FIELD = r',("(?:[^"]|"")*+(?:"[^,]*|\z)|[^,]*)'
+# The body of a quoted field, and the text behind its closing quote.
+_QUOTED = r'(?s)^"((?:[^"]|"")*+)"?(.*)\z'
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +88,11 @@ def split_fields(text: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"'), F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"'))
+            f.startswith('"'),
+            F.concat(
+                F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(f, _QUOTED, 2),
+            ),
         ).otherwise(f),
     )
 

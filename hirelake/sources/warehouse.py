@@ -60,8 +60,10 @@ class Warehouse:
         """True only for a table of exactly this name in the namespace."""
         try:
             return self.spark.catalog.tableExists(self.name(table))
-        except AnalysisException:
-            return False
+        except AnalysisException as error:
+            if "NOT_FOUND" in (error.getCondition() or ""):
+                return False
+            raise
 
     def read(self, table: str) -> DataFrame:
         """The whole table; ``TableNotFound`` when there is no such table."""
@@ -115,13 +117,24 @@ class Warehouse:
         target = self.name(new) if not self.catalog else f"{quote(self.namespace)}.{quote(new)}"
         self.spark.sql(f"ALTER TABLE {self.name(old)} RENAME TO {target}")
 
+    def restore(self, table: str) -> None:
+        """Bring back a table that an interrupted ``replace`` left under its backup name."""
+        if self.exists(table):
+            return
+        place = ".".join(quote(p) for p in (self.catalog, self.namespace) if p)
+        names = [r["tableName"] for r in self.spark.sql(f"SHOW TABLES IN {place}").collect()]
+        kept = [n for n in names if n.lower().startswith(f"{table}__OLD_".lower())]
+        if kept:
+            self._rename(kept[0], table)
+
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace ``table``'s rows and schema with ``df``'s.
 
         The new rows are written completely to a staging table first. The old
         table is then renamed aside, the staging table renamed into place and
         only then is the old table dropped; if the swap fails, the old table is
-        renamed back. A failed write or swap leaves the old table whole.
+        renamed back. A failed write or swap leaves the old table whole, and after
+        a stop in the middle of a swap ``restore`` finds it.
         """
         tag = uuid.uuid4().hex[:12].upper()
         staging, backup = f"{table}__STAGING_{tag}", f"{table}__OLD_{tag}"
