@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.storage import for_python
+
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -135,7 +137,7 @@ def encode(
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    texts = for_python(docs).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     is_long = F.length(F.col("text").cast("string")) > chunk
     short = texts.where(~is_long).mapInArrow(_encode_short(ranks), f"id {id_type}, token_ids binary")
     long = texts.where(is_long).groupBy("id", "text").agg(F.count("*").alias("copies")).withColumn("digest", F.xxhash64("text"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.storage import stored
+from hirelake.llm.storage import for_python, stored
 from hirelake.llm.word_automaton import WordAutomaton
 
 # A-Z count as a-z; digits, letters and all characters beyond ASCII make words.
@@ -94,7 +94,7 @@ def find_benchmark_text(
     total = items.agg(F.sum(F.length("words"))).first()[0] or 0
     passes = max(1, math.ceil(total / index_bytes))
     context = docs.sparkSession.sparkContext
-    state = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    state = for_python(docs).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     state = state.selectExpr("*", "cast(null AS array<struct<start:int,end:int>>) AS word_spans", "cast(null AS array<string>) AS items")
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"id {id_type}, text binary, n_words long, word_spans array<struct<start:int,end:int>>, items array<string>"

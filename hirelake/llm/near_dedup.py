@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.components import connected_components
 from hirelake.llm.shingles import mixed, shingle_set
-from hirelake.llm.storage import stored
+from hirelake.llm.storage import for_python, stored
 
 ROWS = 6
 SKETCH_WORDS = 32
@@ -173,7 +173,7 @@ def find_near_copies(
     id count as one node with the links of all of them. Ids must be integers;
     other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = for_python(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     schema = "id long, n_shingles long, set_digest binary, bands array<long>"
     signed = stored(texts.mapInArrow(_signatures(words, bands_for(percent)), schema), "signatures")
     classes = (

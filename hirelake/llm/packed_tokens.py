@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.storage import open_store, publish_file
+from hirelake.llm.storage import for_python, open_store, publish_file
 
 BLOCK = 1 << 16
 
@@ -182,7 +182,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
         if index:
             yield pa.RecordBatch.from_pydict({"file": [uri], "tokens": [tokens]})
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = for_python(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
     return sorted(map(tuple, ordered.mapInArrow(run, "file string, tokens long").collect()))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.run_index import RunIndex
 from hirelake.llm.shingles import prefix_sums, span_hashes
-from hirelake.llm.storage import stored
+from hirelake.llm.storage import for_python, stored
 
 ANCHOR = 64
 _BLOCK = 1 << 20
@@ -174,7 +174,7 @@ def remove_repeats(
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
-    source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    source = for_python(docs).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     # Two hashes that are never null name a text in all steps.
     texts = source.select(F.xxhash64("id", "text").alias("k1"), F.hash("id", "text").alias("k2"), "id", "text")
     listed = stored(

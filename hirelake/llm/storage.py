@@ -41,6 +41,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def for_python(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """``df``, with its session set to hand Python at most ``rows`` rows at once.
+
+    Texts are long, and each batch is held in memory several times.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    return df
+
+
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a URI or plain path, for use inside tasks."""
     uri = re.sub(r"^file:/+", "/", uri)

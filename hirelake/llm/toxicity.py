@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.span_tagger import FOLDED, SpanTagger, fit
+from hirelake.llm.storage import for_python
 
 _WORD = re.compile(rb"[^ .]+")
 
@@ -65,7 +66,7 @@ def score(docs: DataFrame, tagger: SpanTagger, id_col: str = "doc_id", text_col:
                 ["id", "score", "spans"],
             )
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = for_python(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     scored = texts.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, score double, spans array<struct<start:int,end:int>>")
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "spans")
 

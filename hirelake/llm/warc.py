@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.storage import open_store, publish_file
+from hirelake.llm.storage import for_python, open_store, publish_file
 
 _ID = "<urn:capture:{}>"
 _DATE = "1970-01-01T00:00:00Z"
@@ -69,7 +69,7 @@ def write_captures(pages: DataFrame, folder: str, key_col: str = "page_id", url_
     appears. A task writes one file.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(key_col).alias("key"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
+    rows = for_python(pages).select(F.col(key_col).alias("key"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.when(F.length("payload") >= least_bytes, F.sha2("payload", 256)))
     # Only repeated payloads are joined, so a capture of its own is never shuffled for long.
     firsts = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.max("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
