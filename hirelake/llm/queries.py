@@ -81,7 +81,7 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def train_on_labels(spark: SparkSession, folder: str) -> toxicity.SpanTagger:
     """A tagger fitted to the labelled documents that are not held out."""
     labels = read_extract(spark, folder, "labels").select("doc_id", "toxic").where(~toxicity.held_out(F.col("doc_id")))
-    return toxicity.train(read_extract(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(read_extract(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

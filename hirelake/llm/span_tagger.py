@@ -96,19 +96,22 @@ class SpanTagger:
         return [f[~np.isnan(s)] for f, s in zip(found, scores, strict=True)]
 
 
-def label_features(texts: list[list[bytes]], toxic: list[bool], doubt: float = 12.0) -> set[bytes]:
+def label_features(texts: list[bytes], toxic: list[bool], doubt: float = 12.0) -> set[bytes]:
     """The features that speak for a toxic text.
 
     One counts if it occurs in toxic texts so much more often than chance allows
     that the log-likelihood ratio is over ``doubt``, and in clean ones rarely.
     """
-    counts = [Counter(), Counter()]
-    for words, label in zip(texts, toxic, strict=True):
-        counts[label].update({f for w in set(words) for f in features(w)})
+    seen, clean = Counter(), Counter()
+    for text in (t for t, label in zip(texts, toxic, strict=True) if label):
+        seen.update({f for w in set(tokens(text)) for f in features(w)})
+    seen = {name: k for name, k in seen.items() if k >= 5}
+    for text in (t for t, label in zip(texts, toxic, strict=True) if not label):
+        clean.update({f for w in set(tokens(text)) for f in features(w) if f in seen})
     share = sum(toxic) / max(1, len(toxic))
     marked = set()
-    for name, k in counts[True].items():
-        n = k + counts[False][name]
+    for name, k in seen.items():
+        n = k + clean[name]
         if 0 < share < 1 and k / n > 0.9:
             ratio = k * log(k / n / share) + ((n - k) * log((n - k) / n / (1 - share)) if n > k else 0)
             if ratio > doubt:
@@ -116,15 +119,16 @@ def label_features(texts: list[list[bytes]], toxic: list[bool], doubt: float = 1
     return marked
 
 
-def _training_chains(texts: list[list[bytes]], toxic: list[bool], most_words: int) -> tuple[list[bytes], list[bool]]:
+def _training_chains(texts: list[bytes], toxic: list[bool], most_words: int) -> tuple[list[bytes], list[bool]]:
     """Words with their labels: all chains with a toxic word, and others of at most ``most_words`` words."""
     marked = label_features(texts, toxic)
     words: list[bytes] = []
     truth: list[bool] = []
     # Clean chains come from all texts alike.
-    share = most_words / max(1, sum(map(len, texts)))
-    for own, label in zip(texts, toxic, strict=True):
-        quota, begin = share * len(own) + 20, 0
+    count = max(1, sum(len(tokens(t)) for t in texts))
+    for text, label in zip(texts, toxic, strict=True):
+        own = tokens(text)
+        quota, begin = most_words * len(own) / count + 20, 0
         ends = [i for i, w in enumerate(own) if w == _END]
         for end in sorted({*ends, *range(_LONGEST, len(own), _LONGEST), len(own)}):
             chain = [w for w in own[begin:end] if w != _END]
@@ -152,7 +156,7 @@ def _scale(tagger: SpanTagger, texts: list[bytes], toxic: list[bool], limit: flo
     return min(1.0, float(np.exp(log(limit / (1 - limit)) - logits[order[best - 1 : best + 1]].mean())))
 
 
-def fit(texts: list[bytes], toxic: list[bool], rounds: int = 80, rate: float = 0.5, decay: float = 1e-5, most_words: int = 400_000, limit: float = 0.7) -> SpanTagger:
+def fit(texts: list[bytes], toxic: list[bool], rounds: int = 80, rate: float = 0.5, decay: float = 1e-5, most_words: int = 300_000, limit: float = 0.7) -> SpanTagger:
     """Fit a tagger to texts labelled as a whole.
 
     The words of toxic texts that ``label_features`` names are the toxic ones; all
@@ -160,15 +164,15 @@ def fit(texts: list[bytes], toxic: list[bool], rounds: int = 80, rate: float = 0
     ``most_words`` words. A text is toxic if a word reaches ``limit``. Without both
     kinds of text, no word is ever toxic.
     """
-    words, truth = _training_chains([tokens(t) for t in texts], toxic, most_words)
+    words, truth = _training_chains(texts, toxic, most_words)
     y = np.array(truth, bool)
     if not y.any():
         return SpanTagger({}, -_LIMIT, np.ones((2, 2)))
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(words))}
     ids = np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words))
     names: dict[bytes, int] = {}
-    pairs = np.array([(i, names.setdefault(f, len(names))) for w, i in vocabulary.items() for f in features(w)])
-    owner, slot = pairs[:, 0], pairs[:, 1]
+    slot = np.fromiter((names.setdefault(f, len(names)) for w in vocabulary for f in features(w)), np.int64)
+    owner = np.repeat(np.arange(len(vocabulary)), [len(features(w)) for w in vocabulary])
     inside = np.fromiter((w != _END for w in words), bool, len(words))
     chains = Chains(inside)
     inner = np.flatnonzero(inside[:-1] & inside[1:])  # words with one after them in their chain

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.span_tagger import FOLDED, SpanTagger, fit
-from hirelake.llm.storage import for_python
+from hirelake.llm.storage import for_python, stored
 
 _WORD = re.compile(rb"[^ .]+")
 
@@ -21,26 +21,37 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", per_class: int = 2000, class_bytes: int = 6 << 20) -> SpanTagger:
-    """Fit a tagger to a sample of ``labelled`` documents.
-
-    The sample has at most ``per_class`` texts of each label, 1 and 0, in the order
-    of a hash of the text, and of these as many as fit into ``class_bytes``. Only
-    this sample reaches the driver. Rows without a text or label are left out.
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    per_class: int = 2000,
+    class_bytes: int = 5 << 20,
+) -> SpanTagger:
+    """Fit a tagger to a sample of the documents that ``labels`` names.
+
+    The sample has at most ``per_class`` documents of each label, 1 and 0, in the
+    order of a hash of the id, and of these as many as fit into ``class_bytes``. It is
+    chosen by ids alone, so texts are scanned once and never shuffled, and only the
+    sample reaches the driver. Rows without a text or label are left out.
     """
-    rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("text IS NOT NULL AND label IN (0, 1)").withColumn("place", F.xxhash64("text"))
-    texts, toxic = [], []
+    ranked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("place"))
+    first = [ranked.where(F.col("label") == label).orderBy("place", "id").limit(per_class) for label in (1, 0)]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("text IS NOT NULL")
+    sample = stored(texts.join(F.broadcast(first[0].unionByName(first[1])), "id"), "labelled-sample").withColumn("size", F.length("text"))
+    chosen: list[bytes] = []
+    toxic: list[bool] = []
     for label in (1, 0):
-        own = rows.where(F.col("label") == label)
-        sizes = own.select("place", F.length("text").alias("size")).orderBy("place", "size").limit(per_class).collect()
-        total = np.cumsum([r["size"] for r in sizes])
-        most = int(np.searchsorted(total, class_bytes, side="right"))
-        chosen = own.withColumn("size", F.length("text")).orderBy("place", "size").limit(most)
-        own_texts = sorted(bytes(r["text"]) for r in chosen.select("text").collect()) if most else []
-        texts += own_texts
-        toxic += [bool(label)] * len(own_texts)
-    return fit(texts, toxic)
+        own = sample.where(F.col("label") == label)
+        rows = own.select("place", "size").orderBy("place", "size").limit(per_class).collect()
+        most = int(np.searchsorted(np.cumsum([r["size"] for r in rows]), class_bytes, side="right"))
+        if most:
+            found = own.where(F.col("place") <= rows[most - 1]["place"]).select("text").limit(most).collect()
+            chosen += sorted(bytes(r["text"]) for r in found)
+            toxic += [bool(label)] * len(found)
+    return fit(chosen, toxic)
 
 
 def score(docs: DataFrame, tagger: SpanTagger, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.7) -> DataFrame:
