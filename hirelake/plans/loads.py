@@ -197,6 +197,51 @@ def incremental_ingest(
     return chunked_load(warehouse, new, chunk_size, table)
 
 
+def groups_out_of_line(source: DataFrame, fact: DataFrame) -> DataFrame:
+    """The ids of ``source`` whose rows ``fact`` does not hold equally often.
+
+    Ids are compared as exact text, and NULL is one id. Both tables are counted in
+    one grouping by whole rows, so an id with many rows is never one task's work.
+    """
+    columns = [f.name for f in FACT_SCHEMA if f.name != "batch_id"]
+    sides = source.select(*columns, F.lit(1).alias("_new"), F.lit(0).alias("_old")).unionByName(
+        fact.select(*columns, F.lit(0).alias("_new"), F.lit(1).alias("_old"))
+    )
+    rows = sides.groupBy(*columns).agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
+    groups = rows.groupBy("id").agg(F.sum("_new").alias("_new"), F.bool_or(F.col("_new") != F.col("_old")).alias("_differs"))
+    return groups.where((F.col("_new") > 0) & F.col("_differs")).select(F.col("id").alias("_id"))
+
+
+def sync_fact(
+    warehouse: Warehouse, source_hires: DataFrame, chunk_size: int = CHUNK_SIZE, table: str = FACT
+) -> DataFrame:
+    """Bring the fact in line with the source; return the whole fact.
+
+    Hires that are new in the source, corrected there or loaded too often are
+    replaced by the cleaned source rows, in new batches after the fact's highest.
+    All other rows keep their batch, and ids that only the fact has stay. The new
+    fact is written completely before it takes the old one's place, and a second
+    run over the same source changes nothing.
+    """
+    cleaned, _ = prepare_hires(source_hires)
+    load_id = uuid.uuid4().hex
+    with _append_lock(warehouse, table):
+        warehouse.restore(table)
+        fact = warehouse.read(table) if warehouse.exists(table) else _empty_fact(warehouse)
+        stale = snapshot(groups_out_of_line(cleaned, fact))
+        same_id = F.col("id").eqNullSafe(F.col("_id"))
+        plan = ChunkPlan(cleaned.join(stale, same_id, "left_semi"), chunk_size)
+        try:
+            if plan.rows:
+                start = reserve_batches(warehouse, table, plan.rows, chunk_size, load_id)
+                kept = fact.join(stale, same_id, "left_anti")
+                warehouse.replace(kept.unionByName(plan.numbered(start, "batch_id")), table)
+        finally:
+            _claims(warehouse, table).release(load_id)
+        warehouse.create_empty(table, _empty_fact(warehouse))
+    return warehouse.read(table)
+
+
 def upsert_dimension(warehouse: Warehouse, source: DataFrame, table: str, key: str = "id") -> DataFrame:
     """Upsert ``source`` into dimension ``table`` by ``key`` and return the new table.
 

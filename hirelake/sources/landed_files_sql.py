@@ -134,7 +134,16 @@ SELECT * FROM ("""
     + ") s"
 )
 
+LATEST_HIRE_ROWS = (
+    _CLASSIFIED
+    + """
+SELECT id, name, datetime, department_id, job_id, file_name, line_no FROM loadable
+QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
+"""
+)
+
 LANDED_FILE_ORACLES = {
+    "hire_file_stream_latest": LATEST_HIRE_ROWS,
     "csv_scan": CSV_SCAN,
     "seed_source_from_csv": SEED_SOURCE_FROM_CSV,
     "csv_row_validation": CSV_ROW_VALIDATION,

@@ -110,3 +110,63 @@ def test_old_files_and_partly_visible_batches_load_once(spark, warehouse, scratc
     loaded = warehouse.read(hire_files.STREAM_FACT).select("file_name", "line_no").collect()
     assert sorted(map(tuple, loaded)) == [(f"f{i}", n) for i in range(3) for n in (2, 3)]
     assert warehouse.read(hire_files.QUARANTINE).count() == 3
+
+
+def test_sync_replaces_only_what_differs(spark, warehouse):
+    date = "2021-01-01T00:00:00Z"
+    fact = [
+        ("1", "same", date, 1.0, 2.0, 4),
+        ("2", "old", date, 1.0, 2.0, 4),
+        ("3", "loaded twice", date, 1.0, 2.0, 4),
+        ("3", "loaded twice", date, 1.0, 2.0, 5),
+        ("4", "only here", date, None, 2.0, 5),
+        (None, "no id", date, 1.0, 2.0, 5),
+    ]
+    warehouse.append(spark.createDataFrame(fact, loads.FACT_SCHEMA), loads.FACT)
+    source = [
+        ("5", "new", "", "", None),
+        ("3", "loaded twice", date, "1.0", "2"),
+        ("2", "corrected", date, "1", "2"),
+        ("1", "same", date, "1", "2"),
+        (None, "no id", date, "1", "2"),
+        (None, "no id", date, "1", "2"),
+    ]
+    source = spark.createDataFrame(source, HIRES)
+    want = [
+        ("1", "same", date, 1.0, 2.0, 4),
+        ("4", "only here", date, None, 2.0, 5),
+        ("2", "corrected", date, 1.0, 2.0, 6),
+        ("3", "loaded twice", date, 1.0, 2.0, 6),
+        ("5", "new", "1910-01-01T00:00:00Z", 0.0, None, 7),
+        (None, "no id", date, 1.0, 2.0, 7),
+        (None, "no id", date, 1.0, 2.0, 8),
+    ]
+    for _ in range(2):
+        got = loads.sync_fact(warehouse, source, chunk_size=2)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_sync_creates_a_missing_fact_and_rejects_bad_keys(spark, warehouse):
+    with pytest.raises(ValueError):
+        loads.sync_fact(warehouse, spark.createDataFrame([("1", "n", "", "abc", "2")], HIRES))
+    assert not warehouse.exists(loads.FACT)
+    assert loads.sync_fact(warehouse, _hires(spark, 0)).count() == 0
+    assert {r.batch_id for r in loads.sync_fact(warehouse, _hires(spark, 3), 2).collect()} == {2, 3}
+
+
+def test_latest_row_per_hire_whatever_the_order(spark, warehouse):
+    header = "id,name,datetime,department_id,job_id"
+    files = {  # made-up hires: file, day of arrival, lines
+        "b": (2, [header, "1,Ann,,1,2", ",nobody,,1,2", "2,Bo,,x,2"]),
+        "a": (1, [header, "1,Old,2021-01-01T00:00:00Z,3,4", "3,Cy,,1,2", "3,,,5,6"]),
+    }
+    for turn, name in enumerate(["b", "a", "a"]):
+        day, lines = files[name]
+        rows = [(name, i + 1, line) for i, line in enumerate(lines)]
+        frame = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+        writer = hire_files.LatestBatch(warehouse)
+        writer(frame.withColumn("landed_at", F.lit(f"2024-01-0{day}").cast("timestamp")), min(turn, 1))
+    got = warehouse.read(hire_files.LATEST).select("id", "name", "department_id", "file_name", "line_no").collect()
+    want = [("1", "Ann", 1.0, "b", 2), (None, "nobody", 1.0, "b", 3), ("3", None, 5.0, "a", 4)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+    assert [r.line_no for r in warehouse.read(hire_files.QUARANTINE).collect()] == [4]
