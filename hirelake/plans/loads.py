@@ -454,3 +454,42 @@ def resumable_load(
         )
     _claims(warehouse, table).release(load_id)
     return warehouse.read(table).where(F.col("batch_id").between(start + 1, start + batches))
+
+
+def _upsert_in_run(warehouse: Warehouse, source: DataFrame, table: str, run_id: str) -> None:
+    """``upsert_dimension`` that a restart of the run can repeat.
+
+    It merges into a copy of the table from before the run, so that source rows
+    without an id, which match nothing, are not inserted again.
+    """
+    before = f"_hire_run_{run_id}_{table}"
+    warehouse.restore(table)
+    if not warehouse.exists(before):
+        if not warehouse.exists(table):
+            warehouse.create_empty(table, source)
+        # A stop while the copy was written may have left files behind.
+        warehouse.read(table).write.mode("overwrite").saveAsTable(warehouse.name(before))
+    warehouse.replace(upsert_rows(warehouse.read(before), source, "id"), table)
+
+
+def restartable_run(
+    warehouse: Warehouse,
+    source_hires: DataFrame,
+    source_departments: DataFrame,
+    source_jobs: DataFrame,
+    run_id: str,
+    year: int = reports.DEFAULT_YEAR,
+    chunk_size: int = CHUNK_SIZE,
+    tables: TableNames = DEFAULT_TABLES,
+) -> DataFrame:
+    """A ``full_run`` that can stop at any point and be restarted with the same ``run_id``.
+
+    With the same sources, the warehouse and both reports end as after one
+    uninterrupted run, however often it stopped. A new ``run_id`` appends the
+    source hires again. For warehouses in the session catalog. Returns the
+    published quarterly report.
+    """
+    resumable_load(warehouse, source_hires, run_id, chunk_size, table=tables.fact)
+    _upsert_in_run(warehouse, source_jobs, tables.jobs, run_id)
+    _upsert_in_run(warehouse, source_departments, tables.departments, run_id)
+    return publish_reports(warehouse, year, tables=tables)

@@ -6,8 +6,8 @@ quoted, so ``_`` and ``%`` in a table name are ordinary characters and a name
 is never treated as a pattern.
 
 Writes are whole Spark jobs: a failed append leaves no rows behind, and a
-replacement is written completely under a staging name before the old table
-is dropped and the new one renamed into place.
+replacement is written completely under a staging name before it takes the old
+table's place.
 """
 
 from __future__ import annotations
@@ -127,17 +127,55 @@ class Warehouse:
         if kept:
             self._rename(kept[0], table)
 
+    def _table_location(self, table: str) -> str:
+        detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'")
+        return detail.first()["data_type"]
+
+    def _set_location(self, table: str, location: str) -> None:
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{quoted}'")
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _can_switch_files(self, df: DataFrame, table: str) -> bool:
+        """Whether ``table`` can take over files with the rows of ``df``: same columns, no partitions."""
+        if self.catalog or not self.exists(table):
+            return False
+        if any(c.isPartition for c in self.spark.catalog.listColumns(self.name(table))):
+            return False
+        old = self.spark.table(self.name(table)).schema
+        return [(f.name, f.dataType) for f in old] == [(f.name, f.dataType) for f in df.schema]
+
+    def _switch_files(self, df: DataFrame, table: str, staging: str, backup: str) -> None:
+        """Write ``df`` to files of its own, which ``table`` takes over in one catalog step.
+
+        The staging table has a path of its own, so dropping it never removes
+        files, not even after a stop. The old files go with the backup table.
+        """
+        old, new = self._table_location(table), f"{self.location().rstrip('/')}/{staging}"
+        df.write.option("path", new).saveAsTable(self.name(staging))
+        self._set_location(table, new)
+        self.spark.sql(f"DROP TABLE {self.name(staging)}")
+        self.spark.sql(f"CREATE TABLE {self.name(backup)} (holder STRING) USING parquet")
+        self._set_location(backup, old)
+        self.spark.sql(f"DROP TABLE {self.name(backup)}")
+
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace ``table``'s rows and schema with ``df``'s.
 
-        The new rows are written completely to a staging table first. The old
-        table is then renamed aside, the staging table renamed into place and
-        only then is the old table dropped; if the swap fails, the old table is
-        renamed back. A failed write or swap leaves the old table whole, and after
-        a stop in the middle of a swap ``restore`` finds it.
+        The new rows are written completely to a staging table first. In the session
+        catalog, a table with the same columns then takes over the new files in one
+        catalog step, so readers always find it whole.
+
+        Otherwise the old table is renamed aside, the staging table renamed into
+        place and only then is the old table dropped; if the swap fails, the old
+        table is renamed back. A failed write or swap leaves the old table whole, and
+        after a stop in the middle of a swap ``restore`` finds it.
         """
         tag = uuid.uuid4().hex[:12].upper()
         staging, backup = f"{table}__STAGING_{tag}", f"{table}__OLD_{tag}"
+        if self._can_switch_files(df, table):
+            self._switch_files(df, table, staging, backup)
+            return
         self._create(df, staging)
         had_table = self.exists(table)
         if had_table:

@@ -170,3 +170,55 @@ def test_latest_row_per_hire_whatever_the_order(spark, warehouse):
     want = [("1", "Ann", 1.0, "b", 2), (None, "nobody", 1.0, "b", 3), ("3", None, 5.0, "a", 4)]
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
     assert [r.line_no for r in warehouse.read(hire_files.QUARANTINE).collect()] == [4]
+
+
+def test_a_restarted_run_ends_as_one_run(spark, warehouse, monkeypatch):
+    deps = spark.createDataFrame([(1, "Sales"), (None, "no id")], "id bigint, department string")
+    jobs = spark.createDataFrame([(2, "Clerk"), (2, "Clerk again")], "id bigint, job string")
+    switch, stops = Warehouse._set_location, {loads.DEPARTMENTS, loads.JOBS}
+
+    def stopping(self, table, location):
+        switch(self, table, location)
+        if table in stops:
+            stops.remove(table)
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Warehouse, "_set_location", stopping)
+    for _ in range(2):
+        with pytest.raises(RuntimeError):
+            loads.restartable_run(warehouse, _hires(spark, 3), deps, jobs, "run1")
+    for _ in range(2):
+        report = loads.restartable_run(warehouse, _hires(spark, 3), deps, jobs, "run1")
+        assert sorted(map(tuple, report.collect())) == [("Sales", "Clerk", 3, 0, 0, 0), ("Sales", "Clerk again", 3, 0, 0, 0)]
+    assert warehouse.read(loads.FACT).count() == 3
+    assert sorted(map(tuple, warehouse.read(loads.DEPARTMENTS).collect()), key=repr) == [(1, "Sales"), (None, "no id")]
+    assert loads.restartable_run(warehouse, _hires(spark, 3), deps, jobs.limit(0), "run2").first().Q1 == 6
+
+
+def test_a_table_with_the_same_columns_is_replaced_in_one_step(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "_rename", lambda *names: pytest.fail("the table was missing for a moment"))
+    warehouse.append(spark.range(3), "t")
+    for n in (5, 7):
+        warehouse.replace(warehouse.read("t").limit(0).unionByName(spark.range(n)), "t")
+        assert warehouse.read("t").count() == n
+    assert [t.name for t in spark.catalog.listTables(warehouse.namespace)] == ["t"]
+    assert warehouse.drop("t")
+    warehouse.append(spark.range(3), "t")
+    assert warehouse.read("t").count() == 3
+
+
+def test_leftovers_of_a_stopped_replacement_can_be_dropped(spark, warehouse, monkeypatch):
+    warehouse.append(spark.range(3), "t")
+    switch = Warehouse._set_location
+
+    def stopping(self, table, location):
+        switch(self, table, location)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Warehouse, "_set_location", stopping)
+    with pytest.raises(RuntimeError):
+        warehouse.replace(spark.range(5), "t")
+    for table in spark.catalog.listTables(warehouse.namespace):
+        if table.name != "t":
+            warehouse.drop(table.name)
+    assert warehouse.read("t").count() == 5
