@@ -5,23 +5,19 @@ global ``row_number()`` would pull every row into one task, and
 ``monotonically_increasing_id()`` leaves gaps, so the numbering is built from
 distributed steps:
 
-1. Identical rows are collapsed with their multiplicity (partial aggregation
-   before the shuffle), so a row repeated a billion times is one record.
-2. The distinct rows are range-partitioned on the order key, which splits the
-   order into balanced, contiguous slices whatever the key distribution, and
-   written to the checkpoint folder so the slices stay fixed for the passes
-   below and survive a lost executor.
+1. The rows are range-partitioned on the order key, which splits the order into
+   balanced, contiguous slices, and sorted within them. A random last key spreads
+   copies of one row over several slices. This is the only shuffle of the rows.
+2. The slices are written to the checkpoint folder with each row's place in its
+   slice, so they stay fixed for the steps below and survive a lost executor.
 3. Each slice's row count gives, over a table of one row per slice, the
-   position where the slice starts; a running sum within the slice gives each
-   distinct row its first position.
-4. Each distinct row expands to one record per chunk it touches, carrying how
-   many copies fall in that chunk; records are redistributed by chunk, so
-   every task writes whole chunks, and only then are copies generated.
+   position where the slice starts. Slices keep the order, so each task of an
+   append writes a narrow range of chunks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.session import checkpoint_dir
@@ -30,8 +26,13 @@ from hirelake.sources.warehouse import Warehouse
 
 TIE_BREAKERS = ("name", "datetime", "department_id", "job_id")
 
+# Rows of a slice: at most about the first number, and no fewer than the second
+# only to keep all tasks busy.
+MOST_SLICE_ROWS = 2_000_000
+LEAST_SLICE_ROWS = 20_000
 
-def _sort_columns(df: DataFrame, order_by: list[str] | None = None) -> tuple[DataFrame, list[Column]]:
+
+def _sort_columns(df: DataFrame, order_by: list[str] | None = None) -> list[Column]:
     """The numbering order.
 
     By default the hire order: ``id`` read as an integer (NULL, or not an
@@ -40,18 +41,15 @@ def _sort_columns(df: DataFrame, order_by: list[str] | None = None) -> tuple[Dat
     remaining ties. ``order_by`` names other columns to order by instead,
     ascending with NULL first.
     """
-    if order_by is not None:
-        rest = [c for c in df.columns if c not in order_by and c != "_n"]
-        return df, [F.col(c).asc_nulls_first() for c in list(order_by) + rest]
-    id_int = F.col("id").try_cast("long")
-    keyed = df.withColumn("_k_null", id_int.isNull()).withColumn("_k_id", id_int)
-    rest = [c for c in df.columns if c not in TIE_BREAKERS and c != "_n"]
-    order = (
-        [F.col("_k_null").asc(), F.col("_k_id").asc()]
-        + [F.col(c).asc_nulls_first() for c in TIE_BREAKERS if c in df.columns]
-        + [F.col(c).asc_nulls_first() for c in rest]
-    )
-    return keyed, order
+    first = order_by if order_by is not None else [c for c in TIE_BREAKERS if c in df.columns]
+    rest = [c for c in df.columns if c not in first]
+    order = [F.col(c).asc_nulls_first() for c in [*first, *rest]]
+    return order if order_by is not None else [F.col("id").try_cast("long").asc_nulls_last(), *order]
+
+
+def slice_count(rows: int, tasks: int) -> int:
+    """How many slices ``rows`` rows need, where the session shuffles into ``tasks`` partitions."""
+    return max(1, -(-rows // MOST_SLICE_ROWS), min(tasks, -(-rows // LEAST_SLICE_ROWS)))
 
 
 def _check_chunk_size(chunk_size) -> None:
@@ -63,11 +61,13 @@ class ChunkPlan:
     """Rows staged for gap-free numbering: steps 1 and 2 above, done once.
 
     Rows follow the hire order of ``_sort_columns`` unless ``order_by`` names
-    the columns to order by. Staging reads ``rows`` exactly once, so it doubles
-    as the consistent snapshot of a live source. After it, ``rows`` (the total) and ``flagged``
-    (rows whose ``flag`` column is true, such as rows that failed validation)
-    are known from one small aggregate per slice, before anything is written;
-    ``numbered(start)`` then yields the numbered rows.
+    the columns to order by. The staged rows serve as the snapshot of the source:
+    ``rows`` (their total) and ``flagged`` (those whose ``flag`` column is true, such
+    as rows that failed validation) come from one small aggregate per slice,
+    before anything is written; ``numbered(start)`` then yields the numbered rows.
+
+    A first count of ``rows`` and a sample of them only set the slices. If reading
+    them again can give another row order, as in a database, pass a checkpoint.
     """
 
     def __init__(
@@ -82,30 +82,30 @@ class ChunkPlan:
         spark = rows.sparkSession
         checkpoint_dir(spark)
         self.chunk_size = chunk_size
-        self.flag = flag
         self.columns = [c for c in rows.columns if c != flag]
-        self.slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-        keyed, self.order = _sort_columns(distinct, order_by)
+        order = _sort_columns(rows, order_by)
+        slices = slices or slice_count(rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # The upper bits of the increasing id are the slice, the lower 33 the place in it.
         self.ranged = (
-            keyed.repartitionByRange(self.slices, *self.order)
-            .sortWithinPartitions(*self.order)
-            .withColumn("_slice", F.spark_partition_id())
+            rows.withColumn("_tie", F.rand(seed=0))
+            .repartitionByRange(slices, *order, "_tie")
+            .sortWithinPartitions(*order)
+            .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
+            .withColumn("_slice", F.shiftright("_place", 33))
             .checkpoint(eager=True)
         )
-        flagged = F.sum(F.when(F.col(flag), F.col("_n")).otherwise(0)) if flag else F.lit(0)
         # One row per slice: a table bounded by the number of slices.
         sizes = (
             self.ranged.groupBy("_slice")
-            .agg(F.sum("_n").alias("rows"), flagged.alias("flagged"))
+            .agg(F.count("*").alias("rows"), (F.count_if(flag) if flag else F.lit(0)).alias("flagged"))
             .orderBy("_slice")
             .collect()
         )
-        self.rows = int(sum(r.rows for r in sizes))
-        self.flagged = int(sum(r.flagged for r in sizes))
+        self.rows = sum(r.rows for r in sizes)
+        self.flagged = sum(r.flagged for r in sizes)
         offset, self._offsets = 0, []
         for r in sizes:
-            self._offsets.append((r._slice, offset))
+            self._offsets.append((r._slice, offset - (r._slice << 33)))
             offset += r.rows
 
     @property
@@ -114,33 +114,12 @@ class ChunkPlan:
         return -(-self.rows // self.chunk_size)
 
     def numbered(self, start: int = 0, column: str = "CHUNK") -> DataFrame:
-        """The staged rows with ``column`` = ``start + 1 + i // chunk_size`` (steps 3 and 4)."""
-        spark = self.ranged.sparkSession
-        offsets = spark.createDataFrame(self._offsets, "_slice int, _offset long")
-        within = Window.partitionBy("_slice").orderBy(*self.order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        positioned = self.ranged.join(F.broadcast(offsets), "_slice").withColumn(
-            "_end", F.col("_offset") + F.sum("_n").over(within)
-        )
-        first = F.col("_end") - F.col("_n")
-        last = F.col("_end") - 1
-        c = F.lit(self.chunk_size).cast("long")
-        per_chunk = positioned.select(
-            *self.columns,
-            first.alias("_first"),
-            F.col("_end"),
-            F.explode(F.sequence(F.floor(first / c), F.floor(last / c))).alias("_chunk"),
+        """The staged rows with ``column`` = ``start + 1 + i // chunk_size`` (step 3)."""
+        offsets = self.ranged.sparkSession.createDataFrame(self._offsets, "_slice long, _offset long")
+        chunk = F.expr(f"(_place + _offset) DIV {self.chunk_size}")
+        return self.ranged.join(F.broadcast(offsets), "_slice").select(
+            *self.columns, (chunk + F.lit(start + 1).cast("long")).alias(column)
         )
-        lo = F.greatest(F.col("_first"), F.col("_chunk") * c)
-        hi = F.least(F.col("_end"), (F.col("_chunk") + 1) * c)
-        per_chunk = per_chunk.select(*self.columns, "_chunk", (hi - lo).cast("int").alias("_copies"))
-        spread = per_chunk.repartition(self.slices, "_chunk")
-        return spread.select(
-            *self.columns,
-            (F.lit(start + 1).cast("long") + F.col("_chunk")).alias(column),
-            F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy"),
-        ).drop("_copy")
 
 
 def number_in_chunks(

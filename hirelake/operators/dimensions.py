@@ -5,34 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only after a bounded count shows it has at most this
-# many rows; larger dimensions fall back to a shuffled join, where adaptive
-# execution splits a hot key (one department may hold a large share of hires).
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is proven small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def sized_broadcasts(dfs: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
-    """``sized_broadcast`` for several DataFrames, with all bounded counts in one Spark job."""
-    counts = [
-        df.limit(max_rows + 1).groupBy().count().select(F.lit(i).alias("_i"), "count")
-        for i, df in enumerate(dfs)
-    ]
-    union = counts[0]
-    for more in counts[1:]:
-        union = union.unionByName(more)
-    small = {r["_i"]: r["count"] <= max_rows for r in union.collect()}
-    return [F.broadcast(df) if small[i] else df for i, df in enumerate(dfs)]
-
 
 def dimension(table: DataFrame, name_col: str, key_alias: str, name_alias: str) -> DataFrame:
     """The (id, name) pairs of a dimension table that can match a key.

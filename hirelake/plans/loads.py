@@ -6,9 +6,8 @@ them in one Spark job (all rows or none). Dimensions are upserted by key and
 replaced through a staging table. Reports are rebuilt from the whole fact and
 published by replacing their tables.
 
-The source is read once into a snapshot in the checkpoint folder, so the
-several passes of a load (validation, counting, numbering) see the same rows
-even when the source is a live database table.
+The rows of a load are staged in the checkpoint folder, so validation, counting
+and numbering see the same rows.
 """
 
 from __future__ import annotations
@@ -141,10 +140,11 @@ def _append_numbered(warehouse: Warehouse, table: str, count: int, chunk_size: i
 
 
 def stage_hires(source_hires: DataFrame, chunk_size: int) -> ChunkPlan:
-    """Clean the source hires and stage them for numbering, reading the source once.
+    """Clean the source hires and stage them for numbering.
 
     Fails with ``ValueError`` before anything is written when key text is no
-    number. The staged rows are the load's snapshot of the source.
+    number. The staged rows are the load's snapshot of the source. Take a
+    ``snapshot`` first if the source is a live database table.
     """
     plan = ChunkPlan(cleaning.clean_for_load_flagged(source_hires), chunk_size, flag="_bad_key")
     if plan.flagged:
@@ -230,7 +230,7 @@ def sync_fact(
         fact = warehouse.read(table) if warehouse.exists(table) else _empty_fact(warehouse)
         stale = snapshot(groups_out_of_line(cleaned, fact))
         same_id = F.col("id").eqNullSafe(F.col("_id"))
-        plan = ChunkPlan(cleaned.join(stale, same_id, "left_semi"), chunk_size)
+        plan = ChunkPlan(snapshot(cleaned.join(stale, same_id, "left_semi")), chunk_size)
         try:
             if plan.rows:
                 start = reserve_batches(warehouse, table, plan.rows, chunk_size, load_id)

@@ -8,9 +8,9 @@ dimension ids repeat pairs. Reports group pairs by exact department and job
 *names*, so ids that share a name form one group.
 
 Plans: the fact is pruned to the columns a report needs, the year test is
-pushed into the Parquet scan as a text-prefix predicate, both dimensions are
-broadcast after a size check (a hot department then cannot skew a shuffle), and
-grouping uses partial aggregation before the shuffle.
+pushed into the Parquet scan as a text-prefix predicate, Spark broadcasts a
+dimension whose size in bytes allows it (else adaptive execution splits a hot
+department), and grouping uses partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import hire_time, report_date_text, year_prefilter
 from hirelake.functions.keys import department_key, job_key
-from hirelake.operators.dimensions import dimension, sized_broadcast, sized_broadcasts
+from hirelake.operators.dimensions import dimension
 
 DEFAULT_YEAR = 2021
 
@@ -38,12 +38,8 @@ def joined_hires(fact: DataFrame, departments: DataFrame, jobs: DataFrame, *colu
         department_key(F.col("department_id")).alias("_dep_key"),
         job_key(F.col("job_id")).alias("_job_key"),
     )
-    deps, jbs = sized_broadcasts(
-        [
-            dimension(departments, "department", "_dep_id", "DEPARTMENT"),
-            dimension(jobs, "job", "_job_id", "JOB"),
-        ]
-    )
+    deps = dimension(departments, "department", "_dep_id", "DEPARTMENT")
+    jbs = dimension(jobs, "job", "_job_id", "JOB")
     with_dep = keyed.join(deps, F.col("_dep_key") == F.col("_dep_id"))
     both = with_dep.join(jbs, F.col("_job_key") == F.col("_job_id"))
     return both.drop("_dep_key", "_job_key", "_dep_id", "_job_id")
@@ -124,7 +120,7 @@ def _named_departments(departments: DataFrame) -> DataFrame:
 
 def _totals_with_ids(totals: DataFrame, departments: DataFrame) -> DataFrame:
     """Join totals back by exact name to every department row carrying it."""
-    named = sized_broadcast(_named_departments(departments))
+    named = _named_departments(departments)
     return totals.join(named, totals["DEPARTMENT"] == named["_dep_name"]).drop("_dep_name")
 
 
@@ -239,7 +235,6 @@ def _key_presence(fact: DataFrame, departments: DataFrame, jobs: DataFrame) -> D
     job_ids = dimension(jobs, "id", "_job_id", "_unused").select(
         "_job_id", F.lit(True).alias("_job_hit")
     ).distinct()
-    dep_ids, job_ids = sized_broadcasts([dep_ids, job_ids])
     with_dep = keyed.join(dep_ids, F.col("DEPARTMENT_KEY") == F.col("_dep_id"), "left")
     both = with_dep.join(job_ids, F.col("JOB_KEY") == F.col("_job_id"), "left")
     return both.withColumn("_dep_hit", F.coalesce("_dep_hit", F.lit(False))).withColumn(

@@ -43,7 +43,5 @@ def test_no_python_in_report_and_audit_plans(spark, sf001):
 def test_numbering_has_no_global_window(spark, sf001):
     hires = cleaning.clean_for_load(spark.read.parquet(f"{sf001}/hire_rows.parquet"))
     plan = plan_text(batching.number_in_chunks(hires, 500))
-    windows = [line for line in plan.splitlines() if line.strip().startswith("Arguments:") and "specifiedwindowframe" in line.lower()]
-    assert windows, plan
-    for line in windows:
-        assert "[_slice" in line.replace(" ", ""), line
+    assert "Window" not in plan
+    assert "- Exchange" not in plan, "the staged rows are shuffled again"
