@@ -10,7 +10,10 @@ ingests the source hires, departments and jobs into the warehouse namespace and
 publishes both reports there. The sources are ``hire_rows``, ``dept_source`` and
 ``job_source`` in a folder of Parquet tables, or the tables named by
 ``--source-tables`` in a database reached over JDBC (user and password come from
-``--source-user`` and the ``HIRELAKE_SOURCE_PASSWORD`` environment variable).
+``--source-user`` and the ``HIRELAKE_SOURCE_PASSWORD`` environment variable). With
+``--split-column``, several tasks read the hires. The warehouse can be a database too:
+``--catalog`` names a JDBC catalog of the session, and ``--control-dir`` a shared folder
+for the bookkeeping of its loads.
 """
 
 from __future__ import annotations
@@ -55,6 +58,9 @@ def main(argv: list[str] | None = None) -> None:
         default="hired_employees,departments,jobs",
         help="source hire, department and job tables, comma-separated",
     )
+    full.add_argument("--split-column", help="column of the hire table by which several tasks read it")
+    full.add_argument("--catalog", help="catalog of the warehouse, if not the session's own")
+    full.add_argument("--control-dir", help="shared folder for the bookkeeping of loads into another catalog")
     full.add_argument("--warehouse", required=True, help="catalog namespace of the warehouse")
     full.add_argument("--location", help="storage location when the namespace is created")
     full.add_argument("--year", type=int, default=2021)
@@ -76,14 +82,19 @@ def main(argv: list[str] | None = None) -> None:
         else:
             result.show(50, truncate=False)
     else:
-        warehouse = Warehouse.create(spark, args.warehouse, args.location)
+        if args.catalog:
+            warehouse = Warehouse(spark, args.warehouse, args.catalog, args.control_dir)
+        else:
+            warehouse = Warehouse.create(spark, args.warehouse, args.location)
         if args.source_url:
             props = {"driver": args.source_driver} if args.source_driver else {}
             if args.source_user:
                 props["user"] = args.source_user
                 props["password"] = os.environ.get("HIRELAKE_SOURCE_PASSWORD", "")
             names = args.source_tables.split(",")
-            hires, deps, jbs = (jdbc.read_table(spark, args.source_url, n, props) for n in names)
+            deps, jbs = (jdbc.read_table(spark, args.source_url, n, props) for n in names[1:])
+            # The database may change, or order its rows anew, while the load runs.
+            hires = loads.snapshot(jdbc.read_table(spark, args.source_url, names[0], props, args.split_column))
         elif args.tables:
             hires, deps, jbs = (read_extract(spark, args.tables, n) for n in ("hire_rows", "dept_source", "job_source"))
         else:

@@ -83,6 +83,11 @@ def normalize_for_text_sink(df: DataFrame) -> DataFrame:
     return df.select(out)
 
 
+def lower_names(df: DataFrame) -> DataFrame:
+    """``df`` with lower-case column names; many databases fold names to upper case."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
 def sink_column_name(name: str) -> str:
     """A column name as a database sink stores it: hyphens become underscores."""
     return name.replace("-", "_")

@@ -21,6 +21,7 @@ from hirelake.functions.keys import (
     key_number,
     number_from_key_text,
 )
+from hirelake.functions.schema import lower_names
 
 FACT_KEY_COLUMNS = ("department_id", "job_id")
 SOURCE_COLUMNS = ("id", "name", "datetime", "department_id", "job_id")
@@ -40,8 +41,10 @@ def clean_for_load(hires: DataFrame) -> DataFrame:
     * ``datetime``: ``''`` or NULL becomes the 1910 sentinel, other text is kept.
     * ``id`` and ``name`` are unchanged. No row is dropped.
 
-    Applying it to rows it has already cleaned changes nothing.
+    Column names match without regard to case. Applying it to rows it has already
+    cleaned changes nothing.
     """
+    hires = lower_names(hires)
     return hires.select(
         F.col("id").cast("string").alias("id"),
         F.col("name").cast("string").alias("name"),
@@ -57,6 +60,7 @@ def clean_for_load_flagged(hires: DataFrame, flag: str = "_bad_key") -> DataFram
     The key is NULL in a marked row and ``flag`` is true; callers count the
     marked rows and stop before writing anything.
     """
+    hires = lower_names(hires)
     checks = [
         bad_key_text(F.col(c))
         for c in FACT_KEY_COLUMNS
@@ -85,6 +89,7 @@ def count_rows_and_bad_keys(hires: DataFrame) -> DataFrame:
 
     Lets a load fail before anything is written instead of mid-write.
     """
+    hires = lower_names(hires)
     checks = [
         F.count_if(bad_key_text(F.col(c))).alias(c)
         for c in FACT_KEY_COLUMNS

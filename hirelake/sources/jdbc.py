@@ -1,17 +1,50 @@
 """Source tables over a JDBC connection.
 
-Reads split the table into ranges of a numeric column when one is given, so
-every executor fetches its own slice; writes go through Spark's JDBC writer in
-batches. The caller supplies the JDBC URL and driver class; no vendor
+Reads split the table into slices that are fetched in parallel. Writes go in
+parallel to a table of their own, from which the database takes over all rows in
+one transaction. The caller supplies the JDBC URL and driver class; no vendor
 connector is needed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelake.functions.schema import normalize_for_text_sink, sink_column_name
+from hirelake.functions.schema import conform_to_schema, normalize_for_text_sink, sink_column_name
+
+
+def _connect(spark: SparkSession, url: str, properties: dict[str, str] | None):
+    """A ``java.sql.Connection``, for statements that move no rows out of the database."""
+    java = spark._jvm.java
+    settings = java.util.Properties()
+    for key, value in (properties or {}).items():
+        settings.setProperty(key, value)
+    if "driver" not in (properties or {}):
+        return java.sql.DriverManager.getConnection(url, settings)
+    loader = java.lang.Thread.currentThread().getContextClassLoader()
+    return loader.loadClass(properties["driver"]).newInstance().connect(url, settings)
+
+
+def execute(spark: SparkSession, url: str, statement: str, properties: dict[str, str] | None = None) -> None:
+    """Run one statement in the database, as a transaction of its own."""
+    connection = _connect(spark, url, properties)
+    try:
+        connection.createStatement().executeUpdate(statement)
+    finally:
+        connection.close()
+
+
+def quote_mark(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> str:
+    """What the database puts around a name."""
+    connection = _connect(spark, url, properties)
+    try:
+        return connection.getMetaData().getIdentifierQuoteString().strip()
+    finally:
+        connection.close()
 
 
 def read_table(
@@ -19,41 +52,36 @@ def read_table(
     url: str,
     table: str,
     properties: dict[str, str] | None = None,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
+    split_column: str | None = None,
+    slices: int = 16,
     fetch_size: int = 10_000,
 ) -> DataFrame:
     """Every row and column of ``table``.
 
-    With ``partition_column`` and its bounds, the read is split into
-    ``num_partitions`` ranges fetched in parallel.
-    """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    reader = reader.option("fetchsize", fetch_size)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", lower_bound)
-            .option("upperBound", upper_bound)
-            .option("numPartitions", num_partitions)
-        )
-    return reader.load()
-
-
-def column_types_option(df: DataFrame, declared: dict[str, str]) -> str:
-    """The ``createTableColumnTypes`` text for the declared columns of ``df``.
-
-    Columns without a declared type keep the database's default for their
-    Spark type (text for strings).
+    With ``split_column``, several tasks fetch the table. A numeric column is split
+    into ``slices`` even ranges between its lowest and highest value. A text column,
+    such as a number kept as text, is split by its last digit, with all other values
+    (NULL included) in a slice of their own.
     """
-    return ", ".join(
-        f"{sink_column_name(c)} {declared[c].replace('INTEGER', 'INT')}"
-        for c in df.columns
-        if c in declared
+    settings = {"fetchsize": str(fetch_size), **(properties or {})}
+    whole = spark.read.jdbc(url, table, properties=settings)
+    if split_column is None:
+        return whole
+    field = next(f for f in whole.schema if f.name.lower() == split_column.lower())
+    mark = quote_mark(spark, url, properties)
+    name = f"{mark}{field.name}{mark}"
+    if isinstance(field.dataType, T.StringType):
+        digits = [f"{name} LIKE '%{d}'" for d in range(10)]
+        others = f"{name} IS NULL OR NOT ({' OR '.join(digits)})"
+        return spark.read.jdbc(url, table, predicates=[*digits, others], properties=settings)
+    ends = f"(SELECT MIN({name}) AS LOWEST, MAX({name}) AS HIGHEST FROM {table}) ENDS"
+    lowest, highest = spark.read.jdbc(url, ends, properties=settings).select(
+        F.floor(F.col("LOWEST")).cast("long"), F.ceil(F.col("HIGHEST")).cast("long")
+    ).first()
+    if lowest is None or lowest == highest:
+        return whole
+    return spark.read.jdbc(
+        url, table, column=field.name, lowerBound=lowest, upperBound=highest + 1, numPartitions=slices, properties=settings
     )
 
 
@@ -65,31 +93,33 @@ def create_or_append(
     properties: dict[str, str] | None = None,
     batch_size: int = 10_000,
 ) -> None:
-    """Append ``df`` to ``table``, creating it from the declared types when missing.
+    """Append all rows of ``df`` to ``table`` or, if the write fails, none.
 
-    Values are first put in the forms a text-typed table accepts (numbers stay
-    numbers, booleans and timestamps become text), and a hyphen in a column
-    name becomes an underscore for both the created table and the rows.
+    A missing table is created with the declared column types, and text for all
+    other columns. Booleans and timestamps become text as in
+    ``normalize_for_text_sink``, and a hyphen in a column name becomes an underscore.
     """
-    normalized = normalize_for_text_sink(df)
-    normalized = normalized.toDF(*[sink_column_name(c) for c in normalized.columns])
-    writer = (
-        normalized.write.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("batchsize", batch_size)
-        .mode("append")
-    )
-    for key, value in (properties or {}).items():
-        writer = writer.option(key, value)
-    types = column_types_option(
-        normalized, {sink_column_name(k): v for k, v in (declared_types or {}).items()}
-    )
-    if types:
-        writer = writer.option("createTableColumnTypes", types)
-    writer.save()
+    spark = df.sparkSession
+    declared = {sink_column_name(c).lower(): t for c, t in (declared_types or {}).items()}
+    rows = normalize_for_text_sink(df)
+    rows = rows.toDF(*[sink_column_name(c) for c in rows.columns])
+    rows = rows.select([F.col(c) if c.lower() in declared else F.col(c).cast("string").alias(c) for c in rows.columns])
 
+    def write(part: DataFrame, target: str, mode: str) -> None:
+        types = ", ".join(f"`{c}` {declared[c.lower()]}" for c in part.columns if c.lower() in declared)
+        writer = part.write.option("batchsize", batch_size)
+        if types:
+            writer = writer.option("createTableColumnTypes", types)
+        writer.jdbc(url, target, mode, properties)
 
-def all_text(df: DataFrame) -> DataFrame:
-    """``df`` with every column cast to text, NULL kept."""
-    return df.select([df[c].cast(T.StringType()).alias(c) for c in df.columns])
+    write(rows.limit(0), table, "ignore")
+    rows = conform_to_schema(rows, spark.read.jdbc(url, table, properties=properties).schema)
+    arriving = f"{table}_{uuid.uuid4().hex[:12]}".upper()
+    write(rows.limit(0), arriving, "error")
+    mark = quote_mark(spark, url, properties)
+    columns = ", ".join(f"{mark}{c}{mark}" for c in rows.columns)
+    try:
+        write(rows, arriving, "append")
+        execute(spark, url, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {arriving}", properties)
+    finally:
+        execute(spark, url, f"DROP TABLE {arriving}", properties)

@@ -17,6 +17,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.sources import jdbc
+
 
 def quote(part: str) -> str:
     """A name part quoted for Spark SQL."""
@@ -86,6 +88,31 @@ class Warehouse:
         if not self.exists(table):
             self._create(like.limit(0), table)
 
+    def _database(self) -> dict[str, str]:
+        """The connection properties of a JDBC catalog, ``url`` among them; none for other catalogs."""
+        prefix = f"spark.sql.catalog.{self.catalog}."
+        found = {k.removeprefix(prefix): v for k, v in self.spark.conf.getAll.items() if k.startswith(prefix)}
+        return found if "url" in found else {}
+
+    def _append_to_catalog(self, df: DataFrame, table: str) -> None:
+        """Append in one commit. Spark commits to a database task by task, so the rows
+        arrive in a table of their own first, from which the database takes them over."""
+        database = self._database()
+        if not database:
+            df.writeTo(self.name(table)).append()
+            return
+        url = database.pop("url")
+        mark = jdbc.quote_mark(self.spark, url, database)
+        arriving = f"{table}__ARRIVING_{uuid.uuid4().hex[:12].upper()}"
+        columns = ", ".join(f"{mark}{c}{mark}" for c in df.columns)
+        source, target = (f"{mark}{self.namespace}{mark}.{mark}{t}{mark}" for t in (arriving, table))
+        self._create(df.limit(0), arriving)
+        try:
+            df.writeTo(self.name(arriving)).append()
+            jdbc.execute(self.spark, url, f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}", database)
+        finally:
+            self.drop(arriving)
+
     def append(self, df: DataFrame, table: str) -> None:
         """Append ``df`` by column name, creating the table from its schema when missing.
 
@@ -101,9 +128,12 @@ class Warehouse:
                 )
             df = df.select(*target.columns)
             if self.catalog:
-                df.writeTo(self.name(table)).append()
+                self._append_to_catalog(df, table)
             else:
                 df.write.mode("append").saveAsTable(self.name(table))
+        elif self._database():
+            self._create(df.limit(0), table)
+            self._append_to_catalog(df, table)
         else:
             self._create(df, table)
 

@@ -27,10 +27,11 @@ def test_full_run_from_a_source_database(spark, sf001, scratch_dir):
     url = "jdbc:derby:memory:cli_source;create=true"
     derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     for table, name in (("hire_rows", "HIRED_EMPLOYEES"), ("dept_source", "DEPARTMENTS"), ("job_source", "JOBS")):
-        jdbc.create_or_append(spark.read.parquet(f"{sf001}/{table}.parquet"), url, name, properties=derby)
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        jdbc.create_or_append(rows.toDF(*[c.upper() for c in rows.columns]), url, name, properties=derby)
     main([
         "full-run", "--source-url", url, "--source-driver", derby["driver"],
-        "--source-tables", "HIRED_EMPLOYEES,DEPARTMENTS,JOBS",
+        "--source-tables", "HIRED_EMPLOYEES,DEPARTMENTS,JOBS", "--split-column", "id",
         "--warehouse", "cli_db_wh", "--location", os.path.join(scratch_dir, "dbwh"),
     ])
     assert spark.table("cli_db_wh.wh_hires").count() == spark.read.parquet(f"{sf001}/hire_rows.parquet").count()

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from hirelake.sources import jdbc
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -12,11 +15,8 @@ DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 def test_partitioned_read_returns_every_row_once(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     rows = spark.range(1, 1001).selectExpr("id AS ID", "CAST(id * 2 AS STRING) AS VALUE")
-    jdbc.create_or_append(rows, url, "NUMBERS", properties=DERBY)
-    back = jdbc.read_table(
-        spark, url, "NUMBERS", properties=DERBY, partition_column="ID",
-        lower_bound=1, upper_bound=1000, num_partitions=4,
-    )
+    jdbc.create_or_append(rows, url, "NUMBERS", {"ID": "BIGINT"}, properties=DERBY)
+    back = jdbc.read_table(spark, url, "NUMBERS", properties=DERBY, split_column="id", slices=4)
     assert back.rdd.getNumPartitions() == 4
     got = sorted((r.ID, r.VALUE) for r in back.collect())
     assert got == [(i, str(2 * i)) for i in range(1, 1001)]
@@ -30,3 +30,32 @@ def test_hyphenated_columns_become_underscores(spark):
     back = jdbc.read_table(spark, url, "PEOPLE", properties=DERBY)
     assert back.columns == ["first_name", "note"]
     assert [tuple(r) for r in back.collect()] == [("a", None), ("a", None)]
+
+
+def test_split_by_text_returns_every_row_once(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    keys = [None, "", "x", "7.", *map(str, range(50)), "7"]
+    rows = spark.createDataFrame([(k,) for k in keys], "ID string")
+    jdbc.create_or_append(rows, url, "KEYS", properties=DERBY)
+    back = jdbc.read_table(spark, url, "KEYS", properties=DERBY, split_column="ID")
+    assert back.rdd.getNumPartitions() == 11
+    assert sorted((r.ID for r in back.collect()), key=repr) == sorted(keys, key=repr)
+
+
+def test_undeclared_columns_are_text(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    df = spark.createDataFrame([(1, 2, True)], "a int, b int, c boolean")
+    jdbc.create_or_append(df, url, "MIXED", {"a": "INTEGER"}, properties=DERBY)
+    back = jdbc.read_table(spark, url, "MIXED", properties=DERBY)
+    assert [t for _, t in back.dtypes] == ["int", "string", "string"]
+    assert [tuple(r) for r in back.collect()] == [(1, "2", "True")]
+
+
+def test_a_failed_write_leaves_no_rows(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    good = spark.range(100).select(F.col("id").cast("string").alias("ID"))
+    jdbc.create_or_append(good, url, "ROWS_KEPT", properties=DERBY)
+    broken = good.repartition(4).select(F.when(F.col("ID") == "77", F.raise_error(F.lit("stop"))).otherwise(F.col("ID")).alias("ID"))
+    with pytest.raises(Exception, match="stop"):
+        jdbc.create_or_append(broken, url, "ROWS_KEPT", properties=DERBY)
+    assert jdbc.read_table(spark, url, "ROWS_KEPT", properties=DERBY).count() == 100
