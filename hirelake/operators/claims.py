@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -126,31 +127,127 @@ class BatchClaims(_Claims):
         os.unlink(os.path.join(self.folder, f"{first:020d}.claim"))
 
 
+class FileLocks:
+    """Named locks as files of a shared folder; a file's modification time is its last sign of life."""
+
+    def __init__(self, folder: str):
+        self.folder = local_path(folder)
+        os.makedirs(self.folder, exist_ok=True)
+
+    def _path(self, name: str) -> str:
+        return os.path.join(self.folder, f"{name}.lock")
+
+    def create(self, name: str, holder: str) -> bool:
+        draft = os.path.join(self.folder, f".{uuid.uuid4().hex}.tmp")
+        with open(draft, "w") as f:
+            f.write(holder)
+        try:
+            os.link(draft, self._path(name))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(draft)
+
+    def state(self, name: str) -> tuple[str, float] | None:
+        try:
+            with open(self._path(name)) as f:
+                return f.read(), os.fstat(f.fileno()).st_mtime
+        except FileNotFoundError:
+            return None
+
+    def renew(self, name: str) -> None:
+        os.utime(self._path(name))
+
+    def drop(self, name: str) -> None:
+        os.unlink(self._path(name))
+
+
+class CatalogLocks:
+    """The same locks as empty marker tables in a warehouse namespace."""
+
+    def __init__(self, warehouse):
+        self.warehouse = warehouse
+
+    def _table(self, name: str) -> str:
+        return self.warehouse.name(f"_lock_{name}")
+
+    def create(self, name: str, holder: str) -> bool:
+        more = f" TBLPROPERTIES ('holder' = '{holder}', 'renewed' = '{time.time()}')"
+        return _create_marker(self.warehouse.spark, self._table(name), more)
+
+    def state(self, name: str) -> tuple[str, float] | None:
+        try:
+            kept = dict(self.warehouse.spark.sql(f"SHOW TBLPROPERTIES {self._table(name)}").collect())
+        except AnalysisException as error:
+            if not _about(error, "NOT_FOUND"):
+                raise
+            return None
+        return kept["holder"], float(kept["renewed"])
+
+    def renew(self, name: str) -> None:
+        self.warehouse.spark.sql(f"ALTER TABLE {self._table(name)} SET TBLPROPERTIES ('renewed' = '{time.time()}')")
+
+    def drop(self, name: str) -> None:
+        self.warehouse.spark.sql(f"DROP TABLE IF EXISTS {self._table(name)}")
+
+
+def _end_expired(locks: FileLocks | CatalogLocks, name: str, holder: str, expiry_seconds: float) -> bool:
+    """Drop the lock of a holder that shows no life; whether this call did so.
+
+    A second lock lets only one load do it.
+    """
+    ending = f"{name}_ended_{holder}"
+    if not locks.create(ending, holder):
+        return False
+    try:
+        now = locks.state(name)
+        expired = now is not None and now[0] == holder and time.time() - now[1] > expiry_seconds
+        if expired:
+            locks.drop(name)
+        return expired
+    finally:
+        locks.drop(ending)
+
+
 @contextmanager
-def exclusive(folder: str, name: str, wait_seconds: float = 3600.0):
-    """Hold an exclusive lock named ``name`` in ``folder`` for the duration of a block.
+def exclusive(
+    locks: FileLocks | CatalogLocks, name: str, wait_seconds: float = 3600.0, expiry_seconds: float = 600.0
+):
+    """Hold an exclusive lock named ``name`` for the duration of a block.
 
     File-based tables share one temporary output folder per table, so two
     appends to the same table must not commit at the same time; loads hold
     this lock only around their append, while their numbering runs in parallel.
+
+    The holder renews its lock all the time. If it died, others take over after
+    ``expiry_seconds``, which must be well above the difference between clocks.
     """
-    path = os.path.join(local_path(folder), f"{name}.lock")
-    os.makedirs(os.path.dirname(path), exist_ok=True)
+    holder = uuid.uuid4().hex
     deadline = time.monotonic() + wait_seconds
-    while True:
-        try:
-            fd = os.open(path, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-            break
-        except FileExistsError:
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"lock {path} is held") from None
-            time.sleep(0.1)
+    while not locks.create(name, holder):
+        other = locks.state(name)
+        if other and time.time() - other[1] > expiry_seconds and _end_expired(locks, name, other[0], expiry_seconds):
+            continue
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"lock {name} is held")
+        time.sleep(0.1)
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(expiry_seconds / 10):
+            locks.renew(name)
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
-        os.write(fd, f"{os.getpid()} {time.time()}".encode())
-        os.close(fd)
         yield
     finally:
-        os.unlink(path)
+        done.set()
+        renewal.join()
+        now = locks.state(name)
+        if now and now[0] == holder:
+            locks.drop(name)
 
 
 class CatalogClaims(_Claims):
@@ -190,21 +287,3 @@ class CatalogClaims(_Claims):
 
     def _drop(self, first: int) -> None:
         self.warehouse.spark.sql(f"DROP TABLE IF EXISTS {self.warehouse.name(f'{self.prefix}{first:020d}')}")
-
-
-@contextmanager
-def catalog_exclusive(warehouse, name: str, wait_seconds: float = 3600.0):
-    """``exclusive`` with a marker table in the warehouse namespace as the lock."""
-    spark = warehouse.spark
-    lock = warehouse.name(f"_lock_{name}")
-    deadline = time.monotonic() + wait_seconds
-    while True:
-        if _create_marker(spark, lock):
-            break
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"lock {lock} is held")
-        time.sleep(0.1)
-    try:
-        yield
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {lock}")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from hirelake.functions.schema import to_warehouse_types
 from hirelake.operators import cleaning
 from hirelake.operators.batching import ChunkPlan, max_batch_id
-from hirelake.operators.claims import BatchClaims, CatalogClaims, catalog_exclusive, exclusive
+from hirelake.operators.claims import BatchClaims, CatalogClaims, CatalogLocks, FileLocks, exclusive
 from hirelake.operators.upsert import upsert_rows
 from hirelake.plans import reports
 from hirelake.session import checkpoint_dir
@@ -103,8 +103,8 @@ def _claims(warehouse: Warehouse, table: str):
 
 def _append_lock(warehouse: Warehouse, table: str):
     if _uses_folder(warehouse):
-        return exclusive(_claims_folder(warehouse, table), "append")
-    return catalog_exclusive(warehouse, f"append_{table}")
+        return exclusive(FileLocks(_claims_folder(warehouse, table)), "append")
+    return exclusive(CatalogLocks(warehouse), f"append_{table}")
 
 
 def append_fact(warehouse: Warehouse, rows: DataFrame, table: str = FACT) -> None:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.functions.keys import department_key
+from hirelake.operators import claims
 from hirelake.plans import loads
 from hirelake.sources.landed_files import split_fields
 from hirelake.sources.warehouse import Warehouse
@@ -222,3 +223,17 @@ def test_leftovers_of_a_stopped_replacement_can_be_dropped(spark, warehouse, mon
         if table.name != "t":
             warehouse.drop(table.name)
     assert warehouse.read("t").count() == 5
+
+
+@pytest.mark.parametrize("kind", ["files", "catalog"])
+def test_the_lock_of_a_dead_load_expires(spark, warehouse, scratch_dir, kind):
+    locks = claims.FileLocks(scratch_dir) if kind == "files" else claims.CatalogLocks(warehouse)
+    assert locks.create("append", "dead")
+    with pytest.raises(TimeoutError), claims.exclusive(locks, "append", wait_seconds=0):
+        pass
+    time.sleep(2)
+    with claims.exclusive(locks, "append", wait_seconds=0, expiry_seconds=1.5):
+        time.sleep(2)
+        holder, renewed = locks.state("append")
+        assert holder != "dead" and time.time() - renewed < 1.5
+    assert locks.state("append") is None
