@@ -29,28 +29,33 @@ def train(
     label_col: str = "toxic",
     per_class: int = 2000,
     class_bytes: int = 5 << 20,
+    text_bytes: int = 1 << 20,
 ) -> SpanTagger:
     """Fit a tagger to a sample of the documents that ``labels`` names.
 
     The sample has at most ``per_class`` documents of each label, 1 and 0, in the
     order of a hash of the id, and of these as many as fit into ``class_bytes``. It is
-    chosen by ids alone, so texts are scanned once and never shuffled, and only the
-    sample reaches the driver. Rows without a text or label are left out.
+    chosen by ids and sizes, so texts are never shuffled, and only the sample reaches
+    the driver. Rows without a text or label are left out, and so are texts of more
+    than ``text_bytes``, so that a few long ones cannot fill the sample. If there are
+    labels of both kinds but no text for one of them, training fails.
     """
-    ranked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("place"))
-    first = [ranked.where(F.col("label") == label).orderBy("place", "id").limit(per_class) for label in (1, 0)]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("text IS NOT NULL")
-    sample = stored(texts.join(F.broadcast(first[0].unionByName(first[1])), "id"), "labelled-sample").withColumn("size", F.length("text"))
+    named = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("place"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).withColumn("size", F.length("text"))
+    texts = texts.where(F.col("size") <= text_bytes)
+    sizes = stored(texts.select("id", "size").join(named, "id"), "labelled-sizes")
     chosen: list[bytes] = []
     toxic: list[bool] = []
     for label in (1, 0):
-        own = sample.where(F.col("label") == label)
-        rows = own.select("place", "size").orderBy("place", "size").limit(per_class).collect()
+        rows = sizes.where(F.col("label") == label).orderBy("place", "id", "size").limit(per_class).select("id", "size").collect()
         most = int(np.searchsorted(np.cumsum([r["size"] for r in rows]), class_bytes, side="right"))
         if most:
-            found = own.where(F.col("place") <= rows[most - 1]["place"]).select("text").limit(most).collect()
+            first = docs.sparkSession.createDataFrame(list(dict.fromkeys(rows[:most])), sizes.select("id", "size").schema)
+            found = texts.join(F.broadcast(first), ["id", "size"]).select("text").limit(most).collect()
             chosen += sorted(bytes(r["text"]) for r in found)
             toxic += [bool(label)] * len(found)
+    if len(set(toxic)) < 2 and named.where("label IN (0, 1)").select("label").distinct().count() == 2 and not docs.isEmpty():
+        raise ValueError(f"labels of both kinds, but not a text of up to {text_bytes} bytes for each in a sample of {class_bytes} bytes")
     return fit(chosen, toxic)
 
 

@@ -139,6 +139,19 @@ def test_toxicity_of_unseen_documents(spark):
     assert np.mean([s >= 0.7 for s in clean]) < 0.01
 
 
+def test_long_texts_do_not_end_the_training_sample(spark):
+    # Made up: an insult that occurs in toxic texts only, and toxic texts longer than the whole sample.
+    rows = [(i, "you are a fool . and more" if i % 2 else "you are a friend . and more") for i in range(80)]
+    long = [(i, "you are a fool . " * 1000) for i in range(101, 141)]
+    docs = spark.createDataFrame(rows + long, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    tagger = toxicity.train(docs, labels, per_class=40, class_bytes=5000, text_bytes=1000)
+    assert [m.max() >= 0.7 for m in tagger.marginals([rows[0][1].encode(), rows[1][1].encode()])] == [False, True]
+    with pytest.raises(ValueError, match="both kinds"):
+        toxicity.train(docs.where("doc_id % 2 = 0 OR doc_id > 100"), labels, text_bytes=1000)
+    assert toxicity.train(docs.limit(0), labels).marginals([b"a"])[0].tolist() == pytest.approx([0])
+
+
 def test_toxicity_of_odd_documents(odd_docs, no_docs):
     # Made up: an insult that occurs in toxic texts only.
     texts = [b"you are a fool . and more" if i % 2 else b"you are a friend . and more" for i in range(80)]
