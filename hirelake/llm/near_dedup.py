@@ -170,14 +170,16 @@ def find_near_copies(
     ``component_id`` (the smallest id reached over links) and ``kept``. Two
     documents are linked if their sets have ``percent`` hundredths of their union
     in common. A null text or one without words has no links. Rows that repeat an
-    id count as one node with the links of all of them. Ids must be integers;
-    other columns are ignored, and an empty table gives no rows.
+    id count as one node with the links of all of them. A row without an id is in
+    the group of the rows with an equal set, and alone if none of them has an id.
+    Ids must be integers; other columns are ignored, and an empty table gives no rows.
     """
     texts = for_python(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     schema = "id long, n_shingles long, set_digest binary, bands array<long>"
     signed = stored(texts.mapInArrow(_signatures(words, bands_for(percent)), schema), "signatures")
     classes = (
-        signed.where("n_shingles > 0").groupBy("set_digest").agg(F.min(F.struct("id", "bands")).alias("first"))
+        signed.where("n_shingles > 0").groupBy("set_digest")
+        .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "bands"))).alias("first"))
         .select("set_digest", "first.id", "first.bands")
     )
     classes = stored(classes, "distinct-sets")

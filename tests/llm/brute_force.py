@@ -35,7 +35,7 @@ def shingle_sets(docs, words=5):
 
 
 def near(docs, percent=85):
-    """Rows of (id, set size, component) by comparing all pairs."""
+    """Rows of (id, set size, component) by comparing all pairs; a null id never names a component that has others."""
     sets = shingle_sets(docs)
     root = list(range(len(docs)))
 
@@ -54,8 +54,9 @@ def near(docs, percent=85):
                 root[top(i)] = top(j)
     least = {}
     for i, (d, _) in enumerate(docs):
-        least[top(i)] = min(d, least.get(top(i), d))
-    return sorted((d, len(sets[i]), least[top(i)]) for i, (d, _) in enumerate(docs))
+        if d is not None:
+            least[top(i)] = min(d, least.get(top(i), d))
+    return sorted(((d, len(sets[i]), least.get(top(i))) for i, (d, _) in enumerate(docs)), key=repr)
 
 
 def benchmark(docs, items, window=13):

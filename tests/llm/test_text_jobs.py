@@ -51,7 +51,7 @@ def test_exact_copies(docs):
 def _check_near(docs, **options):
     found = near_dedup.find_near_copies(docs, **options).collect()
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force.near(pairs(docs), options.get("percent", 85))
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=repr) == brute_force.near(pairs(docs), options.get("percent", 85))
 
 
 def test_near_copies(docs):
@@ -63,6 +63,10 @@ def test_near_copies_of_one_text(copied_docs, options):
     _check_near(copied_docs, **options)
 
 
+def test_near_copies_without_an_id(copied_docs):
+    _check_near(copied_docs.unionByName(copied_docs.where("doc_id % 3 = 0").selectExpr("cast(null AS long) AS doc_id", "text")))
+
+
 def _check_repeats(docs, **options):
     left = repeated_passages.remove_repeats(docs, **options)
     removed = F.aggregate("removed", F.lit(0), lambda n, s: n + s["end"] - s["start"])
