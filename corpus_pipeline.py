@@ -6,7 +6,7 @@ before it kept, and returns those that it keeps. The last returns token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import byte_bpe, decontamination, exact_dedup, near_dedup, queries, toxicity
@@ -14,31 +14,54 @@ from hirelake.llm.storage import stored
 from hirelake.sources.extracts import read_extract
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``rejected``, in the columns of ``docs``."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), F.col("doc_id") == F.col("_rejected"), "left_anti")
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, as ids can be missing or repeated.
+
+    The rows are written with their numbers, since a second scan could number them anew.
+    """
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _place() -> Column:
+    """The order in which rows of one text stay: smallest id first, rows without an id last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered ``rows`` that are not in ``rejected``, without their numbers."""
+    return rows.join(rejected.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a tagger fitted to ``labels`` does not reject."""
-    scored = toxicity.score(docs, queries.train_on_labels(spark, folder))
-    return _without(docs, scored.where("predicted = 1"))
+    rows = _numbered(docs)
+    return _without(rows, toxicity.score(rows, queries.train_on_labels(spark, folder), id_col=ROW).where("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text, that with the smallest id."""
-    return _without(docs, exact_dedup.find_copies(docs).where("NOT kept"))
+    """One row of each text, that with the smallest id."""
+    rows = _numbered(docs)
+    found = exact_dedup.find_copies(rows.select(_place().alias("place"), "text"), id_col="place")
+    return _without(rows, found.where("NOT kept").select(f"place.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: at least 0.8 alike in runs of five words."""
-    return _without(docs, near_dedup.find_near_copies(docs, percent=80).where("NOT kept"))
+    """One row of each group of near copies, that with the smallest id: at least 0.8 alike in runs of five words."""
+    rows = _numbered(docs)
+    found = near_dedup.find_near_copies(rows, id_col=ROW, percent=80).select(ROW, "component_id")
+    groups = stored(rows.select("doc_id", ROW).join(found, ROW), "near-copies")
+    first = groups.groupBy("component_id").agg(F.min(_place()).alias("first")).select(f"first.{ROW}")
+    return _without(rows, groups.join(first, ROW, "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which benchmark items make up less than a twentieth."""
-    found = decontamination.find_benchmark_text(docs, read_extract(spark, folder, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    rows = _numbered(docs)
+    found = decontamination.find_benchmark_text(rows, read_extract(spark, folder, "benchmark"), id_col=ROW)
+    return _without(rows, found.where("contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+import pytest
 
 from hirelake.llm import queries
 
@@ -23,3 +24,35 @@ def test_every_clean_document_is_encoded(spark, sf001):
     first = {r.doc_id for r in queries.exact_copies(spark, sf001).where("kept").collect()}
     assert ids and not ids & toxic
     assert len(ids) > 0.8 * len(first - toxic)
+
+
+@pytest.fixture(scope="module")
+def sorted_out(spark, sf001):
+    """A text that each filter rejects, by the name of the filter."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    toxic = queries.toxicity_scores(spark, sf001).where("predicted = 1").join(docs, "doc_id").first().text
+    return {"drop_toxic": toxic, "drop_contaminated": spark.read.parquet(f"{sf001}/benchmark.parquet").first().text}
+
+
+def _kept(spark, folder, stage, rows):
+    left = getattr(corpus_pipeline, stage)(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder)
+    return sorted(map(tuple, left.collect()), key=repr)
+
+
+@pytest.mark.parametrize("stage", ["drop_toxic", "drop_contaminated"])
+def test_filters_decide_by_row(spark, sf001, sorted_out, stage):
+    bad = sorted_out[stage]
+    assert _kept(spark, sf001, stage, [(None, bad), (1, bad), (1, "one"), (None, "two")]) == [(1, "one"), (None, "two")]
+
+
+@pytest.mark.parametrize("stage", ["drop_copies", "drop_near_copies"])
+def test_one_row_of_each_text_stays(spark, sf001, stage):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc")
+    rows = [(None, a), (9, a), (7, a), (7, a), (7, b), (None, c), (None, c)]
+    assert _kept(spark, sf001, stage, rows) == sorted([(7, a), (7, b), (None, c)], key=repr)
+
+
+def test_near_copies_without_ids_leave_one_row(spark, sf001):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(None, " ".join(words[i:])) for i in range(3)]
+    assert len(_kept(spark, sf001, "drop_near_copies", rows)) == 1
