@@ -30,8 +30,8 @@ _FIELD = r',("(?:[^"]|"")*+(?:"[^,]*|\z)|[^,]*)'
 _QUOTED = r'(?s)^"((?:[^"]|"")*+)"?(.*)\z'
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files in a landing folder as line rows (file_name, landed_at, line_no, line).
+def read_landed_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """CSV files in a landing folder, or those at the given paths, as line rows (file_name, landed_at, line_no, line).
 
     Files are read as text split on ``\n`` only (a ``\r`` before it stays in
     the line, as in the raw file), in the usual splittable blocks, so a large
@@ -60,22 +60,6 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_name", "landed_at", line_no.cast("long").alias("line_no"), "line")
 
 
-def split_whole_files(files: DataFrame) -> DataFrame:
-    """Whole-file text rows (batch or streaming) as line rows of the landed-file form."""
-    files = files.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value"),
-    )
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
-    )
-    lines = files.select("file_name", "landed_at", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return lines.select(
-        "file_name", "landed_at", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
-    )
-
-
 def line_text(line: Column, line_no: Column) -> Column:
     """The line without a trailing carriage return and, on line 1, a byte-order mark."""
     text = F.regexp_replace(line, "\r\\z", "")

@@ -9,6 +9,7 @@ import uuid
 
 import pytest
 from compare import assert_same_rows
+from pyspark.sql import functions as F
 
 from hirelake import jobs
 from hirelake.plans.audits_sql import AUDIT_ORACLES
@@ -183,6 +184,41 @@ def test_stream_ingest_of_csv_files(spark, scratch_dir):
     assert [(r.line_no, r.reason) for r in wh.read(hire_files.QUARANTINE).collect()] == [(3, "department_key")]
 
 
+def test_streams_spread_a_large_csv_file_over_tasks(spark, scratch_dir):
+    namespace = f"c_{uuid.uuid4().hex[:10]}"
+    wh = Warehouse.create(spark, namespace, location=os.path.join(scratch_dir, namespace))
+    landing = os.path.join(scratch_dir, "landing-large")
+    os.makedirs(landing)
+    # Made-up hire lines, enough to span many read blocks of 4 KB.
+    lines = [HEADER] + [f"{i},Name {i},2021-01-05T08:00:00Z,1,2" for i in range(1, 1001)]
+    with open(os.path.join(landing, "hires [1] {a}.csv"), "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    parts = []
+
+    class Counting(hire_files.IngestBatch):
+        def __call__(self, lines, epoch):
+            parts.append(lines.select(F.spark_partition_id()).distinct().count())
+            super().__call__(lines, epoch)
+
+    deps = spark.createDataFrame([(1, "Ops")], "id long, department string")
+    jobs = spark.createDataFrame([(2, "Cook")], "id long, job string")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        loads = hire_files.ingest(spark, landing, wh, os.path.join(scratch_dir, "ck-1"), writer=Counting(wh), file_format="csv")
+        loads.processAllAvailable()
+        loads.stop()
+        report = hire_files.hires_by_quarter(spark, landing, deps, jobs, wh, os.path.join(scratch_dir, "ck-2"), file_format="csv")
+        report.processAllAvailable()
+        report.stop()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert parts[0] > 1
+    assert sorted(r.line_no for r in wh.read(hire_files.STREAM_FACT).collect()) == list(range(2, 1002))
+    assert wh.read(hire_files.QUARANTINE).count() == 0
+    assert [tuple(r) for r in wh.read(hire_files.REPORT).collect()] == [(2021, "Ops", "Cook", 1000, 0, 0, 0)]
+
+
 def test_read_landed_files_numbers_lines_across_blocks(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landing-big")
     os.makedirs(folder)
