@@ -1,7 +1,8 @@
 """From raw documents to token ids: toxicity, copies, near copies, benchmark items, encoding.
 
 Each stage takes ``(spark, docs, folder)``, works on all documents that the stage
-before it kept, and returns those that it keeps. The last returns token ids.
+before it kept, and returns those that it keeps. The last returns token ids and
+the texts decoded from them.
 """
 
 from __future__ import annotations
@@ -65,8 +66,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The id and token ids of each document."""
-    return byte_bpe.encode(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    """The id and token ids of each document, and the text that these stand for as ``decoded``."""
+    ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
+    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
 
 
 STAGES = [

@@ -18,7 +18,9 @@ def test_stages_keep_the_columns(spark, sf001):
 
 def test_every_clean_document_is_encoded(spark, sf001):
     tokens = corpus_pipeline.run(spark, sf001)
-    assert tokens.columns == ["doc_id", "token_ids"]
+    assert tokens.columns == ["doc_id", "token_ids", "decoded"]
+    texts = spark.read.parquet(f"{sf001}/documents.parquet")
+    assert tokens.join(texts, "doc_id").where("decoded != cast(text AS binary)").count() == 0
     ids = {r.doc_id for r in tokens.select("doc_id").collect()}
     toxic = {r.doc_id for r in queries.toxicity_scores(spark, sf001).where("predicted = 1").collect()}
     first = {r.doc_id for r in queries.exact_copies(spark, sf001).where("kept").collect()}
