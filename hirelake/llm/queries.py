@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import byte_bpe, decontamination, exact_dedup, near_dedup, packed_tokens, repeated_passages, resharding, toxicity, warc
+from hirelake.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    filter_audit,
+    importance_resampling,
+    near_dedup,
+    packed_tokens,
+    repeated_passages,
+    resharding,
+    source_mix,
+    toxicity,
+    warc,
+)
 from hirelake.llm.storage import new_folder
 from hirelake.sources.extracts import read_extract
 
@@ -106,3 +119,19 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
     )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those that read like the benchmark items."""
+    return importance_resampling.draw_like(read_extract(spark, folder, "documents"), read_extract(spark, folder, "benchmark"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes per language, in all orders of the filters."""
+    failures = filter_audit.count_failures(read_extract(spark, folder, "documents"), read_extract(spark, folder, "labels"))
+    return filter_audit.audit_orders(failures)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of all sources by weight takes from each document."""
+    return source_mix.mix_sources(read_extract(spark, folder, "documents"))
