@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges, "links")
     seen = None
     while True:
-        edges = stored(_stars(_stars(edges, large=True), large=False), "links")
+        edges = stored(_stars(_stars(edges, large=True), large=False), "links", instead_of=edges)
         state = edges.agg(
             F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.count_distinct("u")
         ).first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,8 +44,8 @@ def _scan(automaton):
     return run
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the spans of all passes and give them as byte offsets of the text."""
+def _merge(batches: Iterator[pa.RecordBatch], with_text: bool = False) -> Iterator[pa.RecordBatch]:
+    """Join the spans of all passes and give them as byte offsets, with the rest of the text if wanted."""
     for batch in batches:
         hits, places = [], []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("word_spans").to_pylist(), strict=True):
@@ -58,10 +59,13 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = [m.span() for m in _WORD.finditer(text.translate(_FOLDED))] if runs else []
             places.append([{"start": words[a][0], "end": words[b - 1][1]} for a, b in runs])
         span = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("n_words"), pa.array(hits, pa.int64()), batch.column("items"), pa.array(places, span)],
-            ["id", "n_words", "n_hit", "items", "spans"],
-        )
+        found = [batch.column("id"), batch.column("n_words"), pa.array(hits, pa.int64()), batch.column("items"), pa.array(places, span)]
+        names = ["id", "n_words", "n_hit", "items", "spans"]
+        if with_text:
+            texts = batch.column("text").to_pylist()
+            found.append(pa.array([without_spans(t, s).decode(errors="replace") for t, s in zip(texts, places, strict=True)], pa.string()))
+            names.append("cleaned")
+        yield pa.RecordBatch.from_arrays(found, names)
 
 
 def find_benchmark_text(
@@ -74,6 +78,7 @@ def find_benchmark_text(
     window: int = 13,
     least_share: float = 0.05,
     index_bytes: int = 1 << 20,
+    with_text: bool = False,
 ) -> DataFrame:
     """One row per document with the benchmark items found in it.
 
@@ -81,7 +86,8 @@ def find_benchmark_text(
     ``window`` consecutive item words, or of a whole shorter item), ``items``
     (sorted ids as text), ``spans`` (byte offsets of the runs of such words) and
     ``contaminated``: whether there are hits and they make up ``least_share`` of
-    the words. Null texts have no words; items without words match nothing.
+    the words. ``with_text`` adds ``cleaned``, the text without these runs, '' for a
+    null one. Null texts have no words; items without words match nothing.
     Repeated documents and items do no harm, other columns are ignored, and an
     empty table of documents gives no rows.
 
@@ -104,7 +110,8 @@ def find_benchmark_text(
         state = state.select("id", "text", "word_spans", "items").mapInArrow(_scan(automaton), schema)
         if i + 1 < passes:
             state = stored(state, "benchmark-pass")
-    found = state.mapInArrow(_merge, f"id {id_type}, n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>")
+    schema = f"id {id_type}, n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>"
+    found = state.mapInArrow(partial(_merge, with_text=with_text), schema + (", cleaned string" if with_text else ""))
     share = F.col("n_hit") >= F.col("n_words") * F.lit(least_share).cast("decimal(9,6)")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & share).withColumnRenamed("id", id_col)
 

@@ -186,7 +186,8 @@ def find_near_copies(
     buckets = classes.select("id", F.explode("bands").alias("band"))
     hubs = buckets.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     candidates = connected_components(buckets.join(hubs, "band").select(F.col("id").alias("u"), F.col("hub").alias("v")))
-    members = candidates.select(F.col("node").alias("id"), "component")
+    # As a table of known size, Spark can broadcast the ids of the candidates and so shuffle only their texts.
+    members = stored(candidates.select(F.col("node").alias("id"), "component"), "candidate-ids")
     links = _confirmed(texts, members, percent, words, block_bytes, block_rows)
     joined = connected_components(links).withColumnRenamed("node", "id")
     grouped = stored(classes.select("set_digest", "id").join(joined, "id", "left"), "groups").select(

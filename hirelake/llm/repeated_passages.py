@@ -183,32 +183,31 @@ def remove_repeats(
         ),
         "segments",
     )
-    shared = listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     place = F.xxhash64("k1", "k2", "start")
-    listed = stored(listed.join(shared, "anchor", "left_semi").withColumn("place", place), "shared-segments")
-    kinds = listed.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), F.min("place").alias("first"))
-    kinds = stored(kinds, "segment-kinds")
-    variants = kinds.groupBy("anchor").agg(F.count("*").alias("variants"))
-    listed = stored(listed.join(kinds.join(variants, "anchor"), ["anchor", "segment"]), "marked-segments")
-
-    wanted = listed.where("variants > 1 and place = first").groupBy("k1", "k2").agg(
-        F.collect_list(F.struct("anchor", "start", "end", "variants")).alias("wanted")
+    kinds = stored(listed.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), F.min(place).alias("first")), "segment-kinds")
+    variants = kinds.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("copies").alias("n")).where("n > 1").drop("n")
+    listed = stored(listed.join(kinds.join(variants, "anchor"), ["anchor", "segment"]), "shared-segments", instead_of=listed)
+
+    # Equal rows have one name, so a set names each of their segments once.
+    wanted = listed.where((F.col("variants") > 1) & (place == F.col("first"))).groupBy("k1", "k2").agg(
+        F.collect_set(F.struct("anchor", "start", "end", "variants")).alias("wanted")
     )
     few, many = F.filter("wanted", lambda w: w["variants"] <= most_segments), F.filter("wanted", lambda w: w["variants"] > most_segments)
     cut = texts.select("k1", "k2", "text").join(wanted, ["k1", "k2"])
     schema = "anchor long, k1 long, k2 int, start int, content binary"
     span = "k1 long, k2 int, start int, end int"
+    owner = ["anchor", "k1", "k2", "start"]
     indexed = (
-        cut.withColumn("wanted", few).mapInArrow(_cut_segments, schema)
+        cut.withColumn("wanted", few).mapInArrow(_cut_segments, schema).groupBy(*owner).agg(F.first("content").alias("content"))
         .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_index_segments(length, index_bytes), span)
     )
     strings = cut.withColumn("wanted", many).where(F.size("wanted") > 0).mapInArrow(_cut_segments, schema)
-    strings = strings.mapInArrow(_hash_strings(length), span + ", hash long")
+    strings = strings.groupBy(*owner).agg(F.first("content").alias("content")).mapInArrow(_hash_strings(length), span + ", hash long")
     again = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     counted = strings.join(again, "hash", "left_semi").drop("hash")
 
     spans = listed.where("copies > 1").select("k1", "k2", "start", "end").unionByName(indexed).unionByName(counted)
-    spans = stored(spans.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    spans = stored(spans.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans", instead_of=listed)
     result = texts.join(spans, ["k1", "k2"], "left").select("id", "text", "spans").mapInArrow(
         _remove, f"id {docs.schema[id_col].dataType.simpleString()}, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
     )

@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that ``stored`` made, by the DataFrame that reads them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor reaches.
@@ -30,15 +34,21 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back.
 
     Later plans start from the files, so that a lost executor costs no
-    recomputation of what came before.
+    recomputation of what came before. ``instead_of`` is an earlier result of this
+    function that nothing reads any more once ``df`` is written; it is deleted.
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[result] = path
+    if instead_of is not None:
+        store, root = open_store(_written.pop(instead_of))
+        store.delete_dir(root)
+    return result
 
 
 def for_python(df: DataFrame, rows: int = 1000) -> DataFrame:

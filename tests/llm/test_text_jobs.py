@@ -83,6 +83,12 @@ def test_repeated_passages_of_edited_copies(copied_docs, options):
     _check_repeats(copied_docs, **options)
 
 
+def test_repeated_passages_of_equal_rows(copied_docs):
+    # Made up: many equal rows, without ids, of which other texts are variants.
+    rows = copied_docs.where("doc_id < 3").selectExpr("cast(null AS long) AS doc_id", "text", "explode(sequence(1, 300)) AS copy")
+    _check_repeats(copied_docs.unionByName(rows.drop("copy")))
+
+
 def test_run_index_finds_every_repeat():
     rng = random.Random(3)
     parts = [bytes(rng.choice(b"ab\0") for _ in range(rng.randrange(1, 60))) for _ in range(80)]
