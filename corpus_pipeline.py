@@ -18,6 +18,15 @@ from hirelake.sources.extracts import read_extract
 ROW = "_row"
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``text`` and one column with the whole row, so that what decides on a text returns the row too."""
+    return docs.select(F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)]).alias(ROW), "text")
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col(f"{ROW}.c{i}").alias(c) for i, c in enumerate(columns)])
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number of its own for each row, as ids can be missing or repeated.
 
@@ -32,14 +41,17 @@ def _place() -> Column:
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The numbered ``rows`` that are not in ``rejected``, without their numbers."""
-    return rows.join(rejected.select(ROW), ROW, "left_anti").drop(ROW)
+    """The numbered ``rows`` that are not in ``rejected``, without their numbers.
+
+    Spark can broadcast the rejected numbers, a table of known size, if they are few.
+    """
+    return rows.join(stored(rejected.select(ROW), "rejected"), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a tagger fitted to ``labels`` does not reject."""
-    rows = _numbered(docs)
-    return _without(rows, toxicity.score(rows, queries.train_on_labels(spark, folder), id_col=ROW).where("predicted = 1"))
+    scored = toxicity.score(_packed(docs), queries.train_on_labels(spark, folder), id_col=ROW)
+    return _unpacked(scored.where("predicted = 0"), docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,11 +70,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return _without(rows, groups.join(first, ROW, "left_anti"))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which benchmark items make up less than a twentieth."""
-    rows = _numbered(docs)
-    found = decontamination.find_benchmark_text(rows, read_extract(spark, folder, "benchmark"), id_col=ROW)
-    return _without(rows, found.where("contaminated"))
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents of which benchmark items make up less than a twentieth, without these items."""
+    found = decontamination.find_benchmark_text(_packed(docs), read_extract(spark, folder, "benchmark"), id_col=ROW, with_text=True)
+    text = f"c{docs.columns.index('text')}"
+    cleaned = F.when(F.col("n_hit") > 0, F.col("cleaned")).otherwise(F.col(f"{ROW}.{text}"))
+    return _unpacked(found.where("NOT contaminated").withColumn(ROW, F.col(ROW).withField(text, cleaned)), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -75,7 +88,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("exact dedup", drop_copies),
     ("near dedup", drop_near_copies),
-    ("decontamination", drop_contaminated),
+    ("decontamination", drop_benchmark_text),
     ("encoding", encode),
 ]
 
