@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -107,11 +106,12 @@ def find_benchmark_text(
     for i in range(passes):
         share = items.where(F.pmod(F.xxhash64("name", "words"), F.lit(passes)) == i)
         automaton = context.broadcast(WordAutomaton(((r["name"], item_words(r["words"])) for r in share.toLocalIterator()), window))
-        state = state.select("id", "text", "word_spans", "items").mapInArrow(_scan(automaton), schema)
+        state = state.select("id", "text", "word_spans", "items")
         if i + 1 < passes:
-            state = stored(state, "benchmark-pass")
+            state = stored(state.mapInArrow(_scan(automaton), schema), "benchmark-pass")
     schema = f"id {id_type}, n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>"
-    found = state.mapInArrow(partial(_merge, with_text=with_text), schema + (", cleaned string" if with_text else ""))
+    scan = _scan(automaton)
+    found = state.mapInArrow(lambda batches: _merge(scan(batches), with_text), schema + (", cleaned string" if with_text else ""))
     share = F.col("n_hit") >= F.col("n_words") * F.lit(least_share).cast("decimal(9,6)")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & share).withColumnRenamed("id", id_col)
 
