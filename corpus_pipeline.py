@@ -81,7 +81,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The id and token ids of each document, and the text that these stand for as ``decoded``."""
     ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    # Written in between, so that no task needs the memory of both steps.
+    return byte_bpe.decode(stored(byte_bpe.encode(docs, ranks), "token-ids"), ranks)
 
 
 STAGES = [
