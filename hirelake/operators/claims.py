@@ -267,10 +267,10 @@ class CatalogClaims(_Claims):
     def _records(self) -> list[dict]:
         spark, wh = self.warehouse.spark, self.warehouse
         records = []
-        for table in spark.catalog.listTables(wh.namespace):
-            if table.name.lower().startswith(self.prefix):
+        for name in wh.names():
+            if name.lower().startswith(self.prefix):
                 try:
-                    kept = dict(spark.sql(f"SHOW TBLPROPERTIES {wh.name(table.name)}").collect())
+                    kept = dict(spark.sql(f"SHOW TBLPROPERTIES {wh.name(name)}").collect())
                 except AnalysisException as error:
                     if not _about(error, "NOT_FOUND"):
                         raise

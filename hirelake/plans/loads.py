@@ -2,9 +2,9 @@
 
 The fact table is append-only: each load cleans the source hires, numbers
 them in fixed-size batches after the batches already present, and appends
-them in one Spark job (all rows or none). Dimensions are upserted by key and
-replaced through a staging table. Reports are rebuilt from the whole fact and
-published by replacing their tables.
+them in one step (all rows or none). Dimensions are upserted by key; changes
+that several loads make at the same time are all kept. Reports are rebuilt from
+the whole fact and published by replacing their tables.
 
 The rows of a load are staged in the checkpoint folder, so validation, counting
 and numbering see the same rows.
@@ -12,9 +12,10 @@ and numbering see the same rows.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ from pyspark.sql import types as T
 from hirelake.functions.schema import to_warehouse_types
 from hirelake.operators import cleaning
 from hirelake.operators.batching import ChunkPlan, max_batch_id
-from hirelake.operators.claims import BatchClaims, CatalogClaims, CatalogLocks, FileLocks, exclusive
+from hirelake.operators.claims import BatchClaims, CatalogClaims
 from hirelake.operators.upsert import upsert_rows
 from hirelake.plans import reports
 from hirelake.session import checkpoint_dir
 from hirelake.sources import landed_files
+from hirelake.sources.versions import TableChanged, Version
 from hirelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -101,17 +103,11 @@ def _claims(warehouse: Warehouse, table: str):
     return CatalogClaims(warehouse, table)
 
 
-def _append_lock(warehouse: Warehouse, table: str):
-    if _uses_folder(warehouse):
-        return exclusive(FileLocks(_claims_folder(warehouse, table)), "append")
-    return exclusive(CatalogLocks(warehouse), f"append_{table}")
-
-
-def append_fact(warehouse: Warehouse, rows: DataFrame, table: str = FACT) -> None:
-    """Append ``rows`` to the fact in one job, one appending load at a time."""
-    with _append_lock(warehouse, table):
-        warehouse.create_empty(table, _empty_fact(warehouse))
-        warehouse.append(rows, table)
+def append_fact(warehouse: Warehouse, rows: DataFrame, table: str = FACT, step: tuple[str, int] | None = None) -> None:
+    """Append ``rows`` to the fact in one step, which a restart can repeat if it is named."""
+    warehouse.restore(table)
+    warehouse.create_empty(table, _empty_fact(warehouse))
+    warehouse.append(rows, table, step)
 
 
 def _empty_fact(warehouse: Warehouse) -> DataFrame:
@@ -219,46 +215,60 @@ def sync_fact(
 
     Hires that are new in the source, corrected there or loaded too often are
     replaced by the cleaned source rows, in new batches after the fact's highest.
-    All other rows keep their batch, and ids that only the fact has stay. The new
-    fact is written completely before it takes the old one's place, and a second
-    run over the same source changes nothing.
+    All other rows keep their batch, and ids that only the fact has stay. Readers
+    find all changes in one step, and only files that hold replaced rows are written
+    again. A second run over the same source writes nothing.
     """
+    warehouse.restore(table)
+    if not warehouse.exists(table):
+        chunked_load(warehouse, source_hires, chunk_size, table)
+        return warehouse.read(table)
     cleaned, _ = prepare_hires(source_hires)
-    load_id = uuid.uuid4().hex
-    with _append_lock(warehouse, table):
-        warehouse.restore(table)
-        fact = warehouse.read(table) if warehouse.exists(table) else _empty_fact(warehouse)
-        stale = snapshot(groups_out_of_line(cleaned, fact))
-        same_id = F.col("id").eqNullSafe(F.col("_id"))
-        plan = ChunkPlan(snapshot(cleaned.join(stale, same_id, "left_semi")), chunk_size)
-        try:
-            if plan.rows:
-                start = reserve_batches(warehouse, table, plan.rows, chunk_size, load_id)
-                kept = fact.join(stale, same_id, "left_anti")
-                warehouse.replace(kept.unionByName(plan.numbered(start, "batch_id")), table)
-        finally:
-            _claims(warehouse, table).release(load_id)
-        warehouse.create_empty(table, _empty_fact(warehouse))
+    with warehouse.lock(f"update_{table}"):
+        while not _synced(warehouse, cleaned, chunk_size, table):
+            log.info("%s has changed; comparing it again", table)
     return warehouse.read(table)
 
 
+def _synced(warehouse: Warehouse, cleaned: DataFrame, chunk_size: int, table: str) -> bool:
+    """Bring the fact in line once; False if another writer changed it meanwhile."""
+    load_id = uuid.uuid4().hex
+    base = warehouse.version(table)
+    fact = warehouse.read_version(base) if base else warehouse.read(table)
+    stale = snapshot(groups_out_of_line(cleaned, fact))
+    same_id = F.col("id").eqNullSafe(F.col("_id"))
+    plan = ChunkPlan(snapshot(cleaned.join(stale, same_id, "left_semi")), chunk_size)
+    if not plan.rows:
+        return True
+    try:
+        start = reserve_batches(warehouse, table, plan.rows, chunk_size, load_id)
+        warehouse.exchange(table, base, stale, same_id, plan.numbered(start, "batch_id"))
+        return True
+    except TableChanged:
+        return False
+    finally:
+        _claims(warehouse, table).release(load_id)
+
+
 def upsert_dimension(warehouse: Warehouse, source: DataFrame, table: str, key: str = "id") -> DataFrame:
     """Upsert ``source`` into dimension ``table`` by ``key`` and return the new table.
 
-    The merged rows are written to a staging table before the old table is
-    replaced, so a failing upsert (a repeated source key matching a target
-    row) leaves the target unchanged. A missing target is created from the
-    source.
+    A failing upsert (a repeated source key matching a target row) leaves the
+    target unchanged. Upserts that run at the same time all take effect. A missing
+    target is created from the source.
     """
-    warehouse.restore(table)
-    if not warehouse.exists(table):
-        warehouse.create_empty(table, source)
-    target = warehouse.read(table)
-    merged = upsert_rows(target, source, key)
-    warehouse.replace(merged, table)
+    _upsert(warehouse, source, table, key)
     return warehouse.read(table)
 
 
+def _upsert(
+    warehouse: Warehouse, source: DataFrame, table: str, key: str = "id", step: tuple[str, int] | None = None
+) -> tuple[Version, Version] | None:
+    warehouse.restore(table)
+    warehouse.create_empty(table, source)
+    return warehouse.update(table, lambda target: upsert_rows(target, source, key), step)
+
+
 def ingest_source(
     warehouse: Warehouse,
     source_hires: DataFrame,
@@ -284,12 +294,6 @@ def warehouse_tables(
     return warehouse.read(tables.fact), warehouse.read(tables.departments), warehouse.read(tables.jobs)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed now and kept in the checkpoint folder, immune to later writes."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def publish_reports(
     warehouse: Warehouse,
     year: int = reports.DEFAULT_YEAR,
@@ -302,20 +306,45 @@ def publish_reports(
     out of the reports; with ``fail_on_unparsed`` they stop the run before any
     report is replaced. Returns the quarterly report as read back.
     """
-    fact, deps, jbs = warehouse_tables(warehouse, tables)
-    unparsed = reports.unparsed_hire_dates(fact, deps, jbs).count()
-    if unparsed:
-        if fail_on_unparsed:
-            raise ValueError(f"{unparsed} joined hire rows have a date that does not parse")
-        log.warning("%d joined hire rows have a date that does not parse", unparsed)
-    # Both reports come from one small table of counts per name pair, computed
-    # once: the fact is scanned once for the year instead of once per report.
-    counts = checkpointed(reports.name_pair_counts(fact, deps, jbs, year))
-    warehouse.replace(reports.quarterly_report(counts), tables.by_quarter)
-    warehouse.replace(reports.above_mean(reports.totals_from_counts(counts, deps)), tables.above_mean)
+    # One publication at a time: the last one to start reads what all others had loaded.
+    with warehouse.lock("publish_reports"):
+        deps, jbs = warehouse.read(tables.departments), warehouse.read(tables.jobs)
+        counts = stored_counts(warehouse, tables.fact)
+        unparsed = reports.unparsed_of_keys(counts, deps, jbs).first().UNPARSED
+        if unparsed:
+            if fail_on_unparsed:
+                raise ValueError(f"{unparsed} joined hire rows have a date that does not parse")
+            log.warning("%d joined hire rows have a date that does not parse", unparsed)
+        pairs = snapshot(reports.name_pairs_of_keys(counts, deps, jbs, year))
+        warehouse.replace(reports.quarterly_report(pairs), tables.by_quarter)
+        warehouse.replace(reports.above_mean(reports.totals_from_counts(pairs, deps)), tables.above_mean)
     return warehouse.read(tables.by_quarter)
 
 
+def stored_counts(warehouse: Warehouse, table: str = FACT) -> DataFrame:
+    """``reports.key_counts`` of the whole fact, of which only new parts are read.
+
+    The counts of each part are kept in a table beside the fact, and counted again
+    when some of its rows were replaced. Callers hold a lock, so no part is counted
+    twice. A database has no parts, so its fact is counted as a whole.
+    """
+    now = warehouse.version(table)
+    if now is None:
+        return snapshot(reports.key_counts(warehouse.read(table)))
+    kept, slices = f"_counts_{table}", now.slices()
+    counted = set()
+    if warehouse.exists(kept):
+        counted = {r[0] for r in warehouse.read(kept).select("_slice").distinct().collect()}
+    new = {part: name for part, name in slices.items() if name not in counted}
+    if new or not counted:
+        # A part without countable rows gets a row of its own, so that it is not read again.
+        names = warehouse.spark.createDataFrame(list(new.items()), "_part string, _slice string")
+        rows = warehouse.version_rows(now).where(F.col("_part").isin(list(new)))
+        counts = names.join(reports.key_counts(rows, "_part"), "_part", "left").drop("_part")
+        warehouse.append(counts, kept)
+    return warehouse.read(kept).where(F.col("_slice").isin(list(slices.values())) & F.col("HIRES").isNotNull())
+
+
 def full_run(
     warehouse: Warehouse,
     source_hires: DataFrame,
@@ -334,13 +363,14 @@ def full_run(
     return warehouse.read(tables.above_mean)
 
 
-def seed_source(warehouse: Warehouse, files: DataFrame, table: str) -> DataFrame:
+def seed_source(warehouse: Warehouse, files: DataFrame, table: str, multiline: bool = False) -> DataFrame:
     """Load landed CSV lines into an all-text source table, empty cells as ''.
 
     The table (file_name, line_no, then the five header columns) is created
-    when missing; all parsed rows are appended in one job. Returns the table.
+    when missing; all parsed rows are appended in one step. With ``multiline``,
+    quoted fields may hold line breaks. Returns the table.
     """
-    rows = landed_files.csv_rows(files, empty_as_null=False)
+    rows = landed_files.csv_rows(landed_files.whole_records(files) if multiline else files, empty_as_null=False)
     warehouse.append(rows, table)
     return warehouse.read(table)
 
@@ -351,6 +381,20 @@ def quarantine_files(warehouse: Warehouse, files: DataFrame, table: str) -> Data
     return warehouse.read(table)
 
 
+def append_files(warehouse: Warehouse, lines: DataFrame, table: str = FACT, step: tuple[str, int] | None = None) -> None:
+    """Append the loadable lines of landed files to the fact as one batch after all others.
+
+    With ``step``, a repeated call adds nothing (session catalog only).
+    """
+    rows = landed_files.loadable_rows(lines).select(*[f.name for f in FACT_SCHEMA if f.name != "batch_id"])
+    load_id = f"{step[0]}-{step[1]}" if step else uuid.uuid4().hex
+    try:
+        start = reserve_batches(warehouse, table, 1, 1, load_id)
+        append_fact(warehouse, rows.withColumn("batch_id", F.lit(start + 1).cast("long")), table, step)
+    finally:
+        _claims(warehouse, table).release(load_id)
+
+
 def append_auto_create(warehouse: Warehouse, df: DataFrame, table: str) -> None:
     """Append ``df`` by column name with upper-case names and warehouse types.
 
@@ -360,10 +404,97 @@ def append_auto_create(warehouse: Warehouse, df: DataFrame, table: str) -> None:
     warehouse.append(to_warehouse_types(df), table)
 
 
+def repeatable_run(
+    warehouse: Warehouse,
+    source_hires: DataFrame,
+    source_departments: DataFrame,
+    source_jobs: DataFrame,
+    year: int = reports.DEFAULT_YEAR,
+    chunk_size: int = CHUNK_SIZE,
+    tables: TableNames = DEFAULT_TABLES,
+) -> DataFrame:
+    """A ``full_run`` for every day: hires that the fact holds already don't count again.
+
+    The fact is brought in line with the source instead of being appended to. Returns
+    the published quarterly report.
+    """
+    sync_fact(warehouse, source_hires, chunk_size, tables.fact)
+    upsert_dimension(warehouse, source_jobs, tables.jobs)
+    upsert_dimension(warehouse, source_departments, tables.departments)
+    return publish_reports(warehouse, year, tables=tables)
+
+
+# Loads that can be withdrawn ----------------------------------------------------------
+
+LOAD_CHANGES = "_hire_load_changes"
+
+
+def withdrawable_ingest(
+    warehouse: Warehouse,
+    source_hires: DataFrame,
+    source_departments: DataFrame,
+    source_jobs: DataFrame,
+    load_id: str,
+    chunk_size: int = CHUNK_SIZE,
+    tables: TableNames = DEFAULT_TABLES,
+) -> None:
+    """``ingest_source``, noting what ``withdraw`` needs to undo it: batches, and versions of the dimensions.
+
+    For warehouses in the session catalog.
+    """
+
+    def note(table: str, first: int | None, last: int | None, before: Version | None, after: Version | None) -> None:
+        texts = [v and json.dumps(asdict(v)) for v in (before, after)]
+        schema = "load_id string, changed string, first long, last long, before string, after string"
+        warehouse.append(warehouse.spark.createDataFrame([(load_id, table, first, last, *texts)], schema), LOAD_CHANGES)
+
+    plan = stage_hires(source_hires, chunk_size)
+    batches = _append_numbered(warehouse, tables.fact, plan.rows, chunk_size, lambda start: plan.numbered(start, "batch_id"))
+    note(tables.fact, *batches, None, None)
+    for source, table in ((source_jobs, tables.jobs), (source_departments, tables.departments)):
+        note(table, None, None, *_upsert(warehouse, source, table))
+
+
+def _undone(now: DataFrame, before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """``now`` without the rows that a change from ``before`` to ``after`` brought and with those that it took.
+
+    Rows that were changed again since stay as they are.
+    """
+    taken = snapshot(now.intersectAll(after.exceptAll(before)))
+    keys = taken.select(F.col(key).alias("_key")).distinct()
+    back = before.exceptAll(after).join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    return now.exceptAll(taken).unionByName(back)
+
+
+def withdraw(warehouse: Warehouse, load_id: str, key: str = "id") -> None:
+    """Take a ``withdrawable_ingest`` back out, whatever was loaded since.
+
+    Its rows leave the fact, and dimension rows that nobody has changed since get their
+    earlier values back or vanish. Withdrawing a load again changes nothing. It
+    needs the rows of the dimensions' earlier versions, so keep these (``Warehouse.unused``)
+    as long as a load may have to be withdrawn.
+    """
+    for change in warehouse.read(LOAD_CHANGES).where(F.col("load_id") == load_id).collect():
+        if change.before is None:
+            batches = warehouse.spark.createDataFrame([(change.first, change.last)], "_first long, _last long")
+            inside = F.col("batch_id").between(F.col("_first"), F.col("_last"))
+            with warehouse.lock(f"update_{change.changed}"):
+                while True:
+                    try:
+                        warehouse.exchange(change.changed, warehouse.version(change.changed), batches, inside)
+                        break
+                    except TableChanged:
+                        log.info("%s has changed; looking for the load's rows again", change.changed)
+        else:
+            before, after = (warehouse.read_version(Version(**json.loads(v))) for v in (change.before, change.after))
+            warehouse.update(
+                change.changed, lambda now, b=before, a=after: _undone(now, b, a, key), step=(f"withdrawn {load_id}", 1)
+            )
+
+
 # Restartable loads ------------------------------------------------------------------
 
 LOAD_MANIFEST = "_hire_loads"
-LOAD_COMMITS = "_hire_load_commits"
 
 
 def _staged_name(load_id: str) -> str:
@@ -389,13 +520,11 @@ def resumable_load(
     highest batch at that moment, and stages them in the warehouse partitioned
     into units of ``batches_per_unit`` whole batches (the default, 10 million
     rows of 500-row batches, keeps the number of units and stage partitions
-    modest at any scale); the manifest records the
-    starting number. Each unit is then appended to the fact in one job (all
-    rows or none) and recorded as committed. A restart reads the manifest, so
-    numbering never restarts from the fact's new maximum, and skips committed
-    units. Of the first unit without a commit record, whose append may have
-    finished in part or in full, only the rows that the fact lacks are added. ``max_units`` limits the units appended by this call, after which
-    ``LoadStopped`` is raised.
+    modest at any scale); the manifest records the starting number. Readers find
+    each unit in one step, which also records it as done, so a restart goes on
+    with the first unit that the fact lacks. ``max_units`` limits the units appended
+    by this call, after which ``LoadStopped`` is raised. For warehouses in the
+    session catalog.
 
     Returns the rows the load added to the fact.
     """
@@ -424,54 +553,20 @@ def resumable_load(
         manifest = warehouse.read(LOAD_MANIFEST).where(F.col("load_id") == load_id).collect()
     per_unit = manifest[0].batches_per_unit
     units = -(-batches // per_unit)
-    warehouse.create_empty(table, _empty_fact(warehouse))
-    committed = set()
-    if warehouse.exists(LOAD_COMMITS):
-        committed = {
-            r.unit
-            for r in warehouse.read(LOAD_COMMITS).where(F.col("load_id") == load_id).collect()
-        }
-    staged = warehouse.read(_staged_name(load_id))
-    appended = 0
-    checked_in_flight = False
-    for unit in range(units):
-        if unit in committed:
-            continue
-        lo = start + 1 + unit * per_unit
-        hi = min(start + batches, lo + per_unit - 1)
-        rows = staged.where(F.col("_unit") == unit).drop("_unit")
-        if not checked_in_flight:
-            present = warehouse.read(table).where(F.col("batch_id").between(lo, hi))
-            if present.limit(1).count():
-                rows = snapshot(rows.exceptAll(present.select(*rows.columns)))
-        checked_in_flight = True
-        if max_units is not None and appended >= max_units:
+    warehouse.restore(table)
+    done = warehouse.steps_done(table, load_id)
+    if units == 0:
+        warehouse.create_empty(table, _empty_fact(warehouse))
+    for unit in range(done, units):
+        if max_units is not None and unit - done >= max_units:
             raise LoadStopped(f"load {load_id} stopped before unit {unit} of {units}")
-        append_fact(warehouse, rows, table)
-        appended += 1
-        warehouse.append(
-            spark.createDataFrame([(load_id, unit)], "load_id string, unit long"), LOAD_COMMITS
-        )
+        rows = warehouse.read(_staged_name(load_id)).where(F.col("_unit") == unit).drop("_unit")
+        append_fact(warehouse, rows, table, (load_id, unit + 1))
     _claims(warehouse, table).release(load_id)
+    warehouse.drop(_staged_name(load_id))
     return warehouse.read(table).where(F.col("batch_id").between(start + 1, start + batches))
 
 
-def _upsert_in_run(warehouse: Warehouse, source: DataFrame, table: str, run_id: str) -> None:
-    """``upsert_dimension`` that a restart of the run can repeat.
-
-    It merges into a copy of the table from before the run, so that source rows
-    without an id, which match nothing, are not inserted again.
-    """
-    before = f"_hire_run_{run_id}_{table}"
-    warehouse.restore(table)
-    if not warehouse.exists(before):
-        if not warehouse.exists(table):
-            warehouse.create_empty(table, source)
-        # A stop while the copy was written may have left files behind.
-        warehouse.read(table).write.mode("overwrite").saveAsTable(warehouse.name(before))
-    warehouse.replace(upsert_rows(warehouse.read(before), source, "id"), table)
-
-
 def restartable_run(
     warehouse: Warehouse,
     source_hires: DataFrame,
@@ -490,6 +585,7 @@ def restartable_run(
     published quarterly report.
     """
     resumable_load(warehouse, source_hires, run_id, chunk_size, table=tables.fact)
-    _upsert_in_run(warehouse, source_jobs, tables.jobs, run_id)
-    _upsert_in_run(warehouse, source_departments, tables.departments, run_id)
+    # An upsert done is not repeated: source rows without an id, which match nothing, would be inserted again.
+    _upsert(warehouse, source_jobs, tables.jobs, step=(run_id, 1))
+    _upsert(warehouse, source_departments, tables.departments, step=(run_id, 1))
     return publish_reports(warehouse, year, tables=tables)

@@ -87,6 +87,50 @@ def name_pair_counts(
     return pairs.groupBy("DEPARTMENT", "JOB").agg(*_quarter_counts())
 
 
+def key_counts(fact: DataFrame, *columns: str) -> DataFrame:
+    """Hires per department key, job key, year and quarter, and by ``columns`` of the fact.
+
+    ``HIRES`` counts all rows of a group and ``UNPARSED`` those whose date text is
+    neither blank nor a hire time. Names don't enter, so the counts stay right when a
+    dimension changes. Rows without a key match nothing and are left out.
+    """
+    text = report_date_text(F.col("datetime"))
+    keyed = fact.select(
+        *columns,
+        department_key(F.col("department_id")).alias("_dep_key"),
+        job_key(F.col("job_id")).alias("_job_key"),
+        hire_time(text).alias("_t"),
+        (text != F.lit("")).alias("_dated"),
+    ).where(F.col("_dep_key").isNotNull() & F.col("_job_key").isNotNull())
+    groups = [*columns, "_dep_key", "_job_key", F.year("_t").alias("YEAR"), F.quarter("_t").alias("QUARTER")]
+    return keyed.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("HIRES"), F.count_if(F.col("_dated") & F.col("_t").isNull()).alias("UNPARSED")
+    )
+
+
+def name_pairs_of_keys(counts: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """``name_pair_counts`` from ``key_counts``."""
+    deps = dimension(departments, "department", "_dep_id", "DEPARTMENT")
+    jbs = dimension(jobs, "job", "_job_id", "JOB")
+    pairs = (
+        counts.where(F.col("YEAR") == F.lit(year))
+        .join(deps, F.col("_dep_key") == F.col("_dep_id"))
+        .join(jbs, F.col("_job_key") == F.col("_job_id"))
+        .where(F.col("DEPARTMENT").isNotNull())
+    )
+    quarters = [F.sum(F.when(F.col("QUARTER") == q, F.col("HIRES")).otherwise(0)).alias(f"Q{q}") for q in (1, 2, 3, 4)]
+    return pairs.groupBy("DEPARTMENT", "JOB").agg(*quarters)
+
+
+def unparsed_of_keys(counts: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """How many rows ``unparsed_hire_dates`` lists, from ``key_counts``: one row, ``UNPARSED``."""
+    deps = dimension(departments, "department", "_dep_id", "DEPARTMENT")
+    jbs = dimension(jobs, "job", "_job_id", "JOB")
+    matched = counts.where("UNPARSED > 0").join(deps, F.col("_dep_key") == F.col("_dep_id"), "left_semi")
+    matched = matched.join(jbs, F.col("_job_key") == F.col("_job_id"), "left_semi")
+    return matched.agg(F.coalesce(F.sum("UNPARSED"), F.lit(0)).alias("UNPARSED"))
+
+
 def quarterly_report(counts: DataFrame) -> DataFrame:
     """The quarterly report from ``name_pair_counts``: named jobs only, sorted."""
     return counts.where(F.col("JOB").isNotNull()).orderBy("DEPARTMENT", "JOB")

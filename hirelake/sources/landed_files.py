@@ -10,6 +10,7 @@ lines never need to meet in one task: a trailing carriage return and, on line
 lines after the header are data lines split on commas, where a field starting
 with a double quote runs to the next lone double quote and ``""`` inside it
 stands for one quote. Text between that quote and the next comma is kept.
+Where quoted fields may hold line breaks, ``whole_records`` joins lines first.
 """
 
 from __future__ import annotations
@@ -60,6 +61,52 @@ def read_landed_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return lines.select("file_name", "landed_at", line_no.cast("long").alias("line_no"), "line")
 
 
+SLICE_LINES = 100_000
+MOST_RECORD_LINES = 100_000
+
+
+def whole_records(files: DataFrame) -> DataFrame:
+    """Join lines that belong to one CSV record: a line end within double quotes doesn't end it.
+
+    Returns the columns of ``files``, one row per record, under the number of its first
+    line. A line lies within quotes if an odd number of them precede it in its file.
+    Quotes are counted by slices of a file at the same time, and a table of
+    one row per slice says how many come before each. Only records of several lines
+    are brought together. A quote that is never closed would join the rest of its
+    file, so a record of over ``MOST_RECORD_LINES`` lines fails the query.
+    """
+    spot = ["file_name", "_slice"]
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    in_slice = Window.partitionBy(*spot).orderBy("line_no")
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    lines = files.withColumns({"_slice": F.floor(F.col("line_no") / SLICE_LINES), "_odd": F.coalesce(quotes, F.lit(0)) % 2})
+    lines = lines.withColumn("_before", F.coalesce(F.sum("_odd").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2)
+
+    # Where the last record of a slice starts, if the slice itself starts outside or inside quotes.
+    last = [F.max(F.when(F.col("_before") == inside, F.col("line_no"))).alias(f"_last{inside}") for inside in (0, 1)]
+    slices = lines.groupBy(*spot).agg(F.sum("_odd").alias("_odds"), *last)
+    in_file = earlier.partitionBy("file_name").orderBy("_slice")
+    slices = slices.withColumn("_inside", F.coalesce(F.sum("_odds").over(in_file), F.lit(0)) % 2)
+    start = F.max(F.when(F.col("_inside") == 0, F.col("_last0")).otherwise(F.col("_last1"))).over(in_file)
+    slices = slices.select(*spot, "_inside", start.alias("_open"))
+
+    lines = lines.join(slices, spot)
+    first = F.when(F.col("_before") == F.col("_inside"), F.col("line_no"))
+    lines = lines.withColumn("_first", F.coalesce(F.max(first).over(in_slice), "_open"))
+    # Alone are lines that neither start within quotes nor end there.
+    alone = (F.col("_first") == F.col("line_no")) & (F.col("_odd") == 0)
+    parts = lines.where(~alone).groupBy("file_name", "landed_at", F.col("_first").alias("line_no"))
+    texts = F.array_sort(F.collect_list(F.struct(lines.line_no.alias("n"), "line")))
+    too_long = F.raise_error(F.concat(F.lit("a quote is not closed: "), "file_name", F.lit(", line "), F.col("line_no").cast("string")))
+    joined = parts.agg(F.count(F.lit(1)).alias("_n"), texts.alias("_texts")).select(
+        "file_name",
+        "landed_at",
+        "line_no",
+        F.when(F.col("_n") > MOST_RECORD_LINES, too_long).otherwise(F.array_join(F.col("_texts.line"), "\n")).alias("line"),
+    )
+    return lines.where(alone).select("file_name", "landed_at", "line_no", "line").unionByName(joined)
+
+
 def line_text(line: Column, line_no: Column) -> Column:
     """The line without a trailing carriage return and, on line 1, a byte-order mark."""
     text = F.regexp_replace(line, "\r\\z", "")

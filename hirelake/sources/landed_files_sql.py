@@ -4,7 +4,7 @@ from hirelake.plans.reports_sql import HIRES_BY_QUARTER_EVERY_YEAR
 
 # Lines classified as header, blank or data; data lines split into unquoted
 # fields and given the reason they cannot load (NULL when they can).
-_CLASSIFIED = r"""
+CLASSIFIED_LINES = r"""
 WITH l AS (
   SELECT file_name, landed_at, line_no, line,
          CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '')
@@ -48,7 +48,7 @@ _HIRE_TIME = r"""CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]
      THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%SZ') END"""
 
 CSV_SCAN = (
-    _CLASSIFIED
+    CLASSIFIED_LINES
     + """
 SELECT file_name, line_no, NULLIF(fields[1], '') AS id, NULLIF(fields[2], '') AS name,
        NULLIF(fields[3], '') AS datetime, NULLIF(fields[4], '') AS department_id, NULLIF(fields[5], '') AS job_id
@@ -57,7 +57,7 @@ FROM r WHERE kind = 'data' AND len(fields) = 5
 )
 
 SEED_SOURCE_FROM_CSV = (
-    _CLASSIFIED
+    CLASSIFIED_LINES
     + """
 SELECT file_name, line_no, fields[1] AS id, fields[2] AS name, fields[3] AS datetime,
        fields[4] AS department_id, fields[5] AS job_id
@@ -66,14 +66,14 @@ FROM r WHERE kind = 'data' AND len(fields) = 5
 )
 
 CSV_ROW_VALIDATION = (
-    _CLASSIFIED
+    CLASSIFIED_LINES
     + r"""
 SELECT file_name, line_no, reason, regexp_replace(line, '\r$', '') AS line FROM r WHERE reason IS NOT NULL
 """
 )
 
 HIRE_FILE_INVENTORY = (
-    _CLASSIFIED
+    CLASSIFIED_LINES
     + """
 SELECT file_name, max(landed_at) AS LANDED_AT, count(*) AS LINES,
        count(*) FILTER (WHERE kind = 'blank') AS BLANK,
@@ -90,7 +90,7 @@ FROM r GROUP BY file_name
 )
 
 LATE_HIRE_ROWS = (
-    _CLASSIFIED
+    CLASSIFIED_LINES
     + """,
 timed AS (
   SELECT *, """
@@ -124,7 +124,7 @@ FROM g WHERE first_landed < landed_at
 """
 
 STREAMING_HIRES_BY_QUARTER = (
-    _CLASSIFIED
+    CLASSIFIED_LINES
     + """,
 wh_hires AS (SELECT id, name, datetime, department_id, job_id, CAST(NULL AS BIGINT) AS batch_id FROM loadable),
 wh_departments AS (SELECT * FROM dept_source),
@@ -135,7 +135,7 @@ SELECT * FROM ("""
 )
 
 LATEST_HIRE_ROWS = (
-    _CLASSIFIED
+    CLASSIFIED_LINES
     + """
 SELECT id, name, datetime, department_id, job_id, file_name, line_no FROM loadable
 QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1

@@ -6,23 +6,22 @@ quoted, so ``_`` and ``%`` in a table name are ordinary characters and a name
 is never treated as a pattern.
 
 Writes are whole Spark jobs: a failed append leaves no rows behind, and a
-replacement is written completely under a staging name before it takes the old
-table's place.
+replacement is written completely before it takes the old rows' place. In the
+session catalog every change shows in one catalog step (``versions``).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from hirelake.operators.claims import CatalogLocks, FileLocks, exclusive
 from hirelake.sources import jdbc
-
-
-def quote(part: str) -> str:
-    """A name part quoted for Spark SQL."""
-    return "`" + part.replace("`", "``") + "`"
+from hirelake.sources.names import quote
+from hirelake.sources.versions import TableChanged, Version, Versions
 
 
 class TableNotFound(LookupError):
@@ -43,6 +42,7 @@ class Warehouse:
         self.namespace = namespace
         self.catalog = catalog
         self._control_dir = control_dir
+        self._versions = Versions(self) if catalog in (None, "spark_catalog") else None
 
     @classmethod
     def create(
@@ -77,17 +77,44 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def _create(self, df: DataFrame, table: str) -> None:
-        """Create ``table`` from ``df``'s schema and rows in one job."""
-        if self.catalog:
-            df.writeTo(self.name(table)).create()
-        else:
-            df.write.saveAsTable(self.name(table))
+        """Create ``table`` in another catalog from ``df``'s schema and rows in one job."""
+        df.writeTo(self.name(table)).create()
 
     def create_empty(self, table: str, like: DataFrame) -> None:
         """Create ``table`` with ``like``'s schema and no rows, if it does not exist."""
-        if not self.exists(table):
+        if self.exists(table):
+            return
+        if self._versions:
+            self._versions.create(table, like.schema)
+        else:
             self._create(like.limit(0), table)
 
+    def tables(self) -> list[str]:
+        """The names of all tables, without those that only hold rows of versions."""
+        return sorted(name for name in self.names() if not name.startswith("_rows_"))
+
+    def names(self) -> list[str]:
+        """The names of all tables in the namespace."""
+        place = ".".join(quote(p) for p in (self.catalog, self.namespace) if p)
+        return [r["tableName"] for r in self.spark.sql(f"SHOW TABLES IN {place}").collect()]
+
+    def lock(self, name: str):
+        """An exclusive lock for the duration of a block, kept in the control folder if one is set, else in the catalog."""
+        if self._versions and not self.has_control_dir():
+            return exclusive(CatalogLocks(self), name)
+        return exclusive(FileLocks(f"{self.control_dir().rstrip('/')}/_locks"), name)
+
+    def _versioned(self, table: str) -> bool:
+        """Whether ``table`` has versions; an ordinary table of the session catalog gets them now."""
+        if self._versions and self._versions.current(table) is None:
+            self._versions.adopt(table)
+        return self._versions is not None
+
+    def steps_done(self, table: str, load_id: str) -> int:
+        """How many steps of a restartable load ``table`` holds (session catalog only)."""
+        now = self._versions.current(table)
+        return now.done.get(load_id, 0) if now else 0
+
     def _database(self) -> dict[str, str]:
         """The connection properties of a JDBC catalog, ``url`` among them; none for other catalogs."""
         prefix = f"spark.sql.catalog.{self.catalog}."
@@ -113,99 +140,73 @@ class Warehouse:
         finally:
             self.drop(arriving)
 
-    def append(self, df: DataFrame, table: str) -> None:
+    def append(self, df: DataFrame, table: str, step: tuple[str, int] | None = None) -> None:
         """Append ``df`` by column name, creating the table from its schema when missing.
 
-        A missing or extra column fails the write before any row is written.
+        A missing or extra column fails the write before any row is written. In the
+        session catalog, ``step`` makes an append repeatable (see ``Versions.append``).
         """
-        if self.exists(table):
-            target = self.spark.table(self.name(table))
-            have = {c.lower() for c in df.columns}
-            want = {c.lower() for c in target.columns}
-            if have != want:
-                raise ValueError(
-                    f"columns of {self.name(table)} are {sorted(want)}, got {sorted(have)}"
-                )
-            df = df.select(*target.columns)
-            if self.catalog:
-                self._append_to_catalog(df, table)
-            else:
-                df.write.mode("append").saveAsTable(self.name(table))
-        elif self._database():
-            self._create(df.limit(0), table)
-            self._append_to_catalog(df, table)
-        else:
-            self._create(df, table)
+        if not self._versioned(table):
+            if not self.exists(table):
+                self._create(df.limit(0), table)
+            self._append_to_catalog(self._in_order(df, table), table)
+            return
+        self.create_empty(table, df)
+        self._versions.append(self._in_order(df, table), table, step)
+
+    def _in_order(self, df: DataFrame, table: str) -> DataFrame:
+        target = self.spark.table(self.name(table)).columns
+        have, want = {c.lower() for c in df.columns}, {c.lower() for c in target}
+        if have != want:
+            raise ValueError(f"columns of {self.name(table)} are {sorted(want)}, got {sorted(have)}")
+        return df.select(*[quote(c) for c in target])
 
     def drop(self, table: str) -> bool:
         """Drop ``table`` if it exists; returns whether it existed."""
         existed = self.exists(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        if self._versions and (not existed or self._versions.current(table)):
+            self._versions.drop(table)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         return existed
 
     def _rename(self, old: str, new: str) -> None:
-        target = self.name(new) if not self.catalog else f"{quote(self.namespace)}.{quote(new)}"
-        self.spark.sql(f"ALTER TABLE {self.name(old)} RENAME TO {target}")
+        self.spark.sql(f"ALTER TABLE {self.name(old)} RENAME TO {quote(self.namespace)}.{quote(new)}")
 
     def restore(self, table: str) -> None:
-        """Bring back a table that an interrupted ``replace`` left under its backup name."""
+        """Bring back a table that an interrupted ``replace`` or ``adopt`` left under another name."""
         if self.exists(table):
             return
-        place = ".".join(quote(p) for p in (self.catalog, self.namespace) if p)
-        names = [r["tableName"] for r in self.spark.sql(f"SHOW TABLES IN {place}").collect()]
-        kept = [n for n in names if n.lower().startswith(f"{table}__OLD_".lower())]
+        if self._versions:
+            self._versions.adopt(table)
+            return
+        kept = [n for n in self.names() if n.lower().startswith(f"{table}__OLD_".lower())]
         if kept:
             self._rename(kept[0], table)
 
-    def _table_location(self, table: str) -> str:
-        detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'")
-        return detail.first()["data_type"]
-
-    def _set_location(self, table: str, location: str) -> None:
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{quoted}'")
-        self.spark.catalog.refreshTable(self.name(table))
+    def table_detail(self, table: str, name: str) -> str | None:
+        """One entry of the catalog's description of ``table``, such as its Location; None if it has none."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        # A column may have the same name, but columns come first.
+        return next((r["data_type"] for r in reversed(rows) if r["col_name"] == name), None)
 
-    def _can_switch_files(self, df: DataFrame, table: str) -> bool:
-        """Whether ``table`` can take over files with the rows of ``df``: same columns, no partitions."""
-        if self.catalog or not self.exists(table):
-            return False
-        if any(c.isPartition for c in self.spark.catalog.listColumns(self.name(table))):
-            return False
-        old = self.spark.table(self.name(table)).schema
-        return [(f.name, f.dataType) for f in old] == [(f.name, f.dataType) for f in df.schema]
-
-    def _switch_files(self, df: DataFrame, table: str, staging: str, backup: str) -> None:
-        """Write ``df`` to files of its own, which ``table`` takes over in one catalog step.
-
-        The staging table has a path of its own, so dropping it never removes
-        files, not even after a stop. The old files go with the backup table.
-        """
-        old, new = self._table_location(table), f"{self.location().rstrip('/')}/{staging}"
-        df.write.option("path", new).saveAsTable(self.name(staging))
-        self._set_location(table, new)
-        self.spark.sql(f"DROP TABLE {self.name(staging)}")
-        self.spark.sql(f"CREATE TABLE {self.name(backup)} (holder STRING) USING parquet")
-        self._set_location(backup, old)
-        self.spark.sql(f"DROP TABLE {self.name(backup)}")
+    def table_location(self, table: str) -> str:
+        return self.table_detail(table, "Location").rstrip("/")
 
     def replace(self, df: DataFrame, table: str) -> None:
-        """Replace ``table``'s rows and schema with ``df``'s.
-
-        The new rows are written completely to a staging table first. In the session
-        catalog, a table with the same columns then takes over the new files in one
-        catalog step, so readers always find it whole.
+        """Replace ``table``'s rows and schema with ``df``'s; a missing table is created.
 
-        Otherwise the old table is renamed aside, the staging table renamed into
-        place and only then is the old table dropped; if the swap fails, the old
-        table is renamed back. A failed write or swap leaves the old table whole, and
-        after a stop in the middle of a swap ``restore`` finds it.
+        The new rows are written completely first. In the session catalog, readers then
+        find them in one catalog step. In a database, the old table is renamed aside,
+        the new one renamed into place and only then is the old one dropped; if that
+        fails, the old table is renamed back, and after a stop ``restore`` finds it.
         """
+        if self._versioned(table):
+            self.create_empty(table, df)
+            self._versions.overwrite(df, table)
+            return
         tag = uuid.uuid4().hex[:12].upper()
         staging, backup = f"{table}__STAGING_{tag}", f"{table}__OLD_{tag}"
-        if self._can_switch_files(df, table):
-            self._switch_files(df, table, staging, backup)
-            return
         self._create(df, staging)
         had_table = self.exists(table)
         if had_table:
@@ -219,6 +220,55 @@ class Warehouse:
         if had_table:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(backup)}")
 
+    def update(
+        self, table: str, change: Callable[[DataFrame], DataFrame], step: tuple[str, int] | None = None
+    ) -> tuple[Version, Version] | None:
+        """Replace the rows of an existing ``table`` by what ``change`` makes of them.
+
+        Returns the versions before and after, if there are any and something was done.
+
+        Changes that others make at the same time are kept: in the session catalog,
+        ``change`` is repeated on the new rows; in a database, others wait. A ``step``
+        that the table already holds is left out (session catalog only).
+        """
+        if not self._versioned(table):
+            with self.lock(f"update_{table}"):
+                self.restore(table)
+                self.replace(change(self.read(table)), table)
+            return None
+        while True:
+            base = self._versions.current(table)
+            if step and base.done.get(step[0], 0) >= step[1]:
+                return None
+            try:
+                return base, self._versions.overwrite(change(self.read_version(base)), table, base, step)
+            except TableChanged:
+                continue
+
+    def version(self, table: str) -> Version | None:
+        """The version of ``table`` that readers see; None in a database, which has none."""
+        return self._versions.current(table) if self._versioned(table) else None
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of one version, whatever has been written since."""
+        return self.version_rows(version).drop("_part", "_file")
+
+    def version_rows(self, version: Version) -> DataFrame:
+        """``read_version``, each row with its ``_part`` and the name of its file, ``_file``."""
+        return self._versions.rows(version)
+
+    def exchange(self, table: str, base: Version | None, gone: DataFrame, same: Column, new: DataFrame | None = None) -> None:
+        """Replace the rows that match ``gone`` by ``new``; see ``Versions.exchange``. A database rewrites the table."""
+        if self._versions:
+            self._versions.exchange(table, base, gone, same, new)
+            return
+        left = self.read(table).join(gone, same, "left_anti")
+        self.replace(left.unionByName(new) if new is not None else left, table)
+
+    def unused(self, table: str) -> list[str]:
+        """Statements that drop the rows of earlier versions; see ``Versions.unused``."""
+        return self._versions.unused(table)
+
     def location(self) -> str:
         """The storage location of the namespace (session catalog only)."""
         rows = self.spark.sql(f"DESCRIBE NAMESPACE {quote(self.namespace)}").collect()

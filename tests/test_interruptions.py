@@ -12,6 +12,7 @@ from hirelake.functions.keys import department_key
 from hirelake.operators import claims
 from hirelake.plans import loads
 from hirelake.sources.landed_files import split_fields
+from hirelake.sources.versions import Versions
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import hire_files
 
@@ -61,24 +62,54 @@ def test_batches_follow_the_fact_after_a_drop_and_a_failure(spark, warehouse):
     with pytest.raises(ValueError):
         loads._append_numbered(warehouse, loads.FACT, 3, 2, lambda start: broken)
     assert batches(loads.chunked_load(warehouse, _hires(spark, 1), 2)) == [4]
-    assert [t.name for t in spark.catalog.listTables(warehouse.namespace)] == [loads.FACT]
+    assert warehouse.tables() == [loads.FACT]
 
 
-def test_partly_visible_unit_is_completed(spark, warehouse):
-    with pytest.raises(loads.LoadStopped):
-        loads.resumable_load(warehouse, _hires(spark, 12), "a", 2, batches_per_unit=3, max_units=1)
-    staged = warehouse.read("_hire_load_a").where("_unit = 1").drop("_unit")
-    warehouse.append(staged.limit(1), loads.FACT)
+@pytest.fixture()
+def stopping(monkeypatch):
+    """A set of table names; each one's next change stops, before it shows and then once more after."""
+    publish, stops = Versions._publish, set()
+
+    def publish_or_stop(self, table, version):
+        if table in stops:
+            stops.remove(table)
+            stops.add(f"{table} shown")
+            raise RuntimeError("stopped")
+        publish(self, table, version)
+        if f"{table} shown" in stops:
+            stops.remove(f"{table} shown")
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Versions, "_publish", publish_or_stop)
+    return stops
+
+
+def test_each_unit_of_a_stopped_load_is_there_once_and_whole(spark, warehouse, stopping):
+    warehouse.create_empty(loads.FACT, spark.createDataFrame([], loads.FACT_SCHEMA))
+    stopping.add(loads.FACT)
+    for rows in (0, 6):
+        with pytest.raises(RuntimeError):
+            loads.resumable_load(warehouse, _hires(spark, 12), "a", 2, batches_per_unit=3)
+        assert warehouse.read(loads.FACT).count() == rows
     loaded = loads.resumable_load(warehouse, _hires(spark, 12), "a", 2, batches_per_unit=3)
     assert sorted(int(r.id) for r in loaded.collect()) == list(range(12))
+    assert loads.resumable_load(warehouse, _hires(spark, 12), "a", 2, batches_per_unit=3).count() == 12
+    assert warehouse.read(loads.FACT).count() == 12
 
 
-def test_upsert_after_a_stop_in_the_middle_of_a_swap(spark, warehouse):
+def test_ordinary_tables_are_taken_over_even_after_a_stop(spark, warehouse, monkeypatch):
     rows = lambda *r: spark.createDataFrame(list(r), "id long, department string")
-    warehouse.append(rows((1, "old"), (9, "only here")), "deps")
-    warehouse._rename("deps", "deps__OLD_1")
-    merged = loads.upsert_dimension(warehouse, rows((1, "new"), (2, "two")), "deps")
-    assert sorted(map(tuple, merged.collect())) == [(1, "new"), (2, "two"), (9, "only here")]
+    rows((1, "old"), (9, "only here")).write.saveAsTable(warehouse.name("deps"))
+    rows((1, "old"), (9, "only here")).write.partitionBy("id").saveAsTable(warehouse.name("by_id"))
+    monkeypatch.setattr(Versions, "_query", lambda *version: 1 / 0)
+    for table in ("deps", "by_id"):
+        with pytest.raises(ZeroDivisionError):
+            loads.upsert_dimension(warehouse, rows((1, "new"), (2, "two")), table)
+        assert not warehouse.exists(table)
+    monkeypatch.undo()
+    for table in ("deps", "by_id"):
+        merged = loads.upsert_dimension(warehouse, rows((1, "new"), (2, "two")), table)
+        assert sorted((r.id, r.department) for r in merged.collect()) == [(1, "new"), (2, "two"), (9, "only here")]
 
 
 def test_old_files_and_partly_visible_batches_load_once(spark, warehouse, scratch_dir):
@@ -173,58 +204,27 @@ def test_latest_row_per_hire_whatever_the_order(spark, warehouse):
     assert [r.line_no for r in warehouse.read(hire_files.QUARANTINE).collect()] == [4]
 
 
-def test_a_restarted_run_ends_as_one_run(spark, warehouse, monkeypatch):
+def test_a_restarted_run_ends_as_one_run(spark, warehouse, stopping):
     deps = spark.createDataFrame([(1, "Sales"), (None, "no id")], "id bigint, department string")
     jobs = spark.createDataFrame([(2, "Clerk"), (2, "Clerk again")], "id bigint, job string")
-    switch, stops = Warehouse._set_location, {loads.DEPARTMENTS, loads.JOBS}
-
-    def stopping(self, table, location):
-        switch(self, table, location)
-        if table in stops:
-            stops.remove(table)
-            raise RuntimeError("stopped")
-
-    monkeypatch.setattr(Warehouse, "_set_location", stopping)
-    for _ in range(2):
+    stopping |= {loads.FACT, loads.DEPARTMENTS, loads.JOBS, loads.REPORT_BY_QUARTER}
+    warehouse.create_empty(loads.FACT, spark.createDataFrame([], loads.FACT_SCHEMA))
+    warehouse.create_empty(loads.REPORT_BY_QUARTER, spark.range(0))
+    while stopping:
         with pytest.raises(RuntimeError):
             loads.restartable_run(warehouse, _hires(spark, 3), deps, jobs, "run1")
+    elsewhere = spark.createDataFrame([(5, "Changed by another load")], "id bigint, department string")
+    loads.upsert_dimension(warehouse, elsewhere, loads.DEPARTMENTS)
     for _ in range(2):
         report = loads.restartable_run(warehouse, _hires(spark, 3), deps, jobs, "run1")
         assert sorted(map(tuple, report.collect())) == [("Sales", "Clerk", 3, 0, 0, 0), ("Sales", "Clerk again", 3, 0, 0, 0)]
     assert warehouse.read(loads.FACT).count() == 3
-    assert sorted(map(tuple, warehouse.read(loads.DEPARTMENTS).collect()), key=repr) == [(1, "Sales"), (None, "no id")]
+    assert sorted(map(tuple, warehouse.read(loads.DEPARTMENTS).collect()), key=repr) == [
+        (1, "Sales"), (5, "Changed by another load"), (None, "no id")
+    ]
     assert loads.restartable_run(warehouse, _hires(spark, 3), deps, jobs.limit(0), "run2").first().Q1 == 6
 
 
-def test_a_table_with_the_same_columns_is_replaced_in_one_step(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(Warehouse, "_rename", lambda *names: pytest.fail("the table was missing for a moment"))
-    warehouse.append(spark.range(3), "t")
-    for n in (5, 7):
-        warehouse.replace(warehouse.read("t").limit(0).unionByName(spark.range(n)), "t")
-        assert warehouse.read("t").count() == n
-    assert [t.name for t in spark.catalog.listTables(warehouse.namespace)] == ["t"]
-    assert warehouse.drop("t")
-    warehouse.append(spark.range(3), "t")
-    assert warehouse.read("t").count() == 3
-
-
-def test_leftovers_of_a_stopped_replacement_can_be_dropped(spark, warehouse, monkeypatch):
-    warehouse.append(spark.range(3), "t")
-    switch = Warehouse._set_location
-
-    def stopping(self, table, location):
-        switch(self, table, location)
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(Warehouse, "_set_location", stopping)
-    with pytest.raises(RuntimeError):
-        warehouse.replace(spark.range(5), "t")
-    for table in spark.catalog.listTables(warehouse.namespace):
-        if table.name != "t":
-            warehouse.drop(table.name)
-    assert warehouse.read("t").count() == 5
-
-
 @pytest.mark.parametrize("kind", ["files", "catalog"])
 def test_the_lock_of_a_dead_load_expires(spark, warehouse, scratch_dir, kind):
     locks = claims.FileLocks(scratch_dir) if kind == "files" else claims.CatalogLocks(warehouse)

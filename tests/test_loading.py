@@ -151,9 +151,7 @@ def test_empty_source_still_creates_the_fact(spark, warehouse):
 def test_resumable_load_ends_as_one_uninterrupted_load(spark, warehouse, source):
     with pytest.raises(loads.LoadStopped):
         loads.resumable_load(warehouse, source, "l1", chunk_size=2, batches_per_unit=2, max_units=1)
-    staged = warehouse.read("_hire_load_l1")
-    # The next unit was appended but its commit record was not written.
-    warehouse.append(staged.where("_unit = 1").drop("_unit"), "wh_hires")
+    assert sorted({r.batch_id for r in warehouse.read("wh_hires").collect()}) == [1, 2]
     out = loads.resumable_load(warehouse, source, "l1", chunk_size=2, batches_per_unit=2)
     got = sorted(map(tuple, out.collect()), key=repr)
     cleaned = [tuple(r) for r in cleaning.clean_for_load(source).collect()]
