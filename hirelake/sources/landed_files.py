@@ -78,14 +78,13 @@ def whole_records(files: DataFrame) -> DataFrame:
     spot = ["file_name", "_slice"]
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
     in_slice = Window.partitionBy(*spot).orderBy("line_no")
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     lines = files.withColumns({"_slice": F.floor(F.col("line_no") / SLICE_LINES), "_odd": F.coalesce(quotes, F.lit(0)) % 2})
     lines = lines.withColumn("_before", F.coalesce(F.sum("_odd").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2)
 
     # Where the last record of a slice starts, if the slice itself starts outside or inside quotes.
     last = [F.max(F.when(F.col("_before") == inside, F.col("line_no"))).alias(f"_last{inside}") for inside in (0, 1)]
     slices = lines.groupBy(*spot).agg(F.sum("_odd").alias("_odds"), *last)
-    in_file = earlier.partitionBy("file_name").orderBy("_slice")
+    in_file = Window.partitionBy("file_name").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_inside", F.coalesce(F.sum("_odds").over(in_file), F.lit(0)) % 2)
     start = F.max(F.when(F.col("_inside") == 0, F.col("_last0")).otherwise(F.col("_last1"))).over(in_file)
     slices = slices.select(*spot, "_inside", start.alias("_open"))

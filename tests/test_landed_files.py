@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import os
+import random
 import uuid
 
 import pytest
@@ -237,3 +238,35 @@ def test_read_landed_files_numbers_lines_across_blocks(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = sorted((n, i + 1, line) for n in ("a.csv", "b.csv") for i, line in enumerate(lines))
     assert got == want
+
+
+def test_records_of_several_lines_read_as_the_csv_module_does(spark, scratch_dir, monkeypatch):
+    # Made up: fields of commas, quotes, line breaks and blank lines.
+    rng = random.Random(11)
+    cell = lambda: "".join(rng.choice(['"', ",", "\n", "a", " ", "\r\n", "é"]) for _ in range(rng.randrange(6)))
+    os.makedirs(f"{scratch_dir}/csv")
+    want = []
+    for name in ("a", "b", "c"):
+        with open(f"{scratch_dir}/csv/{name}.csv", "w", newline="") as file:
+            writer = csv.writer(file, lineterminator="\n")
+            writer.writerow(landed_files.HEADER)
+            writer.writerows([[cell() for _ in range(5)] for _ in range(60)])
+        with open(f"{scratch_dir}/csv/{name}.csv", newline="") as file:
+            want += [tuple(r) for r in list(csv.reader(file))[1:]]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    try:
+        for size in (2, 7, 100_000):
+            monkeypatch.setattr(landed_files, "SLICE_LINES", size)
+            lines = landed_files.read_landed_files(spark, f"{scratch_dir}/csv")
+            assert lines.rdd.getNumPartitions() > 3
+            rows = landed_files.csv_rows(landed_files.whole_records(lines), empty_as_null=False)
+            assert sorted(tuple(r)[2:] for r in rows.collect()) == sorted(want)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_quote_that_is_never_closed_fails(spark, monkeypatch):
+    monkeypatch.setattr(landed_files, "MOST_RECORD_LINES", 5)
+    lines = spark.createDataFrame([("f", i, '"' if i == 3 else "x") for i in range(1, 20)], "file_name string, line_no long, line string")
+    with pytest.raises(Exception, match="a quote is not closed: f, line 3"):
+        landed_files.whole_records(lines.withColumn("landed_at", F.current_timestamp())).collect()

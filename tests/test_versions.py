@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirelake.plans import loads
 from hirelake.sources.versions import TableChanged
 from hirelake.sources.warehouse import Warehouse
+from hirelake.streaming.hire_files import ReportedBatch
 
 HIRES = "id string, name string, datetime string, department_id string, job_id string"
 
@@ -143,3 +144,34 @@ def test_reports_read_only_new_rows_and_follow_renames(spark, warehouse, monkeyp
     assert read == [1, 1]
     with pytest.raises(ValueError, match="1 joined hire rows"):
         loads.publish_reports(warehouse, fail_on_unparsed=True)
+
+
+def test_a_withdrawn_load_leaves_what_came_later(spark, warehouse):
+    deps = lambda *r: spark.createDataFrame(list(r), "id long, department string")
+    jobs = lambda *r: spark.createDataFrame(list(r), "id long, job string")
+    hires = lambda *ids: spark.createDataFrame([(i, "n", "2021-01-01T00:00:00Z", "1", "2") for i in ids], HIRES)
+    warehouse.append(deps((1, None), (1, "twice"), (2, "old"), (None, "no id")), loads.DEPARTMENTS)
+    warehouse.append(jobs((2, "Clerk")), loads.JOBS)
+    loads.chunked_load(warehouse, hires("a", "b"))
+    loads.withdrawable_ingest(warehouse, hires("b", "c"), deps((1, "wrong"), (2, "wrong"), (3, "wrong"), (None, "wrong")), jobs((2, "Clerk")), "x")
+    loads.upsert_dimension(warehouse, deps((2, "corrected"), (4, "new")), loads.DEPARTMENTS)
+    loads.chunked_load(warehouse, hires("d"))
+    for _ in range(2):
+        loads.withdraw(warehouse, "x")
+        assert sorted((r.id, r.batch_id) for r in warehouse.read(loads.FACT).collect()) == [("a", 1), ("b", 1), ("d", 3)]
+        want = [(1, None), (1, "twice"), (2, "corrected"), (4, "new"), (None, "no id")]
+        assert _values(warehouse.read(loads.DEPARTMENTS)) == sorted(want, key=repr)
+        assert _values(warehouse.read(loads.JOBS)) == [(2, "Clerk")]
+
+
+def test_a_replayed_micro_batch_counts_once_in_the_reports(spark, warehouse):
+    warehouse.append(spark.createDataFrame([(1, "Sales"), (2, "Small")], "id long, department string"), loads.DEPARTMENTS)
+    warehouse.append(spark.createDataFrame([(2, "Clerk")], "id long, job string"), loads.JOBS)
+    # Made up: a landed file with four hires, of which one has a bad key.
+    lines = ["id,name,datetime,department_id,job_id", *[f"{i},n,2021-02-03T00:00:00Z,{d},2" for i, d in enumerate("112x")]]
+    files = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines, 1)], "file_name string, line_no long, line string")
+    for epoch in (0, 0, 1):
+        ReportedBatch(warehouse, "landed")(files.withColumn("landed_at", F.current_timestamp()), epoch)
+    assert _values(warehouse.read(loads.REPORT_BY_QUARTER)) == [("Sales", "Clerk", 4, 0, 0, 0), ("Small", "Clerk", 2, 0, 0, 0)]
+    assert _values(warehouse.read(loads.REPORT_ABOVE_MEAN)) == [(1, "Sales", 4)]
+    assert warehouse.read("hire_file_quarantine").count() == 2
