@@ -51,19 +51,24 @@ class Codec:
 
     def stitch(self, chunks: list[dict]) -> np.ndarray:
         """The ids of the whole text from its chunks in order."""
-        done, current, begin = [], chunks[0], 0
-        for following in chunks[1:]:
+        done, current, begin, at, joined = [], chunks[0], 0, 1, 1
+        while at < len(chunks):
+            following = chunks[at]
             common = np.intersect1d(current["starts"], following["starts"], assume_unique=True)
             if not len(common):
-                # One pre-token fills the overlap: join both texts and split them anew.
+                # One pre-token fills the overlap: join the texts and split them anew. Each
+                # time twice as many are joined, so a very long pre-token takes linear time.
+                more = chunks[at : at + joined]
                 place = np.searchsorted(current["firsts"], begin)
-                origin = int(current["starts"][place])
-                text = self.decode(current["ids"][begin:]).decode()[: following["origin"] - origin]
-                current, begin = self.encode_chunk(text + self.decode(following["ids"]).decode(), origin), 0
+                origins = [int(current["starts"][place]), *(c["origin"] for c in more)]
+                texts = [self.decode(ids).decode() for ids in (current["ids"][begin:], *(c["ids"] for c in more))]
+                ends = [b - a for a, b in zip(origins, origins[1:])] + [None]
+                text = "".join(t[:end] for t, end in zip(texts, ends, strict=True))
+                current, begin, at, joined = self.encode_chunk(text, origins[0]), 0, at + len(more), 2 * joined
                 continue
             end = current["firsts"][np.searchsorted(current["starts"], common[0])]
             done.append(current["ids"][begin:end])
-            current, begin = following, following["firsts"][np.searchsorted(following["starts"], common[0])]
+            current, begin, at, joined = following, following["firsts"][np.searchsorted(following["starts"], common[0])], at + 1, 1
         return np.concatenate([*done, current["ids"][begin:]])
 
 

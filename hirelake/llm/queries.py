@@ -16,7 +16,6 @@ from hirelake.llm import (
     near_dedup,
     packed_tokens,
     repeated_passages,
-    resharding,
     source_mix,
     toxicity,
     warc,
@@ -113,14 +112,6 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.find_near_copies(read_extract(spark, folder, "documents"))
 
 
-def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Spread all documents from seven shards over eight of equal size."""
-    placed = resharding.reshard(read_extract(spark, folder, "documents"))
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
-    )
-
-
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a quarter of the documents, preferring those that read like the benchmark items."""
     return importance_resampling.draw_like(read_extract(spark, folder, "documents"), read_extract(spark, folder, "benchmark"))

@@ -64,7 +64,7 @@ def write_captures(pages: DataFrame, folder: str, key_col: str = "page_id", url_
 
     Of rows with an equal payload of ``least_bytes`` or more, the one with the
     largest key holds it and the others revisit that. Rows that repeat this key
-    with this payload hold it too. A null payload is empty, and a null address
+    with this payload hold it too, under the same record id. A null payload is empty, and a null address
     leaves its field out. Other columns are ignored; without rows, no archive
     appears. A task writes one file.
     """
@@ -73,8 +73,14 @@ def write_captures(pages: DataFrame, folder: str, key_col: str = "page_id", url_
     rows = rows.withColumn("digest", F.when(F.length("payload") >= least_bytes, F.sha2("payload", 256)))
     # Only repeated payloads are joined, so a capture of its own is never shuffled for long.
     firsts = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.max("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Rows without a digest match nothing; names of their own keep them from meeting in one task.
+    rows = rows.withColumn("digest", F.coalesce("digest", F.concat(F.lit("own "), F.xxhash64("key", "url").cast("string"))))
     planned = rows.join(firsts, "digest", "left").select(
-        F.coalesce(F.col("key").cast("string"), F.lit("")).alias("key"), "url", "payload", F.when(F.col("first") != F.col("key"), F.col("first").cast("string")).alias("first")
+        F.coalesce(F.col("key").cast("string"), F.lit("")).alias("key"),
+        "url",
+        "payload",
+        F.when(F.col("first") != F.col("key"), F.col("first").cast("string")).alias("first"),
+        F.coalesce(F.col("first") == F.col("key"), F.lit(False)).alias("revisited"),
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +89,10 @@ def write_captures(pages: DataFrame, folder: str, key_col: str = "page_id", url_
         def write(out) -> None:
             nonlocal n
             for batch in batches:
-                for key, url, payload, first in zip(*(batch.column(c).to_pylist() for c in ("key", "url", "payload", "first")), strict=True):
-                    for record in capture_records(f"{quote(key, safe='')}:{part}-{n}", key, url, payload, date, first):
+                for key, url, payload, first, revisited in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    # Revisits know the key of their response, so that alone is its name; others are numbered, as keys can repeat.
+                    name = quote(key, safe="") + ("" if revisited else f":{part}-{n}")
+                    for record in capture_records(name, key, url, payload, date, first):
                         out.write(record)
                     n += 1
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -104,30 +106,73 @@ def test_archives(spark, folder, request):
     assert sorted(map(tuple, found.select(*columns).collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_shards(docs):
-    found = resharding.reshard(docs).collect()
-    assert sorted((r.doc_id, r["size"], r.text_crc32) for r in found) == sorted((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in pairs(docs))
-    sizes, slots = [0] * 8, [[] for _ in range(8)]
-    for r in found:
-        sizes[r.shard] += r["size"]
-        slots[r.shard].append(r.slot)
-    assert all(sorted(s) == list(range(len(s))) for s in slots)
-    if len(found) > 100:
-        assert max(sizes) - min(sizes) <= 0.01 * max(sizes)
+def test_revisits_name_an_existing_response(spark):
+    # Made up: three pages with one long payload, and a short one.
+    pages = spark.createDataFrame([(i, "http://a", "x" * (2000 if i < 4 else 3)) for i in range(1, 5)], "page_id long, url string, html string")
+    records = warc.read_records(spark, warc.write_captures(pages, new_folder(spark, "captures"))).collect()
+    responses = {r.record_id for r in records if r.type == "response"}
+    revisits = [r.refers_to for r in records if r.type == "revisit"]
+    assert len(revisits) == 2 and set(revisits) <= responses
+    assert len({r.record_id for r in records}) == len(records)
 
 
-def test_transfers_move_only_the_surplus():
-    assert resharding.cheapest_transfers([10, 4, 1], [5, 5, 5]) == {(0, 2): 4, (0, 1): 1}
+def _resharded(spark, docs, old_shards, shards, **options):
+    old, new = new_folder(spark, "old"), new_folder(spark, "new")
+    resharding.write_shards(docs, old, resharding.text_block(F.col("text"), 64) % old_shards)
+    found = resharding.reshard(spark, old, docs.schema, new, shards=shards, blocks=64, **options).collect()
+    assert sorted(((r.doc_id, r.text) for r in found), key=repr) == sorted(pairs(docs), key=repr)
+    slots = {}
+    for r in found:
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert all(0 <= s < shards and sorted(places) == list(range(len(places))) for s, places in slots.items())
+    return found, old, new
 
 
-def test_rewriting_changed_shards(spark, small_docs):
-    placement = resharding.reshard(small_docs).cache()
-    old, new = new_folder(spark, "old"), new_folder(spark, "new")
-    small_docs.join(placement.select("doc_id", F.col("old_shard").alias("shard")), "doc_id").write.partitionBy("shard").parquet(old)
-    changed = resharding.rewrite(small_docs, placement, old, new)
-    assert 7 in changed
-    written = spark.read.parquet(new).select("doc_id", "shard").collect()
-    assert sorted(map(tuple, written)) == sorted((r.doc_id, r.shard) for r in placement.collect() if r.shard in changed)
+@pytest.mark.parametrize("shards", [4, 2])
+def test_shards_grow_and_shrink(spark, docs, shards):
+    found, _, new = _resharded(spark, docs, 3, shards)
+    if len(found) > 100:
+        sizes = [sum(len((r.text or "").encode()) + 1 for r in found if r.shard == s) for s in range(shards)]
+        assert max(sizes) - min(sizes) <= 0.02 * max(sizes)
+
+
+def test_a_common_text_is_spread_over_shards(spark):
+    # Made up: a third of all rows hold one text, and have no id.
+    rows = [(None, "copy") for _ in range(500)] + [(i, f"text {i}") for i in range(1000)]
+    found, _, _ = _resharded(spark, spark.createDataFrame(rows, "doc_id long, text string"), 3, 4)
+    sizes = [sum(len(r.text) + 1 for r in found if r.shard == s) for s in range(4)]
+    assert max(sizes) - min(sizes) <= 0.02 * max(sizes)
+    assert all(any(r.shard == s and r.text == "copy" for r in found) for s in range(4))
+
+
+def test_even_shards_stay_where_they_are(spark):
+    docs = spark.range(64).selectExpr("id AS doc_id", "cast(id AS string) AS text")
+    old = new_folder(spark, "old")
+    resharding.write_shards(docs.withColumn("text", F.lit(None).cast("string")), old, F.col("doc_id") % 1)
+    new = new_folder(spark, "new")
+    assert resharding.reshard(spark, old, docs.schema, new, shards=1).count() == 64
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(new)
+
+
+def test_no_plan_moves_fewer_bytes():
+    rng = random.Random(2)
+    for _ in range(30):
+        sizes = [rng.randrange(1, 30) for _ in range(3)]
+        total = sum(sizes)
+        capacities = [total // 3, total // 3, total - 2 * (total // 3)]
+        moved = resharding.cheapest_transfers(sizes, capacities)
+        # What exceeds a capacity must leave its shard, whatever the plan.
+        assert sum(moved.values()) == sum(max(0, s - c) for s, c in zip(sizes, capacities, strict=True))
+        for (a, b), n in moved.items():
+            sizes[a], sizes[b] = sizes[a] - n, sizes[b] + n
+        assert sizes == capacities
+    # Blocks of one size: the best of all placements with even shards, by trying each.
+    homes = [(i, i % 2, 1) for i in range(6)] + [(6, 0, 1), (7, 0, 1)]
+    even = [p for p in product(range(3), repeat=8) if sorted(p.count(s) for s in range(3)) == [2, 3, 3]]
+    fewest = min(sum(p[i] != home for i, home, _ in homes) for p in even)
+    new = resharding.plan_moves(homes, 3)
+    assert sum(new[i] != home for i, home, _ in homes) == fewest
 
 
 def test_toxicity_of_unseen_documents(spark):
@@ -161,3 +206,16 @@ def test_toxicity_of_odd_documents(odd_docs, no_docs):
     assert len(found) == odd_docs.count() and all(0 <= r.score < 0.7 and not r.predicted for r in found)
     assert toxicity.score(no_docs, tagger).count() == 0
     assert toxicity.fit([], []).marginals([b"a"])[0].tolist() == pytest.approx([0])
+
+
+def test_a_very_long_word_takes_linear_time(monkeypatch):
+    # Made up: one word far longer than a chunk, between ordinary ones.
+    with open(RANKS, "rb") as file:
+        codec = byte_bpe.Codec(file.read())
+    text, chunks, encoded = "it is " + "ab" * 20_000 + " now", [], []
+    for at in range(0, len(text), 500):
+        chunks.append(codec.encode_chunk(text[at : at + 550], at))
+    encode = byte_bpe.Codec.encode_chunk
+    monkeypatch.setattr(byte_bpe.Codec, "encode_chunk", lambda self, t, o: encoded.append(len(t)) or encode(self, t, o))
+    assert codec.stitch(chunks).tolist() == codec.encode(text).tolist()
+    assert sum(encoded) < 3 * len(text)
