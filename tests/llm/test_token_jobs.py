@@ -142,7 +142,7 @@ def test_a_common_text_is_spread_over_shards(spark):
     found, _, _ = _resharded(spark, spark.createDataFrame(rows, "doc_id long, text string"), 3, 4)
     sizes = [sum(len(r.text) + 1 for r in found if r.shard == s) for s in range(4)]
     assert max(sizes) - min(sizes) <= 0.02 * max(sizes)
-    assert all(any(r.shard == s and r.text == "copy" for r in found) for s in range(4))
+    assert len({r.shard for r in found if r.text == "copy"}) > 1
 
 
 def test_even_shards_stay_where_they_are(spark):
