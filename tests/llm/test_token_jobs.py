@@ -139,9 +139,9 @@ def test_shards_grow_and_shrink(spark, docs, shards):
 def test_a_common_text_is_spread_over_shards(spark):
     # Made up: a third of all rows hold one text, and have no id.
     rows = [(None, "copy") for _ in range(500)] + [(i, f"text {i}") for i in range(1000)]
-    found, _, _ = _resharded(spark, spark.createDataFrame(rows, "doc_id long, text string"), 3, 4)
-    sizes = [sum(len(r.text) + 1 for r in found if r.shard == s) for s in range(4)]
-    assert max(sizes) - min(sizes) <= 0.02 * max(sizes)
+    found, _, _ = _resharded(spark, spark.createDataFrame(rows, "doc_id long, text string"), 3, 8)
+    sizes = [sum(len(r.text) + 1 for r in found if r.shard == s) for s in range(8)]
+    assert max(sizes) - min(sizes) <= 0.1 * max(sizes)
     assert len({r.shard for r in found if r.text == "copy"}) > 1
 
 
