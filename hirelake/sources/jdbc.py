@@ -9,6 +9,7 @@ connector is needed.
 from __future__ import annotations
 
 import uuid
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import types as T
 
 from hirelake.functions.schema import conform_to_schema, normalize_for_text_sink, sink_column_name
 
+# These databases have no OFFSET ... FETCH.
+_LIMIT_FIRST = ("jdbc:mysql:", "jdbc:mariadb:")
+
 
 def _connect(spark: SparkSession, url: str, properties: dict[str, str] | None):
     """A ``java.sql.Connection``, for statements that move no rows out of the database."""
@@ -47,6 +51,46 @@ def quote_mark(spark: SparkSession, url: str, properties: dict[str, str] | None
         connection.close()
 
 
+def _even_keys(
+    spark: SparkSession, url: str, table: str, name: str, slices: int, properties: dict[str, str] | None
+) -> list[str]:
+    """Keys that part ``table`` into at most ``slices`` ranges of about as many rows each.
+
+    The database's own order decides. Each key is looked up from the one before, so all
+    lookups together pass once over an index of the column. Keys with a backslash are left
+    out, since databases read it differently in a literal; their ranges hold more rows.
+    Large objects have no order, so a column of them gives no keys.
+    """
+    connection = _connect(spark, url, properties)
+    try:
+        kind = connection.prepareStatement(f"SELECT {name} FROM {table}").getMetaData().getColumnType(1)
+        if kind in (spark._jvm.java.sql.Types.CLOB, spark._jvm.java.sql.Types.NCLOB):
+            return []
+        count = connection.createStatement().executeQuery(f"SELECT COUNT({name}) FROM {table}")
+        count.next()
+        step = max(1, -(-count.getLong(1) // slices))
+        one = f"LIMIT 1 OFFSET {step}" if url.startswith(_LIMIT_FIRST) else f"OFFSET {step} ROWS FETCH NEXT 1 ROWS ONLY"
+        following = connection.prepareStatement(f"SELECT {name} FROM {table} WHERE {name} > ? ORDER BY {name} {one}")
+        keys, key = [], ""
+        while True:
+            following.setString(1, key)
+            found = following.executeQuery()
+            if not found.next():
+                return [k for k in keys if "\\" not in k]
+            key = found.getString(1)
+            keys.append(key)
+    finally:
+        connection.close()
+
+
+def _key_ranges(name: str, keys: list[str]) -> list[str]:
+    """Conditions of which each row meets exactly one; NULL is in the first range."""
+    literals = ["'" + key.replace("'", "''") + "'" for key in keys]
+    first = f"{name} IS NULL OR {name} < {literals[0]}"
+    middle = [f"{name} >= {a} AND {name} < {b}" for a, b in pairwise(literals)]
+    return [first, *middle, f"{name} >= {literals[-1]}"]
+
+
 def read_table(
     spark: SparkSession,
     url: str,
@@ -59,9 +103,11 @@ def read_table(
     """Every row and column of ``table``.
 
     With ``split_column``, several tasks fetch the table. A numeric column is split
-    into ``slices`` even ranges between its lowest and highest value. A text column,
-    such as a number kept as text, is split by its last digit, with all other values
-    (NULL included) in a slice of their own.
+    into ``slices`` even ranges between its lowest and highest value, and a text column
+    into ranges of about as many rows each, in the database's own order. Choose a column
+    that leads an index: the database then reads each row once in total. Without an index
+    it scans the table for every slice, and one task is the better choice. A text column
+    that cannot be ordered (CLOB) is read by one task.
     """
     settings = {"fetchsize": str(fetch_size), **(properties or {})}
     whole = spark.read.jdbc(url, table, properties=settings)
@@ -71,9 +117,8 @@ def read_table(
     mark = quote_mark(spark, url, properties)
     name = f"{mark}{field.name}{mark}"
     if isinstance(field.dataType, T.StringType):
-        digits = [f"{name} LIKE '%{d}'" for d in range(10)]
-        others = f"{name} IS NULL OR NOT ({' OR '.join(digits)})"
-        return spark.read.jdbc(url, table, predicates=[*digits, others], properties=settings)
+        keys = _even_keys(spark, url, table, name, slices, properties)
+        return spark.read.jdbc(url, table, predicates=_key_ranges(name, keys), properties=settings) if keys else whole
     ends = f"(SELECT MIN({name}) AS LOWEST, MAX({name}) AS HIGHEST FROM {table}) ENDS"
     lowest, highest = spark.read.jdbc(url, ends, properties=settings).select(
         F.floor(F.col("LOWEST")).cast("long"), F.ceil(F.col("HIGHEST")).cast("long")

@@ -32,13 +32,46 @@ def test_hyphenated_columns_become_underscores(spark):
     assert [tuple(r) for r in back.collect()] == [("a", None), ("a", None)]
 
 
-def test_split_by_text_returns_every_row_once(spark):
+def _text_keys(spark, keys):
+    """A table with an indexed text key. Spark cannot write NULL to such a column in this database."""
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
-    keys = [None, "", "x", "7.", *map(str, range(50)), "7"]
-    rows = spark.createDataFrame([(k,) for k in keys], "ID string")
-    jdbc.create_or_append(rows, url, "KEYS", properties=DERBY)
-    back = jdbc.read_table(spark, url, "KEYS", properties=DERBY, split_column="ID")
-    assert back.rdd.getNumPartitions() == 11
+    jdbc.create_or_append(spark.createDataFrame([(k,) for k in keys], "ID string"), url, "ARRIVED", properties=DERBY)
+    for statement in (
+        "CREATE TABLE KEYS (ID VARCHAR(40))",
+        "CREATE INDEX BY_ID ON KEYS (ID)",
+        "INSERT INTO KEYS SELECT CAST(ID AS VARCHAR(40)) FROM ARRIVED",
+    ):
+        jdbc.execute(spark, url, statement, DERBY)
+    return url
+
+
+def _slice_sizes(df):
+    sizes = df.groupBy(F.spark_partition_id().alias("slice")).count()
+    return sorted(r["count"] for r in sizes.collect())
+
+
+def test_text_keys_are_read_in_even_ranges(spark):
+    keys = [str(i) for i in range(1000)]
+    back = jdbc.read_table(spark, _text_keys(spark, keys), "KEYS", DERBY, split_column="id", slices=8)
+    sizes = _slice_sizes(back)
+    assert len(sizes) == 8 and sizes[-1] <= 126
+    assert sorted(r.ID for r in back.collect()) == sorted(keys)
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [
+        [None, "", "x", "7.", "O'Hara", "'", "a\\b", "a\\", "\\' OR 1=1", "é", *map(str, range(50)), "7"],
+        ["same"] * 60 + ["other", None, None],
+        [None, None],
+        ["", ""],
+        [],
+    ],
+    ids=["odd", "one hot key", "no keys", "blank keys", "no rows"],
+)
+@pytest.mark.parametrize("slices", [1, 5, 100])
+def test_split_by_text_returns_every_row_once(spark, keys, slices):
+    back = jdbc.read_table(spark, _text_keys(spark, keys), "KEYS", DERBY, split_column="ID", slices=slices)
     assert sorted((r.ID for r in back.collect()), key=repr) == sorted(keys, key=repr)
 
 
