@@ -15,6 +15,7 @@ through the Spark driver.
 from __future__ import annotations
 
 import json
+import logging
 import os
 import threading
 import time
@@ -25,6 +26,8 @@ from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 
+log = logging.getLogger(__name__)
+
 
 def local_path(uri: str) -> str:
     """A ``file:`` URI or plain path as a path the driver can open."""
@@ -210,6 +213,10 @@ def _end_expired(locks: FileLocks | CatalogLocks, name: str, holder: str, expiry
         locks.drop(ending)
 
 
+class LockLost(RuntimeError):
+    """The lock has expired or belongs to someone else by now."""
+
+
 @contextmanager
 def exclusive(
     locks: FileLocks | CatalogLocks, name: str, wait_seconds: float = 3600.0, expiry_seconds: float = 600.0
@@ -220,8 +227,10 @@ def exclusive(
     appends to the same table must not commit at the same time; loads hold
     this lock only around their append, while their numbering runs in parallel.
 
-    The holder renews its lock all the time. If it died, others take over after
-    ``expiry_seconds``, which must be well above the difference between clocks.
+    The holder renews its lock all the time, and tries again if that fails. If it died,
+    others take over after ``expiry_seconds``, which must be well above the difference
+    between clocks. The block gets a function that raises ``LockLost`` if this may have
+    happened; call it right before the step that the lock protects.
     """
     holder = uuid.uuid4().hex
     deadline = time.monotonic() + wait_seconds
@@ -236,12 +245,20 @@ def exclusive(
 
     def renew() -> None:
         while not done.wait(expiry_seconds / 10):
-            locks.renew(name)
+            try:
+                locks.renew(name)
+            except Exception as error:
+                log.warning("lock %s was not renewed: %s", name, error)
+
+    def confirm() -> None:
+        now = locks.state(name)
+        if now is None or now[0] != holder or time.time() - now[1] > expiry_seconds:
+            raise LockLost(f"lock {name} is no longer held")
 
     renewal = threading.Thread(target=renew, daemon=True)
     renewal.start()
     try:
-        yield
+        yield confirm
     finally:
         done.set()
         renewal.join()

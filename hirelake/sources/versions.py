@@ -123,11 +123,12 @@ class Versions:
         return [name for name in self.warehouse.names() if own.fullmatch(name)]
 
     def _commit(self, table: str, change: Callable[[Version], Version], base: Version | None = None) -> Version:
-        with self.warehouse.lock(f"commit_{table}"):
+        with self.warehouse.lock(f"commit_{table}") as confirm:
             now = self.current(table)
             if now is None or (base is not None and now.number != base.number):
                 raise TableChanged(f"{table} has changed since it was read")
             new = replace(change(now), number=now.number + 1)
+            confirm()
             self._publish(table, new)
             return new
 

@@ -205,9 +205,18 @@ class Warehouse:
             self.create_empty(table, df)
             self._versions.overwrite(df, table)
             return
+        self._swap(df, table)
+
+    def _swap(self, df: DataFrame, table: str, confirm: Callable[[], None] = lambda: None) -> None:
+        """``replace`` in a database; ``confirm`` may still stop it when the new rows are written."""
         tag = uuid.uuid4().hex[:12].upper()
         staging, backup = f"{table}__STAGING_{tag}", f"{table}__OLD_{tag}"
         self._create(df, staging)
+        try:
+            confirm()
+        except Exception:
+            self.spark.sql(f"DROP TABLE {self.name(staging)}")
+            raise
         had_table = self.exists(table)
         if had_table:
             self._rename(table, backup)
@@ -232,9 +241,9 @@ class Warehouse:
         that the table already holds is left out (session catalog only).
         """
         if not self._versioned(table):
-            with self.lock(f"update_{table}"):
+            with self.lock(f"update_{table}") as confirm:
                 self.restore(table)
-                self.replace(change(self.read(table)), table)
+                self._swap(change(self.read(table)), table, confirm)
             return None
         while True:
             base = self._versions.current(table)

@@ -237,3 +237,33 @@ def test_the_lock_of_a_dead_load_expires(spark, warehouse, scratch_dir, kind):
         holder, renewed = locks.state("append")
         assert holder != "dead" and time.time() - renewed < 1.5
     assert locks.state("append") is None
+
+
+def test_a_lock_outlives_failed_renewals(scratch_dir, monkeypatch):
+    locks, tries = claims.FileLocks(scratch_dir), []
+
+    def renew(name):
+        tries.append(name)
+        if len(tries) < 3:
+            raise OSError("the shared folder does not answer")
+        claims.FileLocks.renew(locks, name)
+
+    monkeypatch.setattr(locks, "renew", renew)
+    with claims.exclusive(locks, "append", expiry_seconds=1.0) as confirm:
+        time.sleep(1.5)
+        confirm()
+        assert len(tries) > 3
+
+
+def test_a_load_that_lost_its_lock_shows_nothing(spark, warehouse, monkeypatch):
+    warehouse.append(spark.range(3), "numbers")
+    create = claims.CatalogLocks.create
+
+    def taken_over(locks, name, holder):
+        return create(locks, name, "someone else")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(claims.CatalogLocks, "create", taken_over)
+        with pytest.raises(claims.LockLost):
+            warehouse.append(spark.range(5), "numbers")
+    assert warehouse.read("numbers").count() == 3
