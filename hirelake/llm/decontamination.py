@@ -6,10 +6,13 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.membership import probable_members
+from hirelake.llm.shingles import shingle_set
 from hirelake.llm.storage import for_python, stored
 from hirelake.llm.word_automaton import WordAutomaton
 
@@ -67,6 +70,43 @@ def _merge(batches: Iterator[pa.RecordBatch], with_text: bool = False) -> Iterat
         yield pa.RecordBatch.from_arrays(found, names)
 
 
+def _windows(window: int, of_items: bool):
+    """The distinct windows of each text as hashes; of a shorter item, one row without a hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                folded = (text or b"").translate(_FOLDED)
+                hashes = pa.array(shingle_set(folded, window).view(np.int64))
+                if of_items:
+                    if 0 < len(folded.split()) < window:
+                        hashes = pa.nulls(1, pa.int64())
+                    keys = pa.repeat(batch.column("key")[i], len(hashes))
+                    yield pa.RecordBatch.from_arrays([keys, hashes], ["key", "id"])
+                else:
+                    yield pa.RecordBatch.from_arrays([hashes], ["id"])
+
+    return run
+
+
+def _size(items: DataFrame) -> int:
+    return items.agg(F.sum(F.length("words"))).first()[0] or 0
+
+
+def _occurring(items: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """``items`` without those of which no window stands in any of ``texts``.
+
+    Items shorter than a window all stay.
+    """
+    items = items.withColumn("key", F.xxhash64("name", "words"))
+    windows = items.select("key", F.col("words").alias("text")).mapInArrow(_windows(window, True), "key long, id long")
+    windows = stored(windows, "benchmark-windows")
+    known = windows.where("id IS NOT NULL").select("id")
+    seen = probable_members(texts.mapInArrow(_windows(window, False), "id long"), known).distinct()
+    found = windows.join(seen, "id", "left_semi").unionByName(windows.where("id IS NULL")).select("key").distinct()
+    return stored(items.join(found, "key", "left_semi").drop("key"), "benchmark-items")
+
+
 def find_benchmark_text(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -90,16 +130,19 @@ def find_benchmark_text(
     Repeated documents and items do no harm, other columns are ignored, and an
     empty table of documents gives no rows.
 
-    The automaton of the items is broadcast. Items of more than ``index_bytes`` of
-    text are divided among several automata, one pass over the documents each.
+    The automaton of the items is broadcast. Of a benchmark of more than ``index_bytes``
+    of text, one pass over the documents first finds the items that occur at all. If
+    these are still larger, they are divided among several automata, one pass each.
     """
     items = benchmark.select(
         F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).cast("binary").alias("words")
     ).distinct()
-    total = items.agg(F.sum(F.length("words"))).first()[0] or 0
-    passes = max(1, math.ceil(total / index_bytes))
+    texts = for_python(docs).select(F.col(text_col).cast("binary").alias("text"))
+    if _size(items) > index_bytes:
+        items = _occurring(items, texts, window)
+    passes = max(1, math.ceil(_size(items) / index_bytes))
     context = docs.sparkSession.sparkContext
-    state = for_python(docs).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    state = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     state = state.selectExpr("*", "cast(null AS array<struct<start:int,end:int>>) AS word_spans", "cast(null AS array<string>) AS items")
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"id {id_type}, text binary, n_words long, word_spans array<struct<start:int,end:int>>, items array<string>"

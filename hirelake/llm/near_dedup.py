@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.components import connected_components
+from hirelake.llm.membership import probable_members
 from hirelake.llm.shingles import mixed, shingle_set
 from hirelake.llm.storage import for_python, stored
 
 ROWS = 6
 SKETCH_WORDS = 32
-MOST_FILTER_BITS = 1 << 27
 
 
 def bands_for(percent: int) -> int:
@@ -131,24 +131,9 @@ def _compare_blocks(percent: int, words: int):
     return run
 
 
-def _probable_members(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """``texts`` without most of those that ``members`` does not name, before anything is shuffled.
-
-    A bitmap has a bit for the hash of each member. It is broadcast, at 16 MiB at most,
-    however many members there are; then more of the other texts pass.
-    """
-    bits = min(MOST_FILTER_BITS, max(1 << 15, 1 << (16 * members.count()).bit_length()))
-    place = F.pmod(F.xxhash64("id"), F.lit(bits)) + 1
-    number, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    maps = members.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
-    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
-    found = texts.join(F.broadcast(maps), number == F.col("number"))
-    return found.where(byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0).select(*texts.columns)
-
-
 def _confirmed(texts: DataFrame, members: DataFrame, percent: int, words: int, block_bytes: int, block_rows: int) -> DataFrame:
     """The confirmed links within each component of candidates."""
-    members = stored(_probable_members(texts, members).join(members, "id"), "candidates")
+    members = stored(probable_members(texts, members).join(members, "id"), "candidates")
     sizes = members.groupBy("component").agg(
         F.greatest(
             F.ceil(F.sum(F.length("text")) / block_bytes), F.ceil(F.count("*") / block_rows)

@@ -113,6 +113,23 @@ def test_benchmark_items(docs, spark, sf001):
         assert all(r.contaminated == (r.n_hit > 0 and 20 * r.n_hit >= r.n_words) for r in found.collect())
 
 
+def test_only_occurring_items_are_indexed(spark, monkeypatch):
+    """A large benchmark of which little occurs takes one automaton (all texts are made up)."""
+    text = lambda i: " ".join(f"item{i}word{j}" for j in range(20))
+    items = spark.createDataFrame([(str(i), text(i)) for i in range(300)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"Before {text(7).upper()} after"), (2, "nothing here"), (3, None)], "doc_id long, text string")
+    indexed = []
+
+    def automaton(named, window):
+        indexed.append(list(named))
+        return WordAutomaton(indexed[-1], window)
+
+    monkeypatch.setattr(decontamination, "WordAutomaton", automaton)
+    found = decontamination.find_benchmark_text(docs, items, index_bytes=2000).select("doc_id", "n_hit", "items")
+    assert sorted(map(tuple, found.collect())) == [(1, 20, ["7"]), (2, 0, []), (3, 0, [])]
+    assert [[name for name, _ in names] for names in indexed] == [["7"]]
+
+
 def test_benchmark_spans_cut_the_item():
     words = [b"a", b"b", b"c"]
     assert WordAutomaton([("i", words)], 13).find([b"x", *words, b"a", b"b"]) == ([(1, 4)], {"i"})
