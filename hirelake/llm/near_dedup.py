@@ -1,11 +1,15 @@
 """Near-duplicate documents by MinHash banding, exact checks and connected components.
 
 Texts with equal shingle sets are first reduced to one of them. Bands of minima
-then name every pair that may be similar, as links to the smallest document of
-each bucket. The components of these links are far smaller than the corpus, and
-every similar pair lies within one of them. Inside a component, the full sets of
-all documents are compared, in blocks if it is large; only a spanning forest of
-the confirmed links leaves a task.
+then put texts that may be similar into common buckets, and full sets decide in two
+steps:
+
+* Each text is compared once, with the smallest document of the bucket it shares
+  most bands with. In a large group of copies this joins nearly all of them.
+* Only buckets whose texts are not all joined yet need more. In each component of
+  these, the texts outside the largest joined group are compared with all, in blocks.
+
+Only a spanning forest of the confirmed links leaves a task.
 """
 
 from __future__ import annotations
@@ -75,33 +79,32 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((slots & 1).astype(np.uint8)).view(np.uint64)
 
 
-def similar_forest(left: list, right: list | None, percent: int) -> list[tuple[int, int]]:
+def similar_forest(left: list, right: list, percent: int) -> list[tuple[int, int]]:
     """Links that join all pairs of similarity ``percent`` or more, without those that close a circle.
 
-    ``left`` and ``right`` hold (id, shingle set); the pairs are those between
-    them, or those within ``left`` if ``right`` is None. Sizes and sketches rule
-    out pairs by exact bounds, and the full sets decide on the others.
+    Rows are (id, label, rank, shingle set). Each row of ``left`` is compared with the
+    rows of ``right`` that have a higher rank. Rows with equal labels are joined already.
+    Sizes and sketches rule out pairs by exact bounds, and the full sets decide on the others.
     """
-    rows = left + (right or [])
-    sizes = np.array([len(s) for _, s in rows], np.int64)
-    sketches = np.stack([_sketch(s) for _, s in rows])
-    group = np.arange(len(rows))
-    links = []
-    for i in range(len(left)):
-        first = len(left) if right is not None else i + 1
-        others = np.arange(first, len(rows))
+    ids, labels, ranks, sets = zip(*left, *right, strict=True)
+    sizes = np.array([len(s) for s in sets], np.int64)
+    sketches = np.stack([_sketch(s) for s in sets])
+    ranks = np.array(ranks, np.int64)
+    group = np.unique(np.array(labels, np.int64), return_inverse=True)[1]
+    links, first = [], len(left)
+    for i in range(first):
         total = sizes[i] + sizes[first:]
         small = np.minimum(sizes[i], sizes[first:])
-        fits = (group[first:] != group[i]) & (100 * small >= percent * (total - small))
-        others, total = others[fits], total[fits]
+        fits = (group[first:] != group[i]) & (ranks[first:] > ranks[i]) & (100 * small >= percent * (total - small))
+        others, total = np.flatnonzero(fits) + first, total[fits]
         differ = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
         # With d members in one set only, the similarity is (total - d) / (total + d).
         for j in others[(100 + percent) * differ <= (100 - percent) * total]:
             if group[j] == group[i]:
                 continue
-            common = len(np.intersect1d(rows[i][1], rows[j][1], assume_unique=True))
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                links.append((rows[i][0], rows[j][0]))
+                links.append((ids[i], ids[j]))
                 group[group == group[j]] = group[i]
     return links
 
@@ -113,49 +116,85 @@ def _compare_blocks(percent: int, words: int):
         key, sides = None, ([], [])
 
         def links() -> pa.RecordBatch:
-            within = key is not None and key[1] == key[2]
-            found = similar_forest(sides[0], None if within else sides[1], percent) if sides[0] else []
+            found = similar_forest(*sides, percent) if all(sides) else []
             return pa.RecordBatch.from_pydict(
                 {"u": pa.array([a for a, _ in found], pa.int64()), "v": pa.array([b for _, b in found], pa.int64())}
             )
 
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("component", "block_a", "block_b", "side", "id", "text")]
-            for component, a, b, side, doc, text in zip(*columns, strict=True):
+            columns = [batch.column(c).to_pylist() for c in ("component", "block_a", "block_b", "side", "id", "label", "rank", "text")]
+            for component, a, b, side, doc, label, rank, text in zip(*columns, strict=True):
                 if (component, a, b) != key:
                     yield links()
                     key, sides = (component, a, b), ([], [])
-                sides[side].append((doc, shingle_set(text, words)))
+                shingles = shingle_set(text or b"", words)
+                if len(shingles):
+                    sides[side].append((doc, label, rank, shingles))
         yield links()
 
     return run
 
 
-def _confirmed(texts: DataFrame, members: DataFrame, percent: int, words: int, block_bytes: int, block_rows: int) -> DataFrame:
-    """The confirmed links within each component of candidates."""
-    members = stored(probable_members(texts, members).join(members, "id"), "candidates")
-    sizes = members.groupBy("component").agg(
-        F.greatest(
-            F.ceil(F.sum(F.length("text")) / block_bytes), F.ceil(F.count("*") / block_rows)
-        ).cast("int").alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "component").withColumn("block", block)
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = placed.select(
-        "component",
-        F.least("block", "other").alias("block_a"),
-        F.greatest("block", "other").alias("block_b"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"),
-        "id",
-        "text",
-    )
+def _confirmed(candidates: DataFrame, roles: DataFrame, percent: int, words: int, block_bytes: int, block_rows: int) -> DataFrame:
+    """The confirmed links between the texts on the left and on the right of each component.
+
+    ``roles`` has ``id``, ``component``, ``label``, ``rank``, ``on_left`` and ``on_right``. Both sides are cut
+    into blocks, and each task compares one of the left with one of the right.
+    """
+
+    def blocks(side: str):
+        size = F.greatest(F.ceil(F.sum(F.when(F.col(side), F.col("size"))) / block_bytes), F.ceil(F.count_if(side) / block_rows), F.lit(1))
+        return size.cast("int")
+
+    sizes = candidates.select("id", "size").join(roles, "id").groupBy("component")
+    sizes = sizes.agg(blocks("on_left").alias("lefts"), blocks("on_right").alias("rights"))
+
+    def own(count: str):
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int").alias(count)
+
+    def place(a, b, side: int):
+        return F.struct(a.alias("block_a"), b.alias("block_b"), F.lit(side).alias("side"))
+
+    left = F.transform(F.sequence(F.lit(0), F.col("rights") - 1), lambda b: place(own("lefts"), b, 0))
+    right = F.transform(F.sequence(F.lit(0), F.col("lefts") - 1), lambda a: place(a, own("rights"), 1))
+    places = F.concat(F.when(F.col("on_left"), left).otherwise(F.array()), F.when(F.col("on_right"), right).otherwise(F.array()))
+    placed = candidates.join(roles.join(sizes, "component"), "id").withColumn("place", F.explode(places))
     keys = ["component", "block_a", "block_b"]
-    return (
-        pairs.repartition(*keys).sortWithinPartitions(*keys, "side").mapInArrow(_compare_blocks(percent, words), "u long, v long")
+    pairs = placed.select("component", "place.*", "id", "label", "rank", "text").repartition(*keys).sortWithinPartitions(*keys, "side")
+    return pairs.mapInArrow(_compare_blocks(percent, words), "u long, v long")
+
+
+def _around_hubs(shared: DataFrame) -> DataFrame:
+    """Roles that compare each text once: with the hub that it shares most bands with."""
+    hub = shared.where("id != hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
+    nearest = stored(hub.groupBy("id").agg(F.max(F.struct("n", "hub")).alias("most")).select("id", "most.hub"), "nearest-hubs")
+    members = nearest.selectExpr("id", "hub AS component", "id AS label", "1L AS rank", "false AS on_left", "true AS on_right")
+    hubs = nearest.select("hub").distinct()
+    return stored(
+        members.unionByName(hubs.selectExpr("hub AS id", "hub AS component", "hub AS label", "0L AS rank", "true AS on_left", "false AS on_right")),
+        "roles-around-hubs",
     )
 
 
+def _between_groups(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """Roles that compare the texts of bands whose texts are not all ``joined`` yet.
+
+    In each component of such bands, the largest joined group stands on the right only,
+    as its texts need no comparison with each other.
+    """
+    labelled = shared.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id"))
+    labelled = stored(labelled.select("id", "band", "hub", "label"), "labelled-bands", instead_of=shared)
+    parted = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    rest = stored(labelled.join(parted, "band", "left_semi").select("id", "hub", "label").distinct(), "parted-bands", instead_of=labelled)
+    components = connected_components(rest.select(F.col("id").alias("u"), F.col("hub").alias("v"))).withColumnRenamed("node", "id")
+    rest = rest.select("id", "label").distinct().join(components, "id")
+    largest = rest.groupBy("component", "label").agg(F.count("*").alias("n")).groupBy("component")
+    largest = largest.agg(F.max(F.struct("n", "label")).alias("largest"))
+    rank = F.when(F.col("label") == F.col("largest.label"), F.lit(2**63 - 1)).otherwise(F.col("id"))
+    rest = rest.join(largest, "component").withColumn("rank", rank).withColumn("on_left", F.col("label") != F.col("largest.label"))
+    return stored(rest.withColumn("on_right", F.lit(True)).drop("largest"), "roles-between-groups")
+
+
 def find_near_copies(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -186,10 +225,13 @@ def find_near_copies(
     classes = stored(classes, "distinct-sets")
     buckets = classes.select("id", F.explode("bands").alias("band"))
     hubs = buckets.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    candidates = connected_components(buckets.join(hubs, "band").select(F.col("id").alias("u"), F.col("hub").alias("v")))
-    members = stored(candidates.select(F.col("node").alias("id"), "component"), "candidate-ids")
-    links = _confirmed(texts, members, percent, words, block_bytes, block_rows)
-    joined = connected_components(links).withColumnRenamed("node", "id")
+    shared = stored(buckets.join(hubs, "band").select("id", "band", "hub"), "shared-bands")
+    members = stored(shared.select("id").distinct(), "candidate-ids")
+    candidates = stored(probable_members(texts, members).join(members, "id").withColumn("size", F.length("text")), "candidates")
+    limits = (percent, words, block_bytes, block_rows)
+    near_hubs = connected_components(_confirmed(candidates, _around_hubs(shared), *limits))
+    others = _confirmed(candidates, _between_groups(shared, near_hubs), *limits)
+    joined = connected_components(near_hubs.toDF("u", "v").unionByName(others)).withColumnRenamed("node", "id")
     grouped = stored(classes.select("set_digest", "id").join(joined, "id", "left"), "groups").select(
         "set_digest", F.coalesce("component", "id").alias("component_id")
     )
