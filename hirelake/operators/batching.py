@@ -147,8 +147,8 @@ def max_batch_id(warehouse: Warehouse, table: str, column: str = "batch_id") ->
     """
     if not warehouse.exists(table):
         return 0
-    row = warehouse.read(table).agg(F.max(column).alias("m")).first()
-    return 1 if row.m is None else int(row.m)
+    highest = warehouse.highest(table, column)
+    return 1 if highest is None else int(highest)
 
 
 def max_batch_id_frame(fact: DataFrame, column: str = "batch_id") -> DataFrame:

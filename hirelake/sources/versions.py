@@ -250,6 +250,34 @@ class Versions:
             files[folder.removeprefix(f"{PART}=") if folder.startswith(f"{PART}=") else FIRST].add(name)
         return files
 
+    def highest(self, version: Version, column: str) -> int | None:
+        """The largest value of an integer ``column``, from the statistics in the files' footers.
+
+        Rows are read in two cases only: in the files of an ordinary table that was taken
+        over, whose columns may stand in another order, and if the column has NULLs, as a
+        file of NULLs has no largest value.
+        """
+        rows, name = self.rows(version), quote(column)
+        hidden, files = set(version.hidden), [unquote(path) for path in rows.inputFiles()]
+        own = [f for f in files if f"/{PART}=" in f and f.rsplit("/", 1)[1] not in hidden]
+        found = []
+        if own:
+            footers = self._footers(own, version.storage)
+            total, filled = footers.agg(F.count("*"), F.count(name)).first()
+            if total == filled:
+                found.append(footers.agg(F.max(name)).first()[0])
+                rows = rows.where(F.col(PART) == FIRST)
+        if not found or FIRST in version.parts:
+            found.append(rows.agg(F.max(name)).first()[0])
+        return max((value for value in found if value is not None), default=None)
+
+    def _footers(self, files: list[str], storage: str) -> DataFrame:
+        """``files``, in a session that answers counts and extremes without reading columns."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session.read.schema(self._columns(storage)).parquet(*files)
+
     def drop(self, table: str) -> None:
         """Drop ``table`` with all its versions."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.warehouse.name(table)}")

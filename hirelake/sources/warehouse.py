@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators.claims import CatalogLocks, FileLocks, exclusive
 from hirelake.sources import jdbc
@@ -274,6 +275,11 @@ class Warehouse:
         left = self.read(table).join(gone, same, "left_anti")
         self.replace(left.unionByName(new) if new is not None else left, table)
 
+    def highest(self, table: str, column: str) -> int | None:
+        """The largest value of an integer ``column``, None if it has none; see ``Versions.highest``."""
+        now = self._versions.current(table) if self._versions else None
+        return self._versions.highest(now, column) if now else self.read(table).agg(F.max(column)).first()[0]
+
     def unused(self, table: str) -> list[str]:
         """Statements that drop the rows of earlier versions; see ``Versions.unused``."""
         return self._versions.unused(table)

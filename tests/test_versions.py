@@ -8,8 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.operators.batching import max_batch_id
 from hirelake.plans import loads
-from hirelake.sources.versions import TableChanged
+from hirelake.sources.versions import TableChanged, Versions
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming.hire_files import ReportedBatch
 
@@ -113,6 +114,45 @@ def test_replaced_rows_of_many_files_and_of_whole_parts(spark, warehouse, monkey
         assert len(warehouse.version(table).parts) == (2 if most > 2 else 1)
 
 
+def test_the_highest_batch_comes_from_file_statistics(spark, warehouse, monkeypatch):
+    rows = lambda *batches: spark.createDataFrame([(f"n{b}", b) for b in batches], "name string, batch_id long")
+    plans, footers = [], Versions._footers
+
+    def watched(self, files, storage):
+        found = footers(self, files, storage)
+        plans.append(found.agg(F.max("batch_id"))._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(Versions, "_footers", watched)
+    assert max_batch_id(warehouse, "t") == 0
+    warehouse.create_empty("t", rows(1))
+    assert max_batch_id(warehouse, "t") == 1
+    warehouse.append(rows(3, 4), "t")
+    warehouse.append(rows(9), "t")
+    assert max_batch_id(warehouse, "t") == 9
+    assert plans and all("PushedAggregation: [MAX(batch_id)]" in plan for plan in plans)
+    # The file that held batch 9 is still there, but no reader sees it.
+    warehouse.exchange("t", warehouse.version("t"), rows(9).select(F.col("batch_id").alias("gone")), F.col("batch_id") == F.col("gone"))
+    assert max_batch_id(warehouse, "t") == 4
+    warehouse.append(rows(None), "t")
+    assert max_batch_id(warehouse, "t") == 4
+    warehouse.replace(rows(None), "t")
+    assert max_batch_id(warehouse, "t") == 1
+
+
+def test_the_highest_batch_of_a_table_that_was_taken_over(spark, warehouse):
+    name = warehouse.name("t")
+    spark.sql(f"CREATE TABLE {name} (other BIGINT, batch_id BIGINT) USING parquet")
+    # The file has its columns in another order than the table.
+    spark.sql("SELECT 5L AS batch_id, 70L AS other").write.mode("append").parquet(warehouse.table_location("t"))
+    assert max_batch_id(warehouse, "t") == 5
+    more = spark.sql("SELECT 2L AS batch_id, 80L AS other")
+    warehouse.append(more, "t")
+    assert max_batch_id(warehouse, "t") == 5
+    warehouse.append(more.withColumn("batch_id", F.lit(6).cast("long")), "t")
+    assert max_batch_id(warehouse, "t") == 6
+
+
 def test_unused_rows_can_be_dropped(spark, warehouse):
     warehouse.append(spark.range(3), "t")
     warehouse.replace(spark.range(4), "t")
