@@ -149,8 +149,3 @@ def max_batch_id(warehouse: Warehouse, table: str, column: str = "batch_id") ->
         return 0
     highest = warehouse.highest(table, column)
     return 1 if highest is None else int(highest)
-
-
-def max_batch_id_frame(fact: DataFrame, column: str = "batch_id") -> DataFrame:
-    """``max_batch_id`` of an existing fact as a one-row DataFrame (1 when it has none)."""
-    return fact.agg(F.coalesce(F.max(column), F.lit(1)).cast("long").alias("MAX_BATCH_ID"))
