@@ -220,6 +220,24 @@ def test_streams_spread_a_large_csv_file_over_tasks(spark, scratch_dir):
     assert [tuple(r) for r in wh.read(hire_files.REPORT).collect()] == [(2021, "Ops", "Cook", 1000, 0, 0, 0)]
 
 
+def test_streamed_counts_are_kept_in_few_partitions(spark, files, scratch_dir):
+    wh = Warehouse.create(spark, f"q_{uuid.uuid4().hex[:10]}", location=os.path.join(scratch_dir, "tables"))
+    files.write.parquet(os.path.join(scratch_dir, "landing"))
+    deps = spark.createDataFrame([(1, "Ops")], "id long, department string")
+    jobs = spark.createDataFrame([(2, "Cook")], "id long, job string")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = hire_files.hires_by_quarter(spark, os.path.join(scratch_dir, "landing"), deps, jobs, wh, os.path.join(scratch_dir, "progress"))
+        query.processAllAvailable()
+        kept = query.lastProgress["stateOperators"][0]["numShufflePartitions"]
+        query.stop()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert kept <= hire_files.STATE_PARTITIONS
+
+
 def test_read_landed_files_numbers_lines_across_blocks(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landing-big")
     os.makedirs(folder)
