@@ -204,6 +204,18 @@ def test_latest_row_per_hire_whatever_the_order(spark, warehouse):
     assert [r.line_no for r in warehouse.read(hire_files.QUARANTINE).collect()] == [4]
 
 
+def test_latest_rows_of_other_hires_stay_in_their_files(spark, warehouse):
+    writer = hire_files.LatestBatch(warehouse)
+    place = "file_name string, line_no long, line string"
+    for day, ids in enumerate([(1, 2), (3, 4), (3, 5)], 1):  # made-up hires
+        lines = [(f"f{day}", 1, "header"), *[(f"f{day}", i + 1, f"{i},n{day},,1,2") for i in ids]]
+        writer(spark.createDataFrame(lines, place).withColumn("landed_at", F.lit(f"2024-01-0{day}").cast("timestamp")), day)
+        rows = warehouse.version_rows(warehouse.version(hire_files.LATEST)).collect()
+        first = {r._file for r in rows if r.file_name == "f1"} if day == 1 else first
+    assert sorted((r.id, r.name) for r in rows) == [("1", "n1"), ("2", "n1"), ("3", "n3"), ("4", "n2"), ("5", "n3")]
+    assert {r._file for r in rows if r.file_name == "f1"} == first
+
+
 def test_a_restarted_run_ends_as_one_run(spark, warehouse, stopping):
     deps = spark.createDataFrame([(1, "Sales"), (None, "no id")], "id bigint, department string")
     jobs = spark.createDataFrame([(2, "Clerk"), (2, "Clerk again")], "id bigint, job string")
