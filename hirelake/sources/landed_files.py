@@ -56,7 +56,8 @@ def read_landed_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)))
-    lines = text.join(blocks, ["file_name", "_block"])
+    # One row per block: without the broadcast, all lines would be shuffled to meet them.
+    lines = text.join(F.broadcast(blocks), ["file_name", "_block"])
     line_no = F.col("_before") + (F.col("_row") - F.col("_first_row")) + 1
     return lines.select("file_name", "landed_at", line_no.cast("long").alias("line_no"), "line")
 
@@ -71,39 +72,45 @@ def whole_records(files: DataFrame) -> DataFrame:
     Returns the columns of ``files``, one row per record, under the number of its first
     line. A line lies within quotes if an odd number of them precede it in its file.
     Quotes are counted by slices of a file at the same time, and a table of
-    one row per slice says how many come before each. Only records of several lines
-    are brought together. A quote that is never closed would join the rest of its
+    one row per slice says where the first record of each slice starts. Lines before
+    that go to the slice in which their record started, so the texts are shuffled
+    once. A quote that is never closed would join the rest of its
     file, so a record of over ``MOST_RECORD_LINES`` lines fails the query.
     """
     spot = ["file_name", "_slice"]
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    odd_before = lambda w: F.coalesce(F.sum("_odd").over(earlier(w)), F.lit(0)) % 2
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
-    in_slice = Window.partitionBy(*spot).orderBy("line_no")
     lines = files.withColumns({"_slice": F.floor(F.col("line_no") / SLICE_LINES), "_odd": F.coalesce(quotes, F.lit(0)) % 2})
-    lines = lines.withColumn("_before", F.coalesce(F.sum("_odd").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2)
-
-    # Where the last record of a slice starts, if the slice itself starts outside or inside quotes.
-    last = [F.max(F.when(F.col("_before") == inside, F.col("line_no"))).alias(f"_last{inside}") for inside in (0, 1)]
-    slices = lines.groupBy(*spot).agg(F.sum("_odd").alias("_odds"), *last)
-    in_file = Window.partitionBy("file_name").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_inside", F.coalesce(F.sum("_odds").over(in_file), F.lit(0)) % 2)
-    start = F.max(F.when(F.col("_inside") == 0, F.col("_last0")).otherwise(F.col("_last1"))).over(in_file)
-    slices = slices.select(*spot, "_inside", start.alias("_open"))
-
-    lines = lines.join(slices, spot)
-    first = F.when(F.col("_before") == F.col("_inside"), F.col("line_no"))
-    lines = lines.withColumn("_first", F.coalesce(F.max(first).over(in_slice), "_open"))
-    # Alone are lines that neither start within quotes nor end there.
-    alone = (F.col("_first") == F.col("line_no")) & (F.col("_odd") == 0)
-    parts = lines.where(~alone).groupBy("file_name", "landed_at", F.col("_first").alias("line_no"))
+
+    # Where the first and the last record of a slice start, if the slice itself starts outside or inside quotes.
+    counted = lines.select(*spot, "line_no", "_odd").withColumn("_before", odd_before(Window.partitionBy(*spot).orderBy("line_no")))
+    starts = [F.when(F.col("_before") == inside, F.col("line_no")) for inside in (0, 1)]
+    ends = [f(start).alias(f"_{f.__name__}{inside}") for inside, start in enumerate(starts) for f in (F.min, F.max)]
+    slices = counted.groupBy(*spot).agg(F.sum("_odd").alias("_odd"), *ends)
+    in_file = Window.partitionBy("file_name").orderBy("_slice")
+    slices = slices.withColumn("_inside", odd_before(in_file))
+    start = lambda end: F.when(F.col("_inside") == 0, F.col(f"_{end}0")).otherwise(F.col(f"_{end}1"))
+    slices = slices.select(*spot, start("min").alias("_start"), F.max(start("max")).over(earlier(in_file)).alias("_open"))
+
+    own = F.col("line_no") >= F.col("_start")
+    home = F.when(own, F.col("_slice")).otherwise(F.floor(F.col("_open") / SLICE_LINES))
+    lines = lines.join(F.broadcast(slices), spot).withColumn("_home", home)
+    in_home = Window.partitionBy("file_name", "_home").orderBy("line_no")
+    lines = lines.withColumn("_before", odd_before(in_home))
+    lines = lines.withColumn("_first", F.max(F.when(F.col("_before") == 0, F.col("line_no"))).over(in_home))
+    records = lines.groupBy("file_name", "_home", "landed_at", F.col("_first").alias("line_no"))
     texts = F.array_sort(F.collect_list(F.struct(lines.line_no.alias("n"), "line")))
     too_long = F.raise_error(F.concat(F.lit("a quote is not closed: "), "file_name", F.lit(", line "), F.col("line_no").cast("string")))
-    joined = parts.agg(F.count(F.lit(1)).alias("_n"), texts.alias("_texts")).select(
+    return records.agg(F.count(F.lit(1)).alias("_n"), texts.alias("_texts")).select(
         "file_name",
         "landed_at",
         "line_no",
-        F.when(F.col("_n") > MOST_RECORD_LINES, too_long).otherwise(F.array_join(F.col("_texts.line"), "\n")).alias("line"),
+        F.when(F.col("_n") > MOST_RECORD_LINES, too_long)
+        .when(F.col("_n") == 1, F.get("_texts.line", F.lit(0)))
+        .otherwise(F.array_join(F.col("_texts.line"), "\n"))
+        .alias("line"),
     )
-    return lines.where(alone).select("file_name", "landed_at", "line_no", "line").unionByName(joined)
 
 
 def line_text(line: Column, line_no: Column) -> Column:

@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import os
 import random
+import re
 import uuid
 
 import pytest
@@ -283,6 +284,15 @@ def test_records_of_several_lines_read_as_the_csv_module_does(spark, scratch_dir
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_the_texts_of_records_are_shuffled_once(spark, files, scratch_dir):
+    files.select("line").write.text(os.path.join(scratch_dir, "csv"))
+    records = landed_files.whole_records(landed_files.read_landed_files(spark, os.path.join(scratch_dir, "csv")))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    # Below every other exchange, the texts are only counted.
+    assert len(re.findall(r"Exchange hashpartitioning\(file_name#\d+, _home#\d+L", plan)) == 1
+    assert "SortMergeJoin" not in plan and "Union" not in plan
+
+
 def test_a_quote_that_is_never_closed_fails(spark, monkeypatch):
     monkeypatch.setattr(landed_files, "MOST_RECORD_LINES", 5)
     lines = spark.createDataFrame([("f", i, '"' if i == 3 else "x") for i in range(1, 20)], "file_name string, line_no long, line string")
