@@ -152,6 +152,26 @@ def test_stream_ingest_survives_a_stop_mid_batch(spark, files, scratch_dir):
     assert wh.read(hire_files.QUARANTINE).count() == 5
 
 
+def test_a_micro_batch_costs_the_same_however_many_came_before(spark, files, scratch_dir, monkeypatch):
+    wh = Warehouse.create(spark, f"m_{uuid.uuid4().hex[:10]}", location=scratch_dir)
+    writer, steps, sql = hire_files.IngestBatch(wh), [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *more, **named: steps.append(text) or sql(self, text, *more, **named))
+    texts = []
+    for epoch in range(12):
+        steps.clear()
+        writer(files, epoch)
+        texts.append(sorted(len(text) for text in steps))
+    assert texts[8] == texts[1]
+    # A second stream uses the same numbers, and its first micro-batch comes twice.
+    for epoch in (0, 0, 1):
+        other = hire_files.IngestBatch(wh)
+        other(files.withColumn("file_name", F.concat(F.lit("other "), "file_name")), epoch)
+    writer(files, 12)
+    for table, lines in ((hire_files.STREAM_FACT, 4), (hire_files.QUARANTINE, 5)):
+        batches = {r.batch_id: r["count"] for r in wh.read(table).groupBy("batch_id").count().collect()}
+        assert batches == {n: lines * (2 if n < 3 else 1) for n in range(1, 14)}
+
+
 def test_read_landed_files_from_disk(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landing-csv")
     os.makedirs(folder)
