@@ -140,6 +140,15 @@ def test_the_highest_batch_comes_from_file_statistics(spark, warehouse, monkeypa
     assert max_batch_id(warehouse, "t") == 1
 
 
+def test_parts_are_searched_for_the_highest_batch_once(spark, warehouse, monkeypatch):
+    opened, footers = [], Versions._footers
+    monkeypatch.setattr(Versions, "_footers", lambda self, files, storage: opened.append(len(files)) or footers(self, files, storage))
+    for batch in (7, 3, 8):
+        warehouse.append(spark.createDataFrame([(batch,)], "batch_id long").coalesce(1), "t")
+        assert max_batch_id(warehouse, "t") == max_batch_id(warehouse, "t") == max(7, batch)
+    assert opened == [1, 1, 1]
+
+
 def test_the_highest_batch_of_a_table_that_was_taken_over(spark, warehouse):
     name = warehouse.name("t")
     spark.sql(f"CREATE TABLE {name} (other BIGINT, batch_id BIGINT) USING parquet")
@@ -186,6 +195,22 @@ def test_reports_read_only_new_rows_and_follow_renames(spark, warehouse, monkeyp
         loads.publish_reports(warehouse, fail_on_unparsed=True)
 
 
+def test_counts_of_many_small_loads_are_summed_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(loads, "MOST_SMALL_COUNTS", 1)
+    hires = lambda key, *ids: spark.createDataFrame([(i, "n", "2021-01-01T00:00:00Z", key, 2.0, 1) for i in ids], loads.FACT_SCHEMA)
+    total = lambda counts: _values(counts.groupBy("_dep_key", "_job_key", "YEAR", "QUARTER").agg(F.sum("HIRES"), F.sum("UNPARSED")))
+    # The second load has no hire that a report could count, as its key is too large.
+    for n, key in enumerate((1.0, 1e30, 1.0, 3.0)):
+        loads.append_fact(warehouse, hires(key, f"a{n}", f"b{n}"))
+        counts = loads.stored_counts(warehouse)
+    assert total(counts) == [(1, 2.0, 2021, 1, 4, 0), (3, 2.0, 2021, 1, 2, 0)]
+    assert warehouse.read(f"_counts_{loads.FACT}").select("_slice").distinct().count() == 2
+    # A hire that is taken out makes the sum that it is part of invalid.
+    gone = spark.createDataFrame([("a0",)], "gone string")
+    warehouse.exchange(loads.FACT, warehouse.version(loads.FACT), gone, F.col("id") == F.col("gone"))
+    assert total(loads.stored_counts(warehouse)) == [(1, 2.0, 2021, 1, 3, 0), (3, 2.0, 2021, 1, 2, 0)]
+
+
 def test_a_withdrawn_load_leaves_what_came_later(spark, warehouse):
     deps = lambda *r: spark.createDataFrame(list(r), "id long, department string")
     jobs = lambda *r: spark.createDataFrame(list(r), "id long, job string")
