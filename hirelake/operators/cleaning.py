@@ -8,6 +8,7 @@ says which forms it covers.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,27 +62,24 @@ def clean_for_load_flagged(hires: DataFrame, flag: str = "_bad_key") -> DataFram
     marked rows and stop before writing anything.
     """
     hires = lower_names(hires)
-    checks = [
-        bad_key_text(F.col(c))
-        for c in FACT_KEY_COLUMNS
-        if isinstance(hires.schema[c].dataType, T.StringType)
-    ]
-    bad = reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
+    texts = [c for c in FACT_KEY_COLUMNS if isinstance(hires.schema[c].dataType, T.StringType)]
 
     def number(name: str) -> F.Column:
-        if isinstance(hires.schema[name].dataType, T.StringType):
+        if name in texts:
             c = F.col(name)
             return F.when(c == F.lit(""), F.lit(0.0)).otherwise(key_number(c))
         return F.col(name).cast("double")
 
-    return hires.select(
+    # A step of its own, so the flag comes from the numbers and no key is parsed twice.
+    cleaned = hires.select(
         F.col("id").cast("string").alias("id"),
         F.col("name").cast("string").alias("name"),
         load_date_text(F.col("datetime").cast("string")).alias("datetime"),
-        number("department_id").alias("department_id"),
-        number("job_id").alias("job_id"),
-        F.coalesce(bad, F.lit(False)).alias(flag),
+        *[number(c).alias(c) for c in FACT_KEY_COLUMNS],
+        *[F.col(c).isNotNull().alias(f"_had_{c}") for c in texts],
     )
+    bad = reduce(or_, [F.col(f"_had_{c}") & F.col(c).isNull() for c in texts], F.lit(False))
+    return cleaned.select(*SOURCE_COLUMNS, bad.alias(flag))
 
 
 def count_rows_and_bad_keys(hires: DataFrame) -> DataFrame:

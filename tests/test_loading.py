@@ -71,6 +71,22 @@ def test_key_text_that_is_no_number_fails(spark):
         cleaning.clean_for_load(bad).collect()
 
 
+def test_prepared_hires_are_parsed_once(source):
+    rows, count = loads.prepare_hires(source)
+    assert count == 12
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(map(tuple, cleaning.clean_for_load(source).collect()), key=repr)
+    # Later passes find the numbers, not the texts and the pattern that they must match.
+    assert "RLIKE" not in rows._jdf.queryExecution().toString().upper()
+
+
+def test_preparing_names_the_column_of_a_bad_key(spark):
+    # Made-up rows; only the first key of the second is no number.
+    bad = spark.createDataFrame([("1", "A", "", "", None), ("2", "B", "", "1d", "1")], SOURCE_SCHEMA)
+    assert [r._bad_key for r in cleaning.clean_for_load_flagged(bad).orderBy("id").collect()] == [False, True]
+    with pytest.raises(ValueError, match="'department_id': 1}"):
+        loads.prepare_hires(bad)
+
+
 def brute_force_chunks(rows, chunk_size, start=0):
     def key(r):
         try:
